@@ -1,0 +1,38 @@
+"""Emit each key once across micro-batches, with idempotent per-batch writes.
+
+Each micro-batch writes its rows to ``<output>/batch_id=<id>``, replacing whatever an earlier,
+interrupted attempt of the same batch left there. Before writing, rows whose key already appears
+in the output of an earlier batch are removed with an anti-join. The output table itself is the
+memory of what was emitted: no state store grows with the number of keys, no watermark can drop
+a late delivery, and the join is an ordinary distributed join (AQE broadcasts the smaller side
+when its measured size is small enough and shuffles otherwise).
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BATCH_COL = "batch_id"
+
+
+def earlier_output(batch: DataFrame, output_path: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches other than ``batch_id``, or None when nothing was written yet."""
+    try:
+        prior = batch.sparkSession.read.parquet(output_path)
+    except AnalysisException:
+        return None
+    return prior.where(F.col(BATCH_COL) != F.lit(batch_id))
+
+
+def append_new_keys(batch: DataFrame, batch_id: int, output_path: str, keys: list[str]) -> None:
+    """Write the rows of ``batch`` whose key was not emitted by an earlier batch."""
+    prior = earlier_output(batch, output_path, batch_id)
+    fresh = batch if prior is None else batch.join(prior.select(*keys).distinct(), keys, "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COL}={batch_id}")
+
+
+def write_batch(batch: DataFrame, batch_id: int, output_path: str) -> None:
+    """Write one micro-batch result to its own folder, replacing an earlier attempt."""
+    batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COL}={batch_id}")
