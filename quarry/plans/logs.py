@@ -13,6 +13,8 @@ from quarry.operators.logs import bucket_counts, drop_header_lines, first_header
 from quarry.session import materialize, new_work_dir
 from quarry.sources.sinks import write_single_text_file
 from quarry.sources.tables import read_table, table_path
+from quarry.streaming.logs import latest_batch, log_histogram_stream
+from quarry.streaming.runner import table_stream
 
 
 def log_line_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +51,14 @@ def time_of_day_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return histogram_job(spark, table_path(tables_dir, "log_lines"), out)
 
 
+def stream_log_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running six-hour bucket counts of log lines, maintained by a stream as log files arrive."""
+    work = new_work_dir(spark, "stream_log_histogram")
+    header = first_header(read_table(spark, tables_dir, "log_lines"))
+    log_histogram_stream(table_stream(spark, tables_dir, "log_lines"), header, f"{work}/out", f"{work}/checkpoint")
+    return latest_batch(spark.read.parquet(f"{work}/out"))
+
+
 # Reference SQL (DuckDB) for the jobs above, over the table registered as the view log_lines.
 _HOUR_SQL = """
     CASE WHEN regexp_matches(regexp_extract(line, '^\\s*\\S+\\s+([^\\s:]*)', 1), '^[+-]?[0-9]+$')
@@ -80,3 +90,5 @@ FROM (SELECT {_BUCKET_SQL} AS bucket
       FROM (SELECT {_HOUR_SQL} AS hour FROM log_lines WHERE line IS DISTINCT FROM {_HEADER_SQL}))
 GROUP BY bucket
 """
+
+STREAM_LOG_HISTOGRAM_SQL = TIME_OF_DAY_HISTOGRAM_SQL
