@@ -59,13 +59,13 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, null_as
     return names.join(counted, "column", "left").select("column", F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"))
 
 
-def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """``column, approx_distinct``: HyperLogLog++ estimates of distinct non-null values, one pass.
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """``column, approx_distinct``: HyperLogLog sketch estimates of distinct non-null values, one pass.
 
-    Each task builds one sketch per column and only the sketches are merged, so the cost does
-    not depend on how many distinct values there are. ``rsd`` is the relative standard
-    deviation of the estimate.
+    Each task builds one DataSketches HLL sketch per column (sparse while a column has few
+    values) and only the sketches are merged, so the cost does not depend on how many distinct
+    values there are. With ``lg_k = 14`` the relative standard error is about 0.8%.
     """
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), rsd).cast("bigint").alias(c) for c in columns])
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).cast("bigint").alias(c) for c in columns])
     return _as_rows(wide, columns, "approx_distinct")

@@ -67,8 +67,8 @@ def ticket_column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_ticket_column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-null values of every ticket column, in one pass (1% standard error)."""
-    return approx_distinct_counts(_tickets(spark, tables_dir), rsd=0.01)
+    """Estimated distinct non-null values of every ticket column, in one pass (about 0.8% standard error)."""
+    return approx_distinct_counts(_tickets(spark, tables_dir))
 
 
 def target_sorted_distinct_of(tickets: DataFrame) -> DataFrame:
