@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from quarry.functions.images import planar_to_image, preprocess
 
@@ -42,34 +42,38 @@ class PooledLinearNetwork:
         return lambda: self
 
 
-def _pooled_udf(grid: int, height: int, width: int):
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def features(data: pd.Series) -> pd.Series:
-        images = [preprocess(planar_to_image(b, height, width)) for b in data]
-        return pd.Series(list(pooled(np.stack(images), grid).astype(np.float64))) if images else pd.Series([], dtype=object)
+def _pooled_udf(grids: Sequence[int], height: int, width: int):
+    """Pooled features of every grid size, from one decode-and-preprocess pass per image."""
+    out_type = StructType([StructField(f"g{g}", ArrayType(DoubleType())) for g in grids])
+
+    @F.pandas_udf(out_type)
+    def features(data: pd.Series) -> pd.DataFrame:
+        if len(data) == 0:
+            return pd.DataFrame({f"g{g}": pd.Series([], dtype=object) for g in grids})
+        batch = np.stack([preprocess(planar_to_image(b, height, width)) for b in data])
+        return pd.DataFrame({f"g{g}": list(pooled(batch, g).astype(np.float64)) for g in grids})
 
     return features
 
 
-def fit_pooled_network(images: DataFrame, grid: int, data_col: str = "data", label_col: str = "label",
-                       height: int = 32, width: int = 32, max_iter: int = 100) -> PooledLinearNetwork:
-    """Fit a pooled-colour network on planar ``height x width`` RGB images with integer labels.
+def fit_pooled_networks(images: DataFrame, grids: Sequence[int], data_col: str = "data", label_col: str = "label",
+                        height: int = 32, width: int = 32, max_iter: int = 100) -> dict[str, PooledLinearNetwork]:
+    """One pooled-colour network per grid size, named ``pooled_<g>x<g>``, fitted on labelled images.
 
-    Features are computed by executors; the logistic regression is fitted by Spark ML; only the
-    ``classes x features`` weight matrix comes back to the driver.
+    Features for all grid sizes are computed by executors in one pass and cached; each network is
+    a multinomial logistic regression fitted by Spark ML; only the ``classes x features`` weight
+    matrices come back to the driver.
     """
-    rows = images.select(
-        array_to_vector(_pooled_udf(grid, height, width)(F.col(data_col))).alias("features"),
-        F.col(label_col).cast("double").alias("label"),
-    )
-    model = LogisticRegression(maxIter=max_iter, family="multinomial").fit(rows)
-    return PooledLinearNetwork(grid, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-
-
-def fit_pooled_networks(images: DataFrame, grids: Sequence[int], **kwargs) -> dict[str, PooledLinearNetwork]:
-    """One network per grid size, named ``pooled_<g>x<g>``."""
-    cached = images.persist()
+    grids = list(grids)
+    feats = images.select(
+        _pooled_udf(grids, height, width)(F.col(data_col)).alias("f"), F.col(label_col).cast("double").alias("label")
+    ).persist()
     try:
-        return {f"pooled_{g}x{g}": fit_pooled_network(cached, g, **kwargs) for g in grids}
+        networks = {}
+        for g in grids:
+            rows = feats.select(array_to_vector(F.col(f"f.g{g}")).alias("features"), "label")
+            model = LogisticRegression(maxIter=max_iter, family="multinomial").fit(rows)
+            networks[f"pooled_{g}x{g}"] = PooledLinearNetwork(g, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        return networks
     finally:
-        cached.unpersist()
+        feats.unpersist()

@@ -55,6 +55,31 @@ def test_preprocess_of_a_solid_colour():
     assert np.allclose(tensor.reshape(3, -1).std(axis=1), 0, atol=1e-5)
 
 
+def _resize_whole_then_crop(image, resize=256, crop=224):
+    """Brute force: bilinear resize of every output pixel, one at a time, then a centre crop."""
+    h, w = image.shape[:2]
+    new_w, new_h = (resize, int(resize * h / w)) if w <= h else (int(resize * w / h), resize)
+    out = np.zeros((new_h, new_w, 3))
+    for y in range(new_h):
+        sy = min(max((y + 0.5) * h / new_h - 0.5, 0), h - 1)
+        y0 = int(np.floor(sy)); y1 = min(y0 + 1, h - 1); fy = sy - y0
+        for x in range(new_w):
+            sx = min(max((x + 0.5) * w / new_w - 0.5, 0), w - 1)
+            x0 = int(np.floor(sx)); x1 = min(x0 + 1, w - 1); fx = sx - x0
+            out[y, x] = ((image[y0, x0] * (1 - fx) + image[y0, x1] * fx) * (1 - fy)
+                         + (image[y1, x0] * (1 - fx) + image[y1, x1] * fx) * fy)
+    top, left = int(round((new_h - crop) / 2.0)), int(round((new_w - crop) / 2.0))
+    scaled = out[top:top + crop, left:left + crop] / 255.0
+    return ((scaled - np.array(IMAGENET_MEAN)) / np.array(IMAGENET_STD)).transpose(2, 0, 1)
+
+
+def test_preprocess_matches_brute_force():
+    rng = np.random.default_rng(7)
+    for shape in [(24, 32, 3), (48, 40, 3), (32, 32, 3)]:
+        image = rng.integers(0, 256, size=shape, dtype=np.uint8)
+        assert np.allclose(preprocess(image), _resize_whole_then_crop(image), atol=1e-4)
+
+
 def _write_gallery(spark, sf001, root):
     rows = spark.read.parquet(f"{sf001}/image_files.parquet").collect()
     for r in rows:
@@ -124,7 +149,9 @@ def test_batch_inference_matches_direct_scoring(spark, sf001):
 def test_image_tensors_and_model_comparison(spark, sf001):
     tensors = images.image_tensors(spark, sf001)
     row = tensors.first()
-    assert len(row["tensor"]) == 3 * 224 * 224 and row["channels"] == 3
+    assert len(row["tensor"]) == 4 * 3 * 224 * 224 and row["channels"] == 3
+    values = np.frombuffer(bytes(row["tensor"]), "<f4").reshape(3, 224, 224)
+    assert np.isfinite(values).all()
     inference = images.image_batch_inference(spark, sf001)
     n_png = spark.read.parquet(f"{sf001}/image_files.parquet").where(F.col("path").endswith(".png")).count()
     assert inference.count() == n_png
