@@ -47,6 +47,11 @@ def encode_utf8(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
+def match_flag(predicted: Column, truth: Column) -> Column:
+    """100 when the prediction equals the truth exactly, else 0 (a null on either side gives 0)."""
+    return F.when(predicted == truth, 100).otherwise(0).cast("int")
+
+
 # ---------------------------------------------------------------- JSON measurements
 
 

@@ -47,6 +47,27 @@ def where_all_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def sql_over_view(df: DataFrame, view: str, query: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``view`` and run ``query`` (Spark SQL) over it.
+
+    The query is planned together with the view's source, so its filters and column choices
+    still reach the scan.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)
+
+
+def repeatable_sample(df: DataFrame, n: int, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exactly ``n`` rows (all rows when there are fewer), the same ones for the same input.
+
+    Rows are ordered by a hash of their values and then by the values themselves, and the first
+    ``n`` are kept: each task keeps its own best ``n`` and only those are merged, so no full sort
+    or shuffle of the table happens. A row is taken at most as often as it occurs.
+    """
+    cols = list(columns or df.columns)
+    return df.orderBy(F.xxhash64(*cols), *cols).limit(n)
+
+
 def clean_tickets(tickets: DataFrame) -> DataFrame:
     """Drop the sparse ticket columns and fill the remaining text nulls with ``NULL``."""
     return fill_text_nulls(drop_columns(tickets, SPARSE_TICKET_COLUMNS))

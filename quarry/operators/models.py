@@ -74,7 +74,7 @@ def species_classifiers() -> dict[str, tuple[object, bool]]:
         "logistic_regression": (LogisticRegression(maxIter=40, regParam=0.2, elasticNetParam=0.7, family="multinomial"), True),
         "decision_tree": (DecisionTreeClassifier(maxDepth=5), False),
         "random_forest": (RandomForestClassifier(numTrees=13), False),
-        "one_vs_rest": (OneVsRest(classifier=LogisticRegression(maxIter=50, tol=1e-6, fitIntercept=True)), True),
+        "one_vs_rest": (OneVsRest(classifier=LogisticRegression(maxIter=50, tol=1e-6, fitIntercept=True), parallelism=4), True),
     }
 
 

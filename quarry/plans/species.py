@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.messages import MEASUREMENTS, SPECIES, parse_reading, reading_from_json, reading_json
+from quarry.functions.messages import match_flag
+from quarry.operators.cleaning import sql_over_view, where_all_present
 from quarry.operators.features import class_index, min_max_scaled
 from quarry.operators.models import PREDICTED, fit_classifier, numeric_features, species_classifiers
 from quarry.operators.ranking import top_n_per_group
@@ -36,9 +38,9 @@ _saved_forests: dict[tuple[str, str], str] = {}
 
 def measurements_not_null_of(spark: SparkSession, tables_dir: str, view: str = "measurements") -> DataFrame:
     """Measurement rows with all five fields present, selected in SQL from a named view."""
-    spark.read.parquet(table_path(tables_dir, "measurements")).createOrReplaceTempView(view)
     present = " AND ".join(f"`{c}` IS NOT NULL" for c in FIVE)
-    return spark.sql(f"SELECT * FROM {view} WHERE {present}")
+    source = spark.read.parquet(table_path(tables_dir, "measurements"))
+    return sql_over_view(source, view, f"SELECT * FROM {view} WHERE {present}")
 
 
 def measurements_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +77,9 @@ def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four measurements min-max scaled to [0, 1] over rows where all four are numbers."""
-    rows = read_table(spark, tables_dir, "measurements")
+    rows = where_all_present(read_table(spark, tables_dir, "measurements"), MEASUREMENTS)
     for m in MEASUREMENTS:
-        rows = rows.where(F.col(m).isNotNull() & ~F.isnan(m))
+        rows = rows.where(~F.isnan(m))
     return min_max_scaled(rows, MEASUREMENTS, KEY)
 
 
@@ -256,10 +258,9 @@ def stream_reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 def score_readings(model: PipelineModel):
     def score(valid: DataFrame) -> DataFrame:
         scored = model.transform(valid)
-        hit = F.when(F.col(PREDICTED).eqNullSafe(F.col(SPECIES)), 100).otherwise(0)
         return scored.select(
             "partition", "offset", F.col(SPECIES).alias("true_label"), F.col(PREDICTED).alias("predicted_label"),
-            hit.cast("int").alias("accuracy"),
+            match_flag(F.col(PREDICTED), F.col(SPECIES)).alias("accuracy"),
         )
 
     return score

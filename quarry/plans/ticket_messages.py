@@ -21,7 +21,7 @@ from quarry.sources.tables import read_table
 from quarry.sources.topic import publish, subscribe
 from quarry.streaming.logs import latest_batch
 from quarry.streaming.runner import run_until_done, table_stream
-from quarry.streaming.scoring import batch_metrics_stream, cumulative_metrics_stream, scoring_stream
+from quarry.streaming.scoring import batch_metrics_stream, cumulative_metrics_stream, scoring_stream, set_aside_stream
 
 FIELDS = [*TICKET_FEATURES, TICKET_TARGET]
 
@@ -72,6 +72,13 @@ def ticket_replay_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def stream_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket messages that cannot be scored, with the reason, written by a stream to their own output."""
+    work = new_work_dir(spark, "ticket_quarantine")
+    set_aside_stream(table_stream(spark, tables_dir, "ticket_messages"), decode_tickets, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
 def score_tickets(model: PipelineModel):
     def score(valid: DataFrame) -> DataFrame:
         return model.transform(valid).select(
@@ -129,6 +136,17 @@ FROM (SELECT partition, "offset", {_PIECES} AS p, {_VALID} AS v
       FROM (SELECT partition, "offset", {_TEXT} AS s FROM ticket_messages))
 """
 
+STREAM_TICKET_QUARANTINE_SQL = f"""
+SELECT partition, "offset",
+       CASE WHEN s IS NULL THEN 'not_utf8'
+            WHEN NOT coalesce(length(s) >= 2 AND starts_with(s, '"') AND ends_with(s, '"'), false) THEN 'not_framed'
+            WHEN len({_PIECES}) <> 11 THEN 'wrong_field_count'
+            ELSE 'not_framed' END AS reason,
+       value
+FROM (SELECT partition, "offset", value, {_TEXT} AS s FROM ticket_messages)
+WHERE NOT {_VALID}
+"""
+
 _FILLED = ", ".join(f"coalesce({f}, 'NULL') AS {f}" for f in FIELDS)
 _ACCEPTED = f"""
 SELECT {TICKET_KEY}, {", ".join(FIELDS)} FROM (SELECT {TICKET_KEY}, {_FILLED} FROM tickets WHERE {TICKET_TARGET} IS NOT NULL)

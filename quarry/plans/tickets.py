@@ -24,6 +24,7 @@ from quarry.operators.cleaning import (
     drop_columns,
     fill_text_nulls,
     prepare_ticket_training_table as prepare,
+    repeatable_sample,
 )
 from quarry.operators.features import class_index, fit_indexers, one_hot_positions, vocabulary
 from quarry.operators.metrics import METRICS_FROM_PAIRS_SQL, confusion_counts, metrics_from_confusion
@@ -32,6 +33,7 @@ from quarry.operators.profile import approx_distinct_counts, distinct_counts, nu
 from quarry.operators.ranking import ordered_positions, top_n_per_group
 from quarry.operators.split import assign_parts, split_sql
 from quarry.session import materialize, new_work_dir
+from quarry.sources.files import scan_csv_text
 from quarry.sources.tables import read_table
 
 # Shares of the repeatable ticket split: 1% train, 0.1% validation, the rest unused.
@@ -83,15 +85,15 @@ def target_sorted_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target_sorted_distinct_of(_tickets(spark, tables_dir))
 
 
-def explore_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile before training: missing values per column, and distinct values of kept columns.
+def explore_tickets_of(tickets: DataFrame, work: str) -> DataFrame:
+    """The pre-training profile of a ticket table whose values are all text.
 
     Only tickets with a target are profiled. Distinct values are counted after the sparse
     columns are dropped and nulls filled, so a null and the text ``NULL`` merge. The sorted list
-    of targets is written beside the profile.
+    of targets is written to ``<work>/targets`` beside the profile (``<work>/profile``).
     """
-    tickets = _tickets(spark, tables_dir).where(F.col(TICKET_TARGET).isNotNull())
-    work = new_work_dir(spark, "explore_tickets")
+    tickets = tickets.select(*[F.col(c).cast("string").alias(c) for c in tickets.columns])
+    tickets = tickets.where(F.col(TICKET_TARGET).isNotNull())
     target_sorted_distinct_of(tickets).write.mode("overwrite").parquet(f"{work}/targets")
     missing = null_profile(tickets)
     kept = fill_text_nulls(drop_columns(tickets, SPARSE_TICKET_COLUMNS))
@@ -105,6 +107,16 @@ def explore_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(profile, f"{work}/profile")
 
 
+def explore_ticket_files(spark: SparkSession, csv_paths: str | list[str], work: str) -> DataFrame:
+    """Profile ticket CSV files (paths or globs) read with header names and every value as text."""
+    return explore_tickets_of(scan_csv_text(spark, csv_paths), work)
+
+
+def explore_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile before training: missing values per column, and distinct values of kept columns."""
+    return explore_tickets_of(_tickets(spark, tables_dir), new_work_dir(spark, "explore_tickets"))
+
+
 def prepare_ticket_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training table: tickets with a target, nulls filled, eight features and the target.
 
@@ -183,9 +195,7 @@ def ticket_publish_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are ordered by a hash of their content (then by the content itself) and the first 150
     are kept: a top-k that every task computes locally, so no full sort happens.
     """
-    prepared = _prepared(spark, tables_dir)
-    cols = [TICKET_KEY, *TICKET_FEATURES, TICKET_TARGET]
-    return prepared.orderBy(F.xxhash64(*cols), *cols).limit(SAMPLE_SIZE)
+    return repeatable_sample(_prepared(spark, tables_dir), SAMPLE_SIZE)
 
 
 # ---------------------------------------------------------------- the precinct classifier

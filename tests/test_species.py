@@ -118,3 +118,15 @@ def test_stream_scoring_law(spark, sf001):
     known = ["Flora-alpina", "Flora-borealis", "Flora-caspica"]
     seen = scored.where(F.col("true_label").isin(known))
     assert seen.where(F.col("accuracy") == 100).count() / seen.count() >= 0.85
+
+
+def test_model_scores_rows_without_a_target_and_unseen_labels_miss(spark):
+    from quarry.operators.models import PREDICTED, accuracy
+
+    rows = [(float(i % 3), float(i % 3) * 2.0, 1.0, 1.0, ["a", "b", "c"][i % 3]) for i in range(60)]
+    train = spark.createDataFrame(rows, "sepal_length double, sepal_width double, petal_length double, petal_width double, `class` string")
+    model = species.fit_species_model(train, "decision_tree")
+    no_target = train.drop("class").limit(5)
+    assert model.transform(no_target).select(PREDICTED).where(F.col(PREDICTED).isNull()).count() == 0
+    unseen = spark.createDataFrame([(0.0, 0.0, 1.0, 1.0, "z"), (1.0, 2.0, 1.0, 1.0, "b")], train.schema)
+    assert accuracy(model.transform(unseen), "class").first()["accuracy"] == pytest.approx(0.5)

@@ -136,3 +136,14 @@ def test_ticket_model_beats_majority_and_confusion_agrees(spark, sf01):
     hits = conf.where(F.col("violation_precinct") == F.col("prediction")).agg(F.sum("n")).first()[0]
     assert total == n_val
     assert hits / total == pytest.approx(val["accuracy"])
+
+
+def test_explore_from_csv_files_equals_table(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/tickets.parquet")
+    csv = str(tmp_path / "csv")
+    table.write.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(csv)
+    from_csv = tickets.explore_ticket_files(spark, f"{csv}/*.csv", str(tmp_path / "work_csv"))
+    from_table = tickets.explore_tickets(spark, sf001)
+    assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
+    targets = spark.read.parquet(str(tmp_path / "work_csv" / "targets")).orderBy("position").collect()
+    assert [r["violation_precinct"] for r in targets] == sorted(r["violation_precinct"] for r in targets)
