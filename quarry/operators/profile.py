@@ -27,6 +27,15 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
+def text_pairs(df: DataFrame, columns: Sequence[str], name_col: str) -> DataFrame:
+    """Unpivot ``columns`` into rows ``(<name_col>, value)`` with every value as text (nulls kept).
+
+    Planned as one ``Expand`` inside the scan's code-generated stage.
+    """
+    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return as_text.unpivot([], list(columns), name_col, "value")
+
+
 def _as_rows(wide: DataFrame, columns: Sequence[str], value_name: str) -> DataFrame:
     """Turn a one-row table of per-column results into rows ``(column, value_name)``."""
     return wide.unpivot([], list(columns), "column", value_name)
@@ -47,9 +56,7 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, null_as
     network once per task.
     """
     columns = list(columns or df.columns)
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
-    ).select("p.column", "p.value")
+    pairs = text_pairs(df, columns, "column")
     if not null_as_value:
         pairs = pairs.where(F.col("value").isNotNull())
     distinct_pairs = pairs.dropDuplicates(["column", "value"])

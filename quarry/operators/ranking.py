@@ -14,18 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize, new_work_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number inside a partition in its low 33 bits
 
 
-def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based position of each row in the total order ``order`` (ties broken arbitrarily)."""
+def range_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, tagged with ``_part`` and ``_local``.
+
+    ``_part`` is the partition (partitions follow each other in sort order) and ``_local`` the
+    row's 0-based place inside it.
+    """
     order = list(order)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select(
+    return ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
     )
+
+
+def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based position of each row in the total order ``order`` (ties broken arbitrarily).
+
+    The tagged rows are written once to shared storage, so the numbering is computed a single
+    time and cannot change if an executor is lost and work is redone.
+    """
+    tagged = materialize(range_sorted(df, order), f"{new_work_dir(df.sparkSession, 'positions')}/tagged")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

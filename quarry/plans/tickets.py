@@ -26,7 +26,7 @@ from quarry.operators.cleaning import (
     prepare_ticket_training_table as prepare,
     repeatable_sample,
 )
-from quarry.operators.features import class_index, fit_indexers, one_hot_positions, vocabulary
+from quarry.operators.features import fit_indexers, one_hot_positions, vocabulary
 from quarry.operators.metrics import METRICS_FROM_PAIRS_SQL, confusion_counts, metrics_from_confusion
 from quarry.operators.models import PREDICTED, categorical_features, fit_classifier
 from quarry.operators.profile import approx_distinct_counts, distinct_counts, null_profile
