@@ -3,8 +3,8 @@
 A window with an ORDER BY but no PARTITION BY moves every row into a single task. Instead,
 ``ordered_positions`` range-partitions the rows by the sort key, numbers rows inside each sorted
 partition, and adds the number of rows in all earlier partitions. Only one count per partition
-travels to the driver-side plan (a broadcast whose size is the number of partitions), so the
-rows themselves stay spread over the cluster.
+is broadcast (its size is the number of partitions), so the rows themselves stay spread over
+the cluster.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def stream_log_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_batch(spark.read.parquet(f"{work}/out"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over the table registered as the view log_lines.
+# The same results in SQL (DuckDB), for tests, over the table registered as the view log_lines.
 _HOUR_SQL = """
     CASE WHEN regexp_matches(regexp_extract(line, '^\\s*\\S+\\s+([^\\s:]*)', 1), '^[+-]?[0-9]+$')
          THEN TRY_CAST(regexp_extract(line, '^\\s*\\S+\\s+([^\\s:]*)', 1) AS INTEGER) END

@@ -277,7 +277,7 @@ def stream_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/scored").drop("batch_id")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _PRESENT = " AND ".join(f'"{c}" IS NOT NULL' for c in FIVE)
 

@@ -121,7 +121,7 @@ def stream_ticket_cumulative_metrics(spark: SparkSession, tables_dir: str) -> Da
     return latest_batch(spark.read.parquet(f"{work}/out"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _TEXT = "CASE WHEN TRY(decode(value)) IS NOT NULL THEN decode(value) END"
 _PIECES = "string_split(substr(s, 2, length(s) - 2), ',')"

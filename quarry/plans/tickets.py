@@ -259,7 +259,7 @@ def ticket_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_counts(scored, TICKET_TARGET, PREDICTED).withColumnRenamed(PREDICTED, "prediction")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 # Columns of the tickets table, in table order.
 TICKET_COLUMNS = [
