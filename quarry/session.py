@@ -33,6 +33,35 @@ def build_local_session(cores: int | str = "*", shuffle_partitions: int = 8, app
     )
 
 
+def large_input_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` (for example 100 TB).
+
+    AQE can merge small shuffle partitions after the fact but cannot split large ones, so the
+    initial number of shuffle partitions is sized from the input (one per ``target_partition_bytes``,
+    between 200 and 200,000) and AQE coalesces it down to ~128 MB partitions at run time. Scans
+    read 256 MB splits; skewed join partitions are split; streaming state lives in RocksDB so it
+    is not bounded by executor heap.
+    """
+    partitions = max(200, min(200_000, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session (static ones belong in spark-submit)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.logs import bucket_counts, drop_header_lines
-from quarry.streaming.emit_once import write_batch
+from quarry.streaming.batches import write_batch
 from quarry.streaming.runner import run_until_done
 
 
