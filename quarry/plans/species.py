@@ -10,6 +10,8 @@ measurement are then left out, because no classifier can use them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,27 +110,28 @@ def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(KEY, F.col(SPECIES).alias("label"), F.col(PREDICTED).alias("prediction"))
 
 
-def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
+def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work: str, parallelism: int = 4) -> DataFrame:
     """Train the four classifiers on one split; report train and test accuracy; save the forest.
 
-    Each model scores the whole split once; one aggregate yields both accuracies.
+    The fits are independent, so up to ``parallelism`` of them run as concurrent Spark jobs on
+    the cached training rows. Each model scores the whole split once; one aggregate yields both
+    accuracies.
     """
     split, train, _ = _split_tables(spark, tables_dir, work)
-    results = []
-    for name in species_classifiers():
-        model = fit_species_model(train, name)
-        if name == FOREST:
-            path = f"{work}/{FOREST}"
-            model.write().overwrite().save(path)
-            _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
-        hit = F.when(F.col(SPECIES) == F.col(PREDICTED), 1.0).otherwise(0.0)
-        scored = model.transform(split)
-        results.append(
-            scored.agg(
-                F.avg(F.when(F.col("part") == "train", hit)).alias("train_accuracy"),
-                F.avg(F.when(F.col("part") == "test", hit)).alias("test_accuracy"),
-            ).select(F.lit(name).alias("model"), "train_accuracy", "test_accuracy")
-        )
+    names = list(species_classifiers())
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = dict(zip(names, pool.map(lambda name: fit_species_model(train, name), names)))
+    path = f"{work}/{FOREST}"
+    models[FOREST].write().overwrite().save(path)
+    _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
+    hit = F.when(F.col(SPECIES) == F.col(PREDICTED), 1.0).otherwise(0.0)
+    results = [
+        models[name].transform(split).agg(
+            F.avg(F.when(F.col("part") == "train", hit)).alias("train_accuracy"),
+            F.avg(F.when(F.col("part") == "test", hit)).alias("test_accuracy"),
+        ).select(F.lit(name).alias("model"), "train_accuracy", "test_accuracy")
+        for name in names
+    ]
     combined = results[0]
     for r in results[1:]:
         combined = combined.unionByName(r)
