@@ -14,13 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.profile import text_pairs
+from quarry.operators.profile import column_value_counts
 from quarry.operators.ranking import ordered_positions, positions_within
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``feature, value, n``: rows per distinct text value of each column (one shuffle)."""
-    return text_pairs(df, columns, "feature").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    return column_value_counts(df, columns).withColumnRenamed("column", "feature")
 
 
 def vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -36,6 +36,37 @@ def text_pairs(df: DataFrame, columns: Sequence[str], name_col: str) -> DataFram
     return as_text.unpivot([], list(columns), name_col, "value")
 
 
+def column_value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``column, value, n``: rows per distinct text value (null included) of every column.
+
+    One scan and one shuffle; hot values are pre-counted in each task. Missing values, distinct
+    counts before or after filling nulls, and sorted value lists of any column all follow from
+    this table without reading the source again.
+    """
+    columns = list(columns or df.columns)
+    return text_pairs(df, columns, "column").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def profile_from_value_counts(counts: DataFrame, fill_text: str, filled_columns: Sequence[str]) -> DataFrame:
+    """``column, missing, distinct`` from ``column_value_counts`` of a table whose values are text.
+
+    ``missing`` counts rows that are null or read as NaN; ``distinct`` (only for ``filled_columns``,
+    else null) counts distinct values after nulls become ``fill_text``, so a null and a real
+    ``fill_text`` merge into one value.
+    """
+    value = F.col("value")
+    missing_rows = F.when(value.isNull() | value.rlike(_NAN_TEXT), F.col("n")).otherwise(F.lit(0))
+    merged = (F.max(value.isNull().cast("int")) + F.max((value == fill_text).cast("int")) == 2).cast("int")
+    per_column = counts.groupBy("column").agg(
+        F.sum(missing_rows).cast("bigint").alias("missing"),
+        (F.count(F.lit(1)) - merged).cast("bigint").alias("_distinct"),
+    )
+    return per_column.select(
+        "column", "missing",
+        F.when(F.col("column").isin(list(filled_columns)), F.col("_distinct")).alias("distinct"),
+    )
+
+
 def _as_rows(wide: DataFrame, columns: Sequence[str], value_name: str) -> DataFrame:
     """Turn a one-row table of per-column results into rows ``(column, value_name)``."""
     return wide.unpivot([], list(columns), "column", value_name)

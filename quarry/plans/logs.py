@@ -41,7 +41,8 @@ def histogram_job(spark: SparkSession, log_lines_path: str, output_path: str, he
     if header is None:
         header = first_header(lines)
     counts = materialize(bucket_counts(drop_header_lines(lines, header)), f"{output_path}/counts")
-    write_single_text_file(counts.orderBy("bucket"), f"{output_path}/text", tuple_line(F.col("bucket"), F.col("n")))
+    in_hour_order = counts.orderBy(F.split("bucket", "-").getItem(0).cast("int").asc_nulls_last())
+    write_single_text_file(in_hour_order, f"{output_path}/text", tuple_line(F.col("bucket"), F.col("n")))
     return counts
 
 

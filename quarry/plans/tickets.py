@@ -21,15 +21,19 @@ from quarry.operators.cleaning import (
     TICKET_KEY,
     TICKET_TARGET,
     clean_tickets,
-    drop_columns,
-    fill_text_nulls,
     prepare_ticket_training_table as prepare,
     repeatable_sample,
 )
 from quarry.operators.features import fit_indexers, one_hot_positions, vocabulary
 from quarry.operators.metrics import METRICS_FROM_PAIRS_SQL, confusion_counts, metrics_from_confusion
 from quarry.operators.models import PREDICTED, categorical_features, fit_classifier
-from quarry.operators.profile import approx_distinct_counts, distinct_counts, null_profile
+from quarry.operators.profile import (
+    approx_distinct_counts,
+    column_value_counts,
+    distinct_counts,
+    null_profile,
+    profile_from_value_counts,
+)
 from quarry.operators.ranking import ordered_positions, top_n_per_group
 from quarry.operators.split import assign_parts, split_sql
 from quarry.session import materialize, new_work_dir
@@ -86,23 +90,23 @@ def target_sorted_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explore_tickets_of(tickets: DataFrame, work: str) -> DataFrame:
-    """The pre-training profile of a ticket table whose values are all text.
+    """The pre-training profile of a ticket table, every value read as text, in one pass.
 
-    Only tickets with a target are profiled. Distinct values are counted after the sparse
-    columns are dropped and nulls filled, so a null and the text ``NULL`` merge. The sorted list
-    of targets is written to ``<work>/targets`` beside the profile (``<work>/profile``).
+    Only tickets with a target are profiled. The table is reduced once to the count of every
+    distinct value of every column (written to ``<work>/value_counts``); missing values, distinct
+    values of the kept columns after nulls are filled (a null and the text ``NULL`` merge), and the
+    sorted list of targets (``<work>/targets``) all come from that table, so the tickets are
+    scanned a single time.
     """
-    tickets = tickets.select(*[F.col(c).cast("string").alias(c) for c in tickets.columns])
-    tickets = tickets.where(F.col(TICKET_TARGET).isNotNull())
-    target_sorted_distinct_of(tickets).write.mode("overwrite").parquet(f"{work}/targets")
-    missing = null_profile(tickets)
-    kept = fill_text_nulls(drop_columns(tickets, SPARSE_TICKET_COLUMNS))
-    distinct = distinct_counts(kept)
-    profile = missing.join(distinct, "column", "left").select(
-        "column",
-        "missing",
-        F.col("column").isin(SPARSE_TICKET_COLUMNS).alias("dropped"),
-        F.col("distinct").cast("bigint").alias("distinct"),
+    columns = list(tickets.columns)
+    text = tickets.select(*[F.col(c).cast("string").alias(c) for c in columns]).where(F.col(TICKET_TARGET).isNotNull())
+    counts = materialize(column_value_counts(text, columns), f"{work}/value_counts")
+    targets = counts.where((F.col("column") == TICKET_TARGET) & F.col("value").isNotNull())
+    ranked = ordered_positions(targets.select(F.col("value").alias(TICKET_TARGET), "n"), [F.col(TICKET_TARGET).asc()], "position")
+    ranked.select(TICKET_TARGET, "n", F.col("position").cast("int").alias("position")).write.mode("overwrite").parquet(f"{work}/targets")
+    kept = [c for c in columns if c not in SPARSE_TICKET_COLUMNS]
+    profile = profile_from_value_counts(counts, NULL_TEXT, kept).select(
+        "column", "missing", F.col("column").isin(SPARSE_TICKET_COLUMNS).alias("dropped"), "distinct"
     )
     return materialize(profile, f"{work}/profile")
 
