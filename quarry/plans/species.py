@@ -286,6 +286,9 @@ _PRESENT = " AND ".join(f'"{c}" IS NOT NULL' for c in FIVE)
 
 MEASUREMENTS_NOT_NULL_SQL = f"SELECT * FROM measurements WHERE {_PRESENT}"
 
+# A round trip through the topic returns the source rows unchanged (NaN included).
+READING_REPLAY_ROUND_TRIP_SQL = 'SELECT specimen_id, sepal_length, sepal_width, petal_length, petal_width, "class" FROM measurements'
+
 FILTERED_SPECIES_COUNT_SQL = """
 SELECT count(*) AS n FROM measurements
 WHERE sepal_width > 3 AND NOT isnan(sepal_width) AND petal_length < 2 AND NOT isnan(petal_length)
