@@ -28,8 +28,12 @@ def publish(df: DataFrame, topic: str, value: Column, key: Column | None = None,
         messages.write.mode("append").parquet(topic)
 
 
-def subscribe(spark: SparkSession, topic: str, kafka: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the messages of a topic as rows ``key, value`` (binary)."""
+def subscribe(spark: SparkSession, topic: str | None, kafka: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the messages of a topic: ``key, value`` (binary), plus ``partition, offset`` from Kafka.
+
+    With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``) the Kafka source is used
+    and ``topic`` is ignored; otherwise ``topic`` is a folder of Parquet message files.
+    """
     if kafka:
-        return spark.readStream.format("kafka").options(**kafka).load().select("key", "value")
+        return spark.readStream.format("kafka").options(**kafka).load().select("key", "value", "partition", "offset")
     return parquet_stream(spark, topic, TOPIC_SCHEMA, max_files_per_trigger=max_files_per_trigger)
