@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,9 +108,3 @@ def cumulative_metrics_stream(
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(emit).queryName("cumulative_metrics")
     return run_until_done(writer.option("checkpointLocation", checkpoint_path), available_now)
-
-
-def model_scorer(model_path: str, select: Callable[[DataFrame], DataFrame]) -> Scorer:
-    """A scorer that applies the saved pipeline at ``model_path`` and then ``select``."""
-    model = PipelineModel.load(model_path)
-    return lambda df: select(model.transform(df))
