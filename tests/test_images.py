@@ -164,3 +164,23 @@ def test_image_tensors_and_model_comparison(spark, sf001):
         ranks.sort()
         assert [k for k, _ in ranks] in ([1], [1, 2])
         assert ranks[0][1] >= ranks[-1][1]
+
+
+def test_palette_and_grey_png():
+    import struct
+    import zlib
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body) & 0xFFFFFFFF)
+
+    def png(colour, rows, extra=b""):
+        h, w = len(rows), len(rows[0])
+        raw = b"".join(b"\x00" + bytes(r) for r in rows)
+        header = struct.pack(">IIBBBBB", w, h, 8, colour, 0, 0, 0)
+        return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + extra + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+    palette = chunk(b"PLTE", bytes([10, 20, 30, 200, 100, 50]))
+    image = decode_png(png(3, [[0, 1], [1, 0]], palette))
+    assert image.tolist() == [[[10, 20, 30], [200, 100, 50]], [[200, 100, 50], [10, 20, 30]]]
+    assert png_size(png(3, [[0, 2]], palette)) == (-1, -1, False)
+    assert decode_png(png(0, [[7, 9]])).tolist() == [[[7, 7, 7], [9, 9, 9]]]
