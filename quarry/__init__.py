@@ -5,3 +5,5 @@ training and comparison, message publishing and stream scoring with quality metr
 batched image inference, each as DataFrame functions built on Spark SQL, Spark ML and
 Structured Streaming.
 """
+
+__version__ = "0.1.0"
