@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from quarry.streaming.runner import parquet_stream
+from quarry.streaming.runner import DEFAULT_FILES_PER_BATCH, parquet_stream
 
 TOPIC_SCHEMA = StructType([StructField("key", BinaryType()), StructField("value", BinaryType())])
 
@@ -28,7 +28,10 @@ def publish(df: DataFrame, topic: str, value: Column, key: Column | None = None,
         messages.write.mode("append").parquet(topic)
 
 
-def subscribe(spark: SparkSession, topic: str | None, kafka: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def subscribe(
+    spark: SparkSession, topic: str | None, kafka: dict[str, str] | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
+) -> DataFrame:
     """Stream the messages of a topic: ``key, value`` (binary), plus ``partition, offset`` from Kafka.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``subscribe``) the Kafka source is used
