@@ -25,7 +25,7 @@ from quarry.operators.ranking import top_n_per_group
 from quarry.operators.split import assign_parts
 from quarry.session import materialize, new_work_dir
 from quarry.sources.tables import read_table, table_path
-from quarry.sources.topic import publish, subscribe
+from quarry.sources.topic import message_keys, publish, subscribe
 from quarry.streaming.runner import run_until_done, table_stream
 from quarry.streaming.scoring import scoring_stream, set_aside_stream
 
@@ -239,10 +239,9 @@ def reading_replay_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
-    """``partition, offset, value``, the decoded fields, ``valid`` and ``reason``."""
-    return messages.select("partition", "offset", "value", parse_reading(F.col("value")).alias("r")).select(
-        "partition", "offset", "value", "r.*"
-    )
+    """The message keys, ``value``, the decoded fields, ``valid`` and ``reason``."""
+    keys = message_keys(messages)
+    return messages.select(*keys, "value", parse_reading(F.col("value")).alias("r")).select(*keys, "value", "r.*")
 
 
 def parse_reading_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +261,7 @@ def score_readings(model: PipelineModel):
     def score(valid: DataFrame) -> DataFrame:
         scored = model.transform(valid)
         return scored.select(
-            "partition", "offset", F.col(SPECIES).alias("true_label"), F.col(PREDICTED).alias("predicted_label"),
+            *message_keys(valid), F.col(SPECIES).alias("true_label"), F.col(PREDICTED).alias("predicted_label"),
             match_flag(F.col(PREDICTED), F.col(SPECIES)).alias("accuracy"),
         )
 

@@ -18,7 +18,7 @@ from quarry.operators.models import PREDICTED
 from quarry.plans.tickets import ticket_model_path
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
-from quarry.sources.topic import publish, subscribe
+from quarry.sources.topic import message_keys, publish, subscribe
 from quarry.streaming.logs import latest_batch
 from quarry.streaming.runner import run_until_done, table_stream
 from quarry.streaming.scoring import batch_metrics_stream, cumulative_metrics_stream, scoring_stream, set_aside_stream
@@ -82,7 +82,7 @@ def stream_ticket_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_tickets(model: PipelineModel):
     def score(valid: DataFrame) -> DataFrame:
         return model.transform(valid).select(
-            "partition", "offset", F.col(TICKET_TARGET).alias("target"), F.col(PREDICTED).alias("prediction")
+            *message_keys(valid), F.col(TICKET_TARGET).alias("target"), F.col(PREDICTED).alias("prediction")
         )
 
     return score

@@ -16,6 +16,15 @@ from quarry.streaming.runner import DEFAULT_FILES_PER_BATCH, parquet_stream
 
 TOPIC_SCHEMA = StructType([StructField("key", BinaryType()), StructField("value", BinaryType())])
 
+# Columns that identify a message, in the order they are kept: the topic position (Kafka and
+# message tables) and the message key (keyed topics).
+MESSAGE_KEYS = ("partition", "offset", "key")
+
+
+def message_keys(messages: DataFrame) -> list[str]:
+    """The identifying columns present on a message DataFrame."""
+    return [c for c in MESSAGE_KEYS if c in messages.columns]
+
 
 def publish(df: DataFrame, topic: str, value: Column, key: Column | None = None, kafka: dict[str, str] | None = None) -> None:
     """Publish one message per row: ``value`` (text or bytes) and an optional ``key``."""

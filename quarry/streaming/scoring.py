@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.metrics import confusion_counts, metrics_from_confusion
+from quarry.sources.topic import message_keys
 from quarry.streaming.batches import write_batch
 from quarry.streaming.runner import run_until_done
 
@@ -25,8 +26,9 @@ Scorer = Callable[[DataFrame], DataFrame]
 def set_aside_stream(
     messages: DataFrame, decode: Decoder, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append ``partition, offset, reason, value`` of every message that cannot be used."""
-    bad = decode(messages).where(~F.col("valid")).select("partition", "offset", "reason", "value")
+    """Append the message keys (``partition, offset`` and/or ``key``), ``reason`` and ``value`` of
+    every message that cannot be used."""
+    bad = decode(messages).where(~F.col("valid")).select(*message_keys(messages), "reason", "value")
     writer = (
         bad.writeStream.format("parquet")
         .option("path", output_path)
@@ -51,7 +53,8 @@ def scoring_stream(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch).persist()
-        write_batch(decoded.where(~F.col("valid")).select("partition", "offset", "reason", "value"), batch_id, rejected_path)
+        rejected = decoded.where(~F.col("valid")).select(*message_keys(batch), "reason", "value")
+        write_batch(rejected, batch_id, rejected_path)
         write_batch(score(decoded.where(F.col("valid"))), batch_id, scored_path)
         decoded.unpersist()
 
