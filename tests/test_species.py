@@ -130,3 +130,26 @@ def test_model_scores_rows_without_a_target_and_unseen_labels_miss(spark):
     assert model.transform(no_target).select(PREDICTED).where(F.col(PREDICTED).isNull()).count() == 0
     unseen = spark.createDataFrame([(0.0, 0.0, 1.0, 1.0, "z"), (1.0, 2.0, 1.0, 1.0, "b")], train.schema)
     assert accuracy(model.transform(unseen), "class").first()["accuracy"] == pytest.approx(0.5)
+
+
+def test_published_readings_are_scored_end_to_end(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from quarry.sources.topic import subscribe
+    from quarry.streaming.scoring import scoring_stream
+
+    topic = str(tmp_path / "topic")
+    species.publish_readings_job(spark, sf001, topic)
+    model = PipelineModel.load(species.species_forest_path(spark, sf001))
+    scoring_stream(subscribe(spark, topic), species.decode_readings, species.score_readings(model),
+                   str(tmp_path / "scored"), str(tmp_path / "bad"), str(tmp_path / "cp"))
+    scored = spark.read.parquet(str(tmp_path / "scored"))
+    rejected = spark.read.parquet(str(tmp_path / "bad"))
+    source = spark.read.parquet(f"{sf001}/measurements.parquet")
+    assert scored.count() + rejected.count() == source.count()
+    # Rows with a missing or NaN measurement cannot be scored: NaN is written as a bare token,
+    # which is not a JSON number, and a null field is left out of the message.
+    usable = source.where(" AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in ["sepal_length", "sepal_width", "petal_length", "petal_width"]))
+    assert scored.count() == usable.count()
+    known = scored.where(F.col("true_label").isin("Flora-alpina", "Flora-borealis", "Flora-caspica"))
+    assert known.where("accuracy = 100").count() / known.count() >= 0.85
