@@ -194,8 +194,10 @@ def species_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def species_prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The two commonest forest predictions within each true species of the held-out split."""
-    pairs = species_random_forest(spark, tables_dir).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    """The two commonest predictions of the saved forest within each true species of the held-out split."""
+    forest = PipelineModel.load(species_forest_path(spark, tables_dir))
+    test = species_split(spark, tables_dir).where(F.col("part") == "test")
+    pairs = _predictions(forest, test).groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     top = top_n_per_group(pairs, ["label"], [F.col("n").desc(), F.col("prediction").asc()], 2)
     return top.select("label", F.col("rank").cast("int").alias("rank"), "prediction", "n")
 

@@ -153,3 +153,17 @@ def test_published_readings_are_scored_end_to_end(spark, sf001, tmp_path):
     assert scored.count() == usable.count()
     known = scored.where(F.col("true_label").isin("Flora-alpina", "Flora-borealis", "Flora-caspica"))
     assert known.where("accuracy = 100").count() / known.count() >= 0.85
+
+
+def test_prediction_counts_equal_counting_the_forest_predictions(spark, sf001):
+    preds = species.species_random_forest(spark, sf001)
+    counts = {}
+    for r in preds.collect():
+        counts.setdefault(r["label"], {}).setdefault(r["prediction"], 0)
+        counts[r["label"]][r["prediction"]] += 1
+    expected = set()
+    for label, by_pred in counts.items():
+        ranked = sorted(by_pred.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+        expected |= {(label, i + 1, p, n) for i, (p, n) in enumerate(ranked)}
+    got = {(r["label"], r["rank"], r["prediction"], r["n"]) for r in species.species_prediction_counts(spark, sf001).collect()}
+    assert got == expected
