@@ -9,6 +9,7 @@ images, so a whole family of networks (one per grid size) is trained from a labe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from quarry.functions.images import planar_to_image, preprocess
+from quarry.operators.images import spread_for_python
 
 
 def pooled(batch: np.ndarray, grid: int) -> np.ndarray:
@@ -57,23 +59,26 @@ def _pooled_udf(grids: Sequence[int], height: int, width: int):
 
 
 def fit_pooled_networks(images: DataFrame, grids: Sequence[int], data_col: str = "data", label_col: str = "label",
-                        height: int = 32, width: int = 32, max_iter: int = 100) -> dict[str, PooledLinearNetwork]:
+                        height: int = 32, width: int = 32, max_iter: int = 100, parallelism: int = 4) -> dict[str, PooledLinearNetwork]:
     """One pooled-colour network per grid size, named ``pooled_<g>x<g>``, fitted on labelled images.
 
     Features for all grid sizes are computed by executors in one pass and cached; each network is
-    a multinomial logistic regression fitted by Spark ML; only the ``classes x features`` weight
-    matrices come back to the driver.
+    a multinomial logistic regression fitted by Spark ML, up to ``parallelism`` of them as
+    concurrent jobs; only the ``classes x features`` weight matrices come back to the driver.
     """
     grids = list(grids)
-    feats = images.select(
+    feats = spread_for_python(images).select(
         _pooled_udf(grids, height, width)(F.col(data_col)).alias("f"), F.col(label_col).cast("double").alias("label")
     ).persist()
+    def fit(g: int) -> PooledLinearNetwork:
+        rows = feats.select(array_to_vector(F.col(f"f.g{g}")).alias("features"), "label")
+        model = LogisticRegression(maxIter=max_iter, family="multinomial").fit(rows)
+        return PooledLinearNetwork(g, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+
     try:
-        networks = {}
-        for g in grids:
-            rows = feats.select(array_to_vector(F.col(f"f.g{g}")).alias("features"), "label")
-            model = LogisticRegression(maxIter=max_iter, family="multinomial").fit(rows)
-            networks[f"pooled_{g}x{g}"] = PooledLinearNetwork(g, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-        return networks
+        feats.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(fit, grids))
+        return {f"pooled_{g}x{g}": n for g, n in zip(grids, fitted)}
     finally:
         feats.unpersist()
