@@ -23,7 +23,7 @@ from quarry.operators.features import class_index, min_max_scaled
 from quarry.operators.models import PREDICTED, fit_classifier, numeric_features, species_classifiers
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.split import assign_parts
-from quarry.session import materialize, new_work_dir
+from quarry.session import materialize, new_work_dir, saved_model_exists
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.topic import message_keys, publish, subscribe
 from quarry.streaming.runner import run_until_done, table_stream
@@ -148,7 +148,7 @@ def compare_species_classifiers(spark: SparkSession, tables_dir: str) -> DataFra
 def species_forest_path(spark: SparkSession, tables_dir: str) -> str:
     """The saved species forest (with its class names) for these tables, trained once per application."""
     key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _saved_forests:
+    if key not in _saved_forests or not saved_model_exists(spark, _saved_forests[key]):
         work = new_work_dir(spark, "species_forest")
         _, train, _ = _split_tables(spark, tables_dir, work)
         path = f"{work}/{FOREST}"

@@ -36,7 +36,7 @@ from quarry.operators.profile import (
 )
 from quarry.operators.ranking import ordered_positions, top_n_per_group
 from quarry.operators.split import assign_parts, split_sql
-from quarry.session import materialize, new_work_dir
+from quarry.session import materialize, new_work_dir, saved_model_exists
 from quarry.sources.files import scan_csv_text
 from quarry.sources.tables import read_table
 
@@ -249,7 +249,7 @@ def train_ticket_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_model_path(spark: SparkSession, tables_dir: str) -> str:
     """The saved precinct model for these tables, trained once per application."""
     key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _saved_ticket_models:
+    if key not in _saved_ticket_models or not saved_model_exists(spark, _saved_ticket_models[key]):
         train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"))
     return _saved_ticket_models[key]
 

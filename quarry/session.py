@@ -95,6 +95,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark ML model saved at ``path`` is still there (its metadata can be read)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.text(f"{path}/metadata").limit(1).count() == 1
+    except AnalysisException:
+        return False
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back.
 

@@ -167,3 +167,15 @@ def test_prediction_counts_equal_counting_the_forest_predictions(spark, sf001):
         expected |= {(label, i + 1, p, n) for i, (p, n) in enumerate(ranked)}
     got = {(r["label"], r["rank"], r["prediction"], r["n"]) for r in species.species_prediction_counts(spark, sf001).collect()}
     assert got == expected
+
+
+def test_forest_is_refitted_when_its_saved_copy_is_gone(spark, sf001, tmp_path):
+    from quarry.session import saved_model_exists
+
+    path = species.species_forest_path(spark, sf001)
+    assert saved_model_exists(spark, path)
+    assert not saved_model_exists(spark, str(tmp_path / "nothing-here"))
+    key = (spark.sparkContext.applicationId, sf001)
+    species._saved_forests[key] = str(tmp_path / "nothing-here")
+    again = species.species_forest_path(spark, sf001)
+    assert again != str(tmp_path / "nothing-here") and saved_model_exists(spark, again)
