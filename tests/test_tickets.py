@@ -147,3 +147,15 @@ def test_explore_from_csv_files_equals_table(spark, sf001, tmp_path):
     assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
     targets = spark.read.parquet(str(tmp_path / "work_csv" / "targets")).orderBy("position").collect()
     assert [r["violation_precinct"] for r in targets] == sorted(r["violation_precinct"] for r in targets)
+
+
+def test_split_shares_within_four_standard_deviations(spark, sf01):
+    import math
+
+    parts = tickets.ticket_split(spark, sf01).dropDuplicates(["summons_number"])
+    n = parts.count()
+    shares = {r["part"]: r["count"] / n for r in parts.groupBy("part").count().collect()}
+    for part, p in (("train", 0.01), ("validation", 0.001)):
+        assert abs(shares[part] - p) <= 4 * math.sqrt(p * (1 - p) / n), (part, shares[part])
+    # Equal numbers always share a part.
+    assert tickets.ticket_split(spark, sf01).groupBy("summons_number").agg(F.countDistinct("part").alias("k")).where("k > 1").count() == 0
