@@ -122,7 +122,7 @@ def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = dict(zip(names, pool.map(lambda name: fit_species_model(train, name), names)))
     path = f"{work}/{FOREST}"
-    models[FOREST].write().overwrite().save(path)
+    models[FOREST].save(path)
     _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
     hit = F.when(F.col(SPECIES) == F.col(PREDICTED), 1.0).otherwise(0.0)
     results = [
@@ -152,7 +152,7 @@ def species_forest_path(spark: SparkSession, tables_dir: str) -> str:
         work = new_work_dir(spark, "species_forest")
         _, train, _ = _split_tables(spark, tables_dir, work)
         path = f"{work}/{FOREST}"
-        fit_species_model(train, FOREST).write().overwrite().save(path)
+        fit_species_model(train, FOREST).save(path)
         train.unpersist()
         _saved_forests[key] = path
     return _saved_forests[key]
@@ -187,7 +187,7 @@ def species_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "species_random_forest")
     _, train, test = _split_tables(spark, tables_dir, work)
     path = f"{work}/{FOREST}"
-    fit_species_model(train, FOREST).write().overwrite().save(path)
+    fit_species_model(train, FOREST).save(path)
     train.unpersist()
     _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
     return materialize(_predictions(PipelineModel.load(path), test), f"{work}/predictions")

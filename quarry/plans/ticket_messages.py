@@ -34,7 +34,7 @@ def publish_tickets_job(spark: SparkSession, tables_dir: str, topic: str, reject
     """
     prepared = prepare_ticket_training_table(read_table(spark, tables_dir, "tickets"))
     checked = prepared.withColumn("reason", delimiter_problem(FIELDS))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
+    checked.where(F.col("reason").isNotNull()).write.parquet(rejected_path)
     accepted = checked.where(F.col("reason").isNull())
     publish(accepted, topic, delimited_message(FIELDS), F.col(TICKET_KEY))
 

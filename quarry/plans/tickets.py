@@ -103,7 +103,7 @@ def explore_tickets_of(tickets: DataFrame, work: str) -> DataFrame:
     counts = materialize(column_value_counts(text, columns), f"{work}/value_counts")
     targets = counts.where((F.col("column") == TICKET_TARGET) & F.col("value").isNotNull())
     ranked = ordered_positions(targets.select(F.col("value").alias(TICKET_TARGET), "n"), [F.col(TICKET_TARGET).asc()], "position")
-    ranked.select(TICKET_TARGET, "n", F.col("position").cast("int").alias("position")).write.mode("overwrite").parquet(f"{work}/targets")
+    ranked.select(TICKET_TARGET, "n", F.col("position").cast("int").alias("position")).write.parquet(f"{work}/targets")
     kept = [c for c in columns if c not in SPARSE_TICKET_COLUMNS]
     profile = profile_from_value_counts(counts, NULL_TEXT, kept).select(
         "column", "missing", F.col("column").isin(SPARSE_TICKET_COLUMNS).alias("dropped"), "distinct"
@@ -232,7 +232,7 @@ def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str) -> t
     train, validation = _split_tables(spark, tables_dir, work)
     model = fit_classifier(train, TICKET_TARGET, categorical_features(TICKET_FEATURES), LogisticRegression())
     path = f"{work}/model"
-    model.write().overwrite().save(path)
+    model.save(path)
     reloaded = PipelineModel.load(path)
     metrics = _evaluate(reloaded, train, "train").unionByName(_evaluate(reloaded, validation, "validation"))
     metrics = materialize(metrics, f"{work}/metrics")

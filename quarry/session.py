@@ -106,10 +106,10 @@ def saved_model_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the table read back.
+    """Write ``df`` as Parquet to the new location ``path`` and return the table read back.
 
     Used where a result is both written and returned, or reused by several later steps, so that
     the work is done once and the lineage is cut at shared storage (it survives executor loss).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

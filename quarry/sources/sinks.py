@@ -1,4 +1,8 @@
-"""Sinks: text outputs, a single-file text output for small results, and folder-per-label tables."""
+"""Sinks: text outputs, a single-file text output for small results, and folder-per-label tables.
+
+Every sink writes to a new location and fails if something is already there; it never
+replaces existing data.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 def write_text(df: DataFrame, path: str, value: Column | str | None = None) -> None:
     """Write one value per line as text, one shard per task (like a sharded text sink)."""
     col = F.col(df.columns[0]) if value is None else (F.col(value) if isinstance(value, str) else value)
-    df.select(col.cast("string").alias("value")).write.mode("overwrite").text(path)
+    df.select(col.cast("string").alias("value")).write.text(path)
 
 
 def write_single_text_file(df: DataFrame, path: str, value: Column | str | None = None) -> None:
@@ -19,7 +23,7 @@ def write_single_text_file(df: DataFrame, path: str, value: Column | str | None
     not grow with the input (histograms, metrics, counts).
     """
     col = F.col(df.columns[0]) if value is None else (F.col(value) if isinstance(value, str) else value)
-    df.select(col.cast("string").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    df.select(col.cast("string").alias("value")).coalesce(1).write.text(path)
 
 
 def write_by_label(df: DataFrame, path: str, label_col: str) -> None:
@@ -27,4 +31,4 @@ def write_by_label(df: DataFrame, path: str, label_col: str) -> None:
 
     Readers that filter on the label only list the matching folders (partition pruning).
     """
-    df.write.mode("overwrite").partitionBy(label_col).parquet(path)
+    df.write.partitionBy(label_col).parquet(path)

@@ -12,5 +12,8 @@ BATCH_COL = "batch_id"
 
 
 def write_batch(batch: DataFrame, batch_id: int, output_path: str) -> None:
-    """Write one micro-batch result to its own folder, replacing an earlier attempt."""
+    """Write one micro-batch result to its own folder, replacing an earlier attempt of that batch.
+
+    Only the ``batch_id=<id>`` folder that this query writes for this batch is ever replaced.
+    """
     batch.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COL}={batch_id}")
