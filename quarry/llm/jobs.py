@@ -12,11 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.decontamination import find_benchmark_leaks
 from quarry.llm.licenses import find_licenses
+from quarry.llm.main_text import extract_main_text, train_node_model
 from quarry.llm.mixing import mix_sources
+from quarry.llm.near_duplicates import near_duplicate_classes
+from quarry.llm.quality import score_documents, train_on_labels
 from quarry.llm.token_counts import token_counts
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.url_rules import judge_urls
+from quarry.llm.vector_search import nearest_neighbours
 from quarry.operators.ranking import ordered_positions
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -70,3 +75,30 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of 2,048 tokens."""
     return token_counts(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return extract_main_text(pages, train_node_model(pages))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that stand in each document, also with a few edits."""
+    return find_benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    return score_documents(documents, train_on_labels(documents, read_table(spark, tables_dir, "labels")))
