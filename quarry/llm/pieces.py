@@ -12,7 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import Any
 
 import numpy as np
@@ -47,7 +47,7 @@ class PieceTokenizer:
 
     def __init__(
         self, path: str, value: Callable[[Sequence[int]], Any], join: Callable[[Iterable[Any]], Any],
-        max_pieces: int = 600_000,
+        max_pieces: int = 1_000_000,
     ):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
@@ -66,8 +66,8 @@ class PieceTokenizer:
 
     def __call__(self, texts: list[str]) -> list[Any]:
         pieces = [_PIECES.findall(text) for text in texts]
-        if len(self.known) > self.max_pieces:
-            self.known.clear()
+        if len(self.known) > self.max_pieces:  # the pieces met first are the common ones
+            self.known = dict(islice(self.known.items(), self.max_pieces // 2))
         new = list(set(chain.from_iterable(pieces)).difference(self.known))
         self.known.update(zip(new, self._encode(new)))
         known = self.known.__getitem__
