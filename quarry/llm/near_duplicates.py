@@ -6,10 +6,11 @@ documents with equal bands of samples are candidates. Each candidate pair is ver
 weighted Jaccard similarity, and linked documents form classes.
 
 Texts with the same words are collapsed first and compared once. Within a band, all texts are
-compared with one pivot. One minus the similarity is a metric, so two texts whose similarities to
-the pivot differ by more than the permitted distance can't be linked; only the other pairs that
-the pivot has not joined already are compared as well. A large group of copies thus costs one
-comparison per copy, and no link between different texts is lost.
+compared with one pivot, so a large group of copies costs one comparison per copy. A text that
+isn't linked to the pivot may still be linked to others of the band. One minus the similarity is a
+metric, so that is impossible when the two texts' similarities to the pivot differ by more than the
+permitted distance. Small sketches of the texts, compared block by block, rule out nearly all
+other pairs; what remains is verified like the first pairs.
 """
 
 from __future__ import annotations
@@ -137,6 +138,23 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return (keys * _FINISH).view("int64")
 
 
+def slot_sketch(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One byte for each of 256 slots: a random shingle of the slot, drawn by weight (0: none).
+
+    Where two texts weigh their common shingles alike, the share of equal bytes estimates their
+    similarity with a standard error of 0.02 at 0.8.
+    """
+    sketch = np.zeros(256, "uint8")
+    if len(found):
+        slots, starts, counts = np.unique(found >> np.uint64(56), return_index=True, return_counts=True)
+        mixed = (found ^ (found >> np.uint64(31))) * _MULTIPLIER
+        clock = -np.log(((mixed >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weights
+        first = np.flatnonzero(clock == np.repeat(np.minimum.reduceat(clock, starts), counts))
+        drawn = (mixed[first] * _FINISH) >> np.uint64(40)
+        sketch[(found[first] >> np.uint64(56)).astype("int64")] = drawn % np.uint64(255) + np.uint64(1)
+    return sketch
+
+
 def _weigh(words: np.ndarray, length: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found, counts = shingles(words, length)
     return found, counts * idf[_idf_slot(found)]
@@ -192,6 +210,61 @@ def pair_similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, lengt
     )
 
 
+def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: int) -> DataFrame:
+    """``doc`` and ``signature``: the keys of its bands, then its slot sketch, as bytes."""
+    sent = texts.sparkSession.sparkContext.broadcast(idf)
+
+    @F.pandas_udf("binary")
+    def sign(texts: pd.Series, bands: pd.Series) -> pd.Series:
+        signed = [
+            np.asarray(keys, "int64").tobytes() + slot_sketch(*_weigh(next(word_hashes([text])), length, sent.value)).tobytes()
+            for text, keys in zip(texts, bands)
+        ]
+        return pd.Series(signed, dtype="object")
+
+    return texts.join(sketches.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id").select(
+        F.col("doc_id").alias("doc"), sign("text", "bands").alias("signature")
+    )
+
+
+def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float = 0.08, block: int = 512) -> DataFrame:
+    """Pairs ``a``, ``b`` of a band that may be linked although the band's pivot doesn't link them.
+
+    ``known`` has a row per ``band`` and ``doc`` with its ``similarity`` to the pivot, its ``signature``, and the
+    number ``n`` of documents in the band. Bands are cut into blocks of about ``block`` documents, and
+    every block of unlinked documents meets every block of the band. Pairs whose sketches agree
+    less than ``similarity - margin``, four standard errors, are left out.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                a, b = (np.asarray(docs, "int64") for docs in (row.a_docs, row.b_docs))
+                to_a, to_b = np.asarray(row.a_similarities), np.asarray(row.b_similarities)
+                signed = [np.frombuffer(b"".join(own), "uint8").reshape(len(own), -1) for own in (row.a_signatures, row.b_signatures)]
+                a_keys, b_keys = (np.ascontiguousarray(own[:, : 8 * bands]).view("int64") for own in signed)
+                a_slots, b_slots = (own[:, 8 * bands :] for own in signed)
+                for i in range(len(a)):
+                    same = ((a_slots[i] == b_slots) & (b_slots > 0)).sum(axis=1)
+                    used = ((a_slots[i] > 0) | (b_slots > 0)).sum(axis=1)
+                    fits = (same >= (similarity - margin) * used) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
+                    at = np.flatnonzero(fits & (b != a[i]) & ((to_b >= similarity) | (a[i] < b)))
+                    shared = a_keys[i] == b_keys[at]
+                    at = at[a_keys[i][shared.argmax(axis=1)] == row.band]  # only in the first band they share
+                    yield pd.DataFrame({"a": np.full(len(at), a[i]), "b": b[at]})
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / block))
+        own = rows.groupBy("band", part.alias("part")).agg(F.collect_list(F.struct("doc", "similarity", "signature")).alias("own"))
+        return own.select(
+            "band", F.col("own.doc").alias(f"{side}_docs"), F.col("own.similarity").alias(f"{side}_similarities"),
+            F.col("own.signature").alias(f"{side}_signatures"),
+        )
+
+    apart = known.where(F.col("similarity") < similarity)
+    return blocks(apart, "a").join(blocks(known, "b"), "band").mapInPandas(compare, "a long, b long")
+
+
 def smallest_connected(links: DataFrame, work: str) -> DataFrame:
     """``node`` and the smallest node connected to it (``root``), for every node of ``links`` (``a``, ``b``).
 
@@ -240,7 +313,7 @@ def near_duplicate_classes(
     banded = texts.select(F.col("first").alias("doc"), F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = materialize(
-        banded.join(pivots, "band").where("doc <> pivot").select("band", "pivot", "doc"), f"{work}/members"
+        banded.join(pivots, "band").where("doc <> pivot").select("band", "pivot", "doc", "n"), f"{work}/members"
     )
 
     involved = members.select("doc").union(members.select("pivot")).distinct().withColumnRenamed("doc", "_doc")
@@ -250,14 +323,9 @@ def near_duplicate_classes(
     first = members.select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
     compared = materialize(pair_similarities(first, own, idf, shingle_words), f"{work}/pivot-pairs")
 
-    known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b"))).select(
-        "band", "doc", "similarity"
-    )
-    apart = known.where(F.col("similarity") < similarity).select("band", F.col("doc").alias("b"), F.col("similarity").alias("_b"))
-    others = known.select("band", F.col("doc").alias("a"), F.col("similarity").alias("_a"))
-    near = F.abs(F.col("_a") - F.col("_b")) <= 1 - similarity + 1e-9
-    once = (F.col("_a") >= similarity) | (F.col("a") < F.col("b"))
-    second = apart.join(others, "band").where(near & once & (F.col("a") != F.col("b"))).select("a", "b").distinct()
+    signed = materialize(signatures(own, sketches, idf, shingle_words), f"{work}/signatures")
+    known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b"))).join(signed, "doc")
+    second = likely_pairs(known.select("band", "doc", "similarity", "signature", "n"), similarity, bands)
     rest = materialize(pair_similarities(second, own, idf, shingle_words), f"{work}/other-pairs")
 
     links = compared.union(rest).where(F.col("similarity") >= similarity).select("a", "b")
