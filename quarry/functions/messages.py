@@ -4,8 +4,9 @@ Two formats travel on the topics:
 
 - JSON objects of flower measurements. Numbers are written as the shortest decimal that reads
   back as the same 32-bit float, NaN as the bare token ``NaN``, and null fields are left out.
-  When decoding, a message is usable only when its bytes are UTF-8 holding a JSON object whose
-  four measurements are JSON numbers; a number given as text does not count.
+  When decoding, a message is usable only when its bytes are UTF-8 holding one JSON object and
+  nothing else, whose four measurements are JSON numbers; a number given as text does not count.
+  ``class`` is taken only from a JSON string.
 - Delimited tickets: a double quote, a comma, the nine fields joined by commas, a comma and a
   double quote, e.g. ``",0,F,T,NY,PAS,21,NY,A,14,"``. Fields are plain UTF-8 text without
   escapes, so a field holding a comma or a double quote cannot be encoded.
@@ -42,11 +43,6 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def encode_utf8(text: Column) -> Column:
-    """A string as its UTF-8 bytes."""
-    return F.encode(text, "UTF-8")
-
-
 def match_flag(predicted: Column, truth: Column) -> Column:
     """100 when the prediction equals the truth exactly, else 0 (a null on either side gives 0)."""
     return F.when(predicted == truth, 100).otherwise(0).cast("int")
@@ -62,13 +58,25 @@ def reading_json(columns: Sequence[str] = (*MEASUREMENTS, SPECIES)) -> Column:
     return F.regexp_replace(text, f'"({numeric})":"(NaN|-?Infinity)"', "\"$1\":$2")
 
 
+def whole_json(text: Column) -> Column:
+    """The text as a JSON value, or null when it isn't exactly one.
+
+    The parser stops behind the first value. A text that is one value gives a list of one element
+    in brackets and also an object's field; trailing text breaks at least one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    second = F.try_variant_get(listed, "$[1]", "variant")
+    return F.when(listed.isNotNull() & second.isNull(), F.try_variant_get(named, "$.v", "variant"))
+
+
 def parse_reading(value: Column) -> Column:
     """Decode a JSON measurement message: a struct of the four floats, ``class``, ``valid`` and ``reason``.
 
     Fields of an invalid message are all null.
     """
     text = utf8_text(value)
-    doc = F.try_parse_json(text)
+    doc = whole_json(text)
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     numbers = [
         F.coalesce(F.schema_of_variant(F.try_variant_get(doc, f"$.{m}", "variant")).rlike(_NUMBER_TYPES), F.lit(False))
@@ -82,7 +90,8 @@ def parse_reading(value: Column) -> Column:
     )
     valid = reason.isNull()
     fields = [F.when(valid, F.try_variant_get(doc, f"$.{m}", "float")).alias(m) for m in MEASUREMENTS]
-    species = F.when(valid, F.try_variant_get(doc, "$.class", "string")).alias(SPECIES)
+    is_text = F.schema_of_variant(F.try_variant_get(doc, "$.class", "variant")) == "STRING"
+    species = F.when(valid & is_text, F.try_variant_get(doc, "$.class", "string")).alias(SPECIES)
     return F.struct(*fields, species, valid.alias("valid"), reason.alias("reason"))
 
 

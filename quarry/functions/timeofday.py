@@ -19,10 +19,20 @@ _INTEGER = r"^[+-]?[0-9]+$"
 BUCKETS = ["0-6", "6-12", "12-18", "18-24"]
 
 
-def extract_hour(line: Column) -> Column:
-    """The integer hour field of a log line, or null when the line has none."""
+def _hour_text(line: Column) -> Column:
+    """The hour field's text when it is an integer, of any length, else null."""
     token = F.regexp_extract(line, _HOUR_TOKEN, 1)
-    return F.when(token.rlike(_INTEGER), token.try_cast("int"))
+    return F.when(token.rlike(_INTEGER), token)
+
+
+def extract_hour(line: Column) -> Column:
+    """The integer hour field of a log line, or null when the line has none (or one beyond 32 bits)."""
+    return _hour_text(line).try_cast("int")
+
+
+def line_bucket(line: Column) -> Column:
+    """Six-hour bucket name of a log line; null when it has no hour. Integers beyond 32 bits count too."""
+    return F.when(_hour_text(line).isNotNull(), hour_bucket(F.coalesce(extract_hour(line), F.lit(24))))
 
 
 def hour_bucket(hour: Column) -> Column:

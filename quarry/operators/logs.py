@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.timeofday import extract_hour, hour_bucket
+from quarry.functions.timeofday import extract_hour, line_bucket
 
 
 def first_header(log_lines: DataFrame, file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line") -> str | None:
@@ -31,8 +31,8 @@ def drop_header_lines(log_lines: DataFrame, header: str | None, line_col: str =
 
 def with_hour_bucket(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``hour`` and ``bucket`` parsed from the line text."""
-    hour = extract_hour(F.col(line_col))
-    return df.withColumns({"hour": hour}).withColumns({"bucket": hour_bucket(F.col("hour"))})
+    line = F.col(line_col)
+    return df.withColumns({"hour": extract_hour(line), "bucket": line_bucket(line)})
 
 
 def bucket_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,7 +41,7 @@ def bucket_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The group key has at most five values, so the partial aggregate on each partition already
     reduces the shuffle to a handful of rows per task, however large or skewed the input is.
     """
-    bucket = hour_bucket(extract_hour(F.col(line_col)))
+    bucket = line_bucket(F.col(line_col))
     return lines.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 LABEL_INDEX = "label_index"
 PREDICTED = "predicted_label"
+#: Seed of the tree models; without one it would differ between Python processes.
+SEED = 42
 
 
 def fit_label_index(train: DataFrame, target: str):
@@ -72,8 +74,8 @@ def species_classifiers() -> dict[str, tuple[object, bool]]:
     """The four species classifiers compared, each with whether it reads scaled features."""
     return {
         "logistic_regression": (LogisticRegression(maxIter=40, regParam=0.2, elasticNetParam=0.7, family="multinomial"), True),
-        "decision_tree": (DecisionTreeClassifier(maxDepth=5), False),
-        "random_forest": (RandomForestClassifier(numTrees=13), False),
+        "decision_tree": (DecisionTreeClassifier(maxDepth=5, seed=SEED), False),
+        "random_forest": (RandomForestClassifier(numTrees=13, seed=SEED), False),
         "one_vs_rest": (OneVsRest(classifier=LogisticRegression(maxIter=50, tol=1e-6, fitIntercept=True), parallelism=4), True),
     }
 

@@ -1,26 +1,13 @@
-"""Small image networks fitted with Spark ML, usable wherever a network factory is expected.
+"""Small pretrained image networks, usable wherever a network factory is expected.
 
-A pooled-colour network averages each channel of the preprocessed ``3 x 224 x 224`` tensor over
-a ``g x g`` grid and applies a linear layer to the ``3*g*g`` values, giving one raw score per
-class. Its weights come from a multinomial logistic regression that Spark fits on labelled
-images, so a whole family of networks (one per grid size) is trained from a labelled table.
+A network averages each channel of the preprocessed ``3 x 224 x 224`` tensor over a grid and applies
+its last layer, a linear one, to the averages, giving one raw score per class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-
-from quarry.functions.images import planar_to_image, preprocess
-from quarry.operators.images import spread_for_python
 
 
 def pooled(batch: np.ndarray, grid: int) -> np.ndarray:
@@ -32,10 +19,10 @@ def pooled(batch: np.ndarray, grid: int) -> np.ndarray:
 class PooledLinearNetwork:
     """``scores = pooled(x) @ weights.T + bias``; picklable, so it can be shipped to executors."""
 
-    def __init__(self, grid: int, weights: np.ndarray, bias: np.ndarray):
-        self.grid = grid
+    def __init__(self, weights: np.ndarray, bias: np.ndarray):
         self.weights = np.asarray(weights, dtype=np.float32)
         self.bias = np.asarray(bias, dtype=np.float32)
+        self.grid = round((self.weights.shape[1] / 3) ** 0.5)
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         return pooled(batch, self.grid) @ self.weights.T + self.bias
@@ -44,41 +31,17 @@ class PooledLinearNetwork:
         return lambda: self
 
 
-def _pooled_udf(grids: Sequence[int], height: int, width: int):
-    """Pooled features of every grid size, from one decode-and-preprocess pass per image."""
-    out_type = StructType([StructField(f"g{g}", ArrayType(DoubleType())) for g in grids])
-
-    @F.pandas_udf(out_type)
-    def features(data: pd.Series) -> pd.DataFrame:
-        if len(data) == 0:
-            return pd.DataFrame({f"g{g}": pd.Series([], dtype=object) for g in grids})
-        batch = np.stack([preprocess(planar_to_image(b, height, width)) for b in data])
-        return pd.DataFrame({f"g{g}": list(pooled(batch, g).astype(np.float64)) for g in grids})
-
-    return features
+def load_networks(layers: DataFrame) -> tuple[dict[str, PooledLinearNetwork], list[tuple[str, str]]]:
+    """The networks of a table of last-layer weights, by name, and the id and name of their classes.
 
-
-def fit_pooled_networks(images: DataFrame, grids: Sequence[int], data_col: str = "data", label_col: str = "label",
-                        height: int = 32, width: int = 32, max_iter: int = 100, parallelism: int = 4) -> dict[str, PooledLinearNetwork]:
-    """One pooled-colour network per grid size, named ``pooled_<g>x<g>``, fitted on labelled images.
-
-    Features for all grid sizes are computed by executors in one pass and cached; each network is
-    a multinomial logistic regression fitted by Spark ML, up to ``parallelism`` of them as
-    concurrent jobs; only the ``classes x features`` weight matrices come back to the driver.
+    ``layers`` has a row per network and class: ``network``, ``class``, ``desc`` (the class name),
+    ``bias`` and ``weights``. All networks know the same classes. A network's last layer has to fit in
+    every task, so the table is read by the driver as a whole.
     """
-    grids = list(grids)
-    feats = spread_for_python(images).select(
-        _pooled_udf(grids, height, width)(F.col(data_col)).alias("f"), F.col(label_col).cast("double").alias("label")
-    ).persist()
-    def fit(g: int) -> PooledLinearNetwork:
-        rows = feats.select(array_to_vector(F.col(f"f.g{g}")).alias("features"), "label")
-        model = LogisticRegression(maxIter=max_iter, family="multinomial").fit(rows)
-        return PooledLinearNetwork(g, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
-
-    try:
-        feats.count()
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(fit, grids))
-        return {f"pooled_{g}x{g}": n for g, n in zip(grids, fitted)}
-    finally:
-        feats.unpersist()
+    rows = layers.select("network", "class", "desc", "bias", "weights").orderBy("network", "class").toPandas()
+    networks = {
+        str(name): PooledLinearNetwork(np.stack(own["weights"].to_list()), own["bias"].to_numpy())
+        for name, own in rows.groupby("network")
+    }
+    classes = rows.drop_duplicates("class")
+    return networks, list(zip(classes["class"], classes["desc"]))

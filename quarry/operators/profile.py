@@ -56,7 +56,7 @@ def profile_from_value_counts(counts: DataFrame, fill_text: str, filled_columns:
     """
     value = F.col("value")
     missing_rows = F.when(value.isNull() | value.rlike(_NAN_TEXT), F.col("n")).otherwise(F.lit(0))
-    merged = (F.max(value.isNull().cast("int")) + F.max((value == fill_text).cast("int")) == 2).cast("int")
+    merged = (F.max(value.isNull().cast("int")) + F.coalesce(F.max((value == fill_text).cast("int")), F.lit(0)) == 2).cast("int")
     per_column = counts.groupBy("column").agg(
         F.sum(missing_rows).cast("bigint").alias("missing"),
         (F.count(F.lit(1)) - merged).cast("bigint").alias("_distinct"),

@@ -30,6 +30,7 @@ from quarry.operators.models import PREDICTED, categorical_features, fit_classif
 from quarry.operators.profile import (
     approx_distinct_counts,
     column_value_counts,
+    is_missing,
     distinct_counts,
     null_profile,
     profile_from_value_counts,
@@ -99,7 +100,12 @@ def explore_tickets_of(tickets: DataFrame, work: str) -> DataFrame:
     scanned a single time.
     """
     columns = list(tickets.columns)
-    text = tickets.select(*[F.col(c).cast("string").alias(c) for c in columns]).where(F.col(TICKET_TARGET).isNotNull())
+    with_target = tickets.where(F.col(TICKET_TARGET).isNotNull())
+    # Of a sparse column only the missing values count, so its other values are all sent as one.
+    text = with_target.select(*[
+        F.when(~is_missing(tickets, c), F.lit("")).alias(c) if c in SPARSE_TICKET_COLUMNS else F.col(c).cast("string").alias(c)
+        for c in columns
+    ])
     counts = materialize(column_value_counts(text, columns), f"{work}/value_counts")
     targets = counts.where((F.col("column") == TICKET_TARGET) & F.col("value").isNotNull())
     ranked = ordered_positions(targets.select(F.col("value").alias(TICKET_TARGET), "n"), [F.col(TICKET_TARGET).asc()], "position")

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.images import IMAGENET_MEAN, IMAGENET_STD, decode_png, png_size, preprocess
-from quarry.operators.images import batch_inference, image_catalog, label_below_root
+from quarry.functions.images import IMAGENET_MEAN, IMAGENET_STD, decode_png, image_size, preprocess
+from quarry.operators.images import batch_inference, image_catalog, image_tensors, label_below_root
 from quarry.plans import images
 from quarry.sources.files import scan_binary_files
 from tests.oracle import assert_matches_sql
@@ -40,11 +40,11 @@ def test_small_and_corrupt_png():
     pixels = np.array([[[10, 20, 30]] * 3] * 2, dtype=np.uint8)
     for row_filter in (0, 1, 2):
         data = encode_png(pixels, row_filter)
-        assert png_size(data) == (3, 2, True)
+        assert image_size(data) == (3, 2, True)
         assert decode_png(data).tolist() == pixels.tolist()
-    assert png_size(encode_png(pixels)[:-20]) == (-1, -1, False)
+    assert image_size(encode_png(pixels)[:-20]) == (-1, -1, False)
     # Made-up bytes standing in for a file that is not an image.
-    assert png_size(b"just some notes") == (-1, -1, False)
+    assert image_size(b"just some notes") == (-1, -1, False)
 
 
 def test_preprocess_of_a_solid_colour():
@@ -80,6 +80,30 @@ def test_preprocess_matches_brute_force():
         assert np.allclose(preprocess(image), _resize_whole_then_crop(image), atol=1e-4)
 
 
+def test_shrinking_counts_every_pixel():
+    stripes = np.zeros((1024, 1100, 3), np.uint8)
+    stripes[::4] = 255  # a quarter of all rows is white
+    mean = (preprocess(stripes) * np.array(IMAGENET_STD)[:, None, None] + np.array(IMAGENET_MEAN)[:, None, None])
+    assert np.allclose(mean, 0.25, atol=0.01)
+
+
+def test_any_decoder_and_session_settings_stay(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = [(f"g/a/{i}.raw", bytes([i % 200]) * 12 if i % 10 else b"?") for i in range(150)] + [("g/a/x.raw", None)]
+    files = spark.createDataFrame(rows, "path string, content binary").coalesce(1)
+
+    def decode(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, np.uint8).reshape(2, 2, 3)  # raises ValueError for other lengths
+
+    tensors = image_tensors(files, decode=decode).collect()
+    assert len(tensors) == 151 and sum(r["tensor"] is None for r in tensors) == 16
+    scored = batch_inference(files, {"colour": ColourNetwork}, [(str(i), str(i)) for i in range(4)], decode=decode).collect()
+    assert len(scored) == 151 and sum(r["class_id"] is None for r in scored) == 16
+    sized = image_catalog(files.withColumn("modification_time", F.current_timestamp()), "g", ".raw", decode)
+    assert sized.where("valid and width = 2").count() == 135
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def _write_gallery(spark, sf001, root):
     rows = spark.read.parquet(f"{sf001}/image_files.parquet").collect()
     for r in rows:
@@ -132,7 +156,7 @@ class ColourNetwork:
 def test_batch_inference_matches_direct_scoring(spark, sf001):
     files = spark.read.parquet(f"{sf001}/image_files.parquet").where(F.col("path").endswith(".png"))
     names = ["red", "green", "blue", "grey"]
-    scored = batch_inference(files, {"colour": ColourNetwork}, names, batch_size=7)
+    scored = batch_inference(files, {"colour": ColourNetwork}, [(f"c{i}", name) for i, name in enumerate(names)], batch_size=7)
     got = {r["path"]: r for r in scored.collect()}
     net = ColourNetwork()
     for r in files.collect():
@@ -142,24 +166,24 @@ def test_batch_inference_matches_direct_scoring(spark, sf001):
             assert got[r["path"]]["class_id"] is None
             continue
         best = int(out.argmax())
-        assert got[r["path"]]["class_id"] == best and got[r["path"]]["class_name"] == names[best]
+        assert got[r["path"]]["class_id"] == f"c{best}" and got[r["path"]]["class_name"] == names[best]
         assert got[r["path"]]["score"] == pytest.approx(float(out[best]), rel=1e-5)
 
 
 def test_image_tensors_and_model_comparison(spark, sf001):
     tensors = images.image_tensors(spark, sf001)
-    row = tensors.first()
+    row = tensors.where("tensor is not null").first()
     assert len(row["tensor"]) == 4 * 3 * 224 * 224 and row["channels"] == 3
     values = np.frombuffer(bytes(row["tensor"]), "<f4").reshape(3, 224, 224)
     assert np.isfinite(values).all()
     inference = images.image_batch_inference(spark, sf001)
     n_png = spark.read.parquet(f"{sf001}/image_files.parquet").where(F.col("path").endswith(".png")).count()
-    assert inference.count() == n_png
+    assert inference.count() == n_png == tensors.count()
     top = images.compare_image_models(spark, sf001).collect()
     per = {}
     for r in top:
         per.setdefault((r["network"], r["label"]), []).append((r["rank"], r["n"]))
-    assert {k[0] for k in per} == {f"pooled_{g}x{g}" for g in images.NETWORK_GRIDS}
+    assert {k[0] for k in per} - {None} == {"alder", "birch", "cedar", "dogwood"}
     for ranks in per.values():
         ranks.sort()
         assert [k for k, _ in ranks] in ([1], [1, 2])
@@ -182,5 +206,5 @@ def test_palette_and_grey_png():
     palette = chunk(b"PLTE", bytes([10, 20, 30, 200, 100, 50]))
     image = decode_png(png(3, [[0, 1], [1, 0]], palette))
     assert image.tolist() == [[[10, 20, 30], [200, 100, 50]], [[200, 100, 50], [10, 20, 30]]]
-    assert png_size(png(3, [[0, 2]], palette)) == (-1, -1, False)
+    assert image_size(png(3, [[0, 2]], palette)) == (-1, -1, False)
     assert decode_png(png(0, [[7, 9]])).tolist() == [[[7, 7, 7], [9, 9, 9]]]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.functions.timeofday import extract_hour, hour_bucket
-from quarry.operators.logs import bucket_counts, drop_header_lines, first_header
+from quarry.operators.logs import bucket_counts, drop_header_lines, first_header, with_hour_bucket
 from quarry.plans import logs
 from tests.oracle import assert_matches_sql
 
@@ -29,6 +29,12 @@ def test_malformed_lines(spark):
     ]
 
 
+def test_hours_beyond_32_bits_fall_in_the_last_bucket(spark):
+    df = spark.createDataFrame([("d 99999999999:00",), ("d -99999999999999999999999:00",), ("d 5x:00",)], "line string")
+    assert [tuple(r) for r in with_hour_bucket(df).select("hour", "bucket").collect()] == [(None, "18-24"), (None, "18-24"), (None, None)]
+    assert {r["bucket"]: r["n"] for r in bucket_counts(df).collect()} == {"18-24": 2, None: 1}
+
+
 def test_every_header_copy_removed(spark):
     rows = [("b.log", 1, "H"), ("a.log", 1, "H"), ("a.log", 2, "x 1:00"), ("a.log", 3, "H"), ("a.log", 4, "h"), ("b.log", 2, "H ")]
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
@@ -56,9 +62,7 @@ def test_histogram_matches_sql_and_writes_one_file(spark, sf001, tmp_path):
     assert len(text_files) == 1
     with open(os.path.join(out, "text", text_files[0])) as fh:
         lines = fh.read().splitlines()
-    expected = {(r["bucket"], r["n"]) for r in counts.collect()}
-    assert len(lines) == len(expected)
-    assert "('0-6', " in lines[0] or lines[0].startswith("(None")
+    assert sorted(lines) == sorted(str((r["bucket"], r["n"])) for r in counts.collect())
 
 
 def test_histogram_query(spark, sf001):

@@ -91,12 +91,18 @@ def test_bad_messages_are_flagged_with_reasons(spark):
         b'{"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2,"class":"x"}',
         b'{"sepal_length":5,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2,"class":null}',
     ]
+    good = b'{"sepal_length":5,"sepal_width":3.5,"petal_length":1.4,"petal_width":0.2,"class":7}'
+    trailing = [good + b" trash", good + good, good + b"," + good, good + b"]", b'1,"w":' + good, good + b',"w":1', good + b"],["]
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
     got = df.select(parse_reading(F.col("value")).alias("r")).select("r.*").collect()
     assert [r["reason"] for r in got] == [None, "not_json", "not_json", "not_utf8", "not_json", "missing_field", "missing_field", None]
     assert got[0]["valid"] and got[0]["class"] == "Flora-alpina" and got[0]["sepal_length"] == pytest.approx(5.1)
     assert got[7]["valid"] and got[7]["class"] is None and got[7]["sepal_length"] == 5.0
     assert all(r["sepal_length"] is None for r in got[1:7])
+    more = spark.createDataFrame([(p,) for p in (*trailing, b" \n" + good + b"\t ")], "value binary")
+    *bad, spaced = more.select(parse_reading(F.col("value")).alias("r")).select("r.*").collect()
+    assert [r["reason"] for r in bad] == ["not_json"] * len(trailing)
+    assert spaced["valid"] and spaced["class"] is None  # a number is no class name
 
 
 def test_publish_and_replay_return_the_source(spark, sf001):

@@ -11,6 +11,7 @@ from quarry.operators.profile import approx_distinct_counts, distinct_counts, nu
 from quarry.operators.ranking import ordered_positions, positions_within, top_n_per_group
 from quarry.operators.split import assign_parts
 from quarry.plans import tickets
+from quarry.session import new_work_dir
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 SQL_BACKED = [
@@ -26,6 +27,17 @@ def test_ticket_jobs_match_sql(spark, sf001, name):
     assert_matches_sql(getattr(tickets, name)(spark, sf001), getattr(tickets, name.upper() + "_SQL"), sf001)
 
 
+def test_profile_before_training_by_hand(spark):
+    columns = {"violation_precinct": ["14", "14", None, "2"], "plate_id": ["A", " A", "A", "NULL"], "bin": ["1", "nan", "3", None]}
+    columns |= {"issuer_squad": [None] * 4, "street_name": [None, "NULL", "x", "y"]}
+    rows = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    found = {r["column"]: (r["missing"], r["dropped"], r["distinct"]) for r in tickets.explore_tickets_of(rows, new_work_dir(spark, "profile")).collect()}
+    assert found == {
+        "violation_precinct": (0, False, 2), "plate_id": (0, False, 3), "bin": (2, True, None),
+        "issuer_squad": (3, False, 1), "street_name": (1, False, 2),
+    }
+
+
 def test_missing_counts_nan_text_and_null(spark):
     df = spark.createDataFrame([("NY",), (" NaN ",), (None,), ("nan",), ("banana",)], "s string")
     assert null_profile(df).first()["missing"] == 3
