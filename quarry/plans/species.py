@@ -23,7 +23,9 @@ from quarry.operators.features import class_index, min_max_scaled
 from quarry.operators.models import PREDICTED, fit_classifier, numeric_features, species_classifiers
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.split import assign_parts
-from quarry.session import materialize, new_work_dir, saved_model_exists
+from quarry.session import materialize, new_work_dir, saved_model_exists, saved_model_path
+from quarry.sources.files import read_csv_declared
+from quarry.sources.sinks import write_csv
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.topic import message_keys, publish, subscribe
 from quarry.streaming.runner import run_until_done, table_stream
@@ -35,8 +37,6 @@ TRAIN_SHARE = 0.8
 SPLIT_SEED = 42
 FOREST = "random_forest"
 
-_saved_forests: dict[tuple[str, str], str] = {}
-
 
 def measurements_not_null_of(spark: SparkSession, tables_dir: str, view: str = "measurements") -> DataFrame:
     """Measurement rows with all five fields present, selected in SQL from a named view."""
@@ -123,7 +123,6 @@ def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work:
         models = dict(zip(names, pool.map(lambda name: fit_species_model(train, name), names)))
     path = f"{work}/{FOREST}"
     models[FOREST].save(path)
-    _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
     hit = F.when(F.col(SPECIES) == F.col(PREDICTED), 1.0).otherwise(0.0)
     results = [
         models[name].transform(split).agg(
@@ -146,16 +145,13 @@ def compare_species_classifiers(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def species_forest_path(spark: SparkSession, tables_dir: str) -> str:
-    """The saved species forest (with its class names) for these tables, trained once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _saved_forests or not saved_model_exists(spark, _saved_forests[key]):
-        work = new_work_dir(spark, "species_forest")
-        _, train, _ = _split_tables(spark, tables_dir, work)
-        path = f"{work}/{FOREST}"
+    """The saved species forest (with its class names) for these measurements; trained only if no application has saved it yet."""
+    path = saved_model_path(spark, "species-forest", read_table(spark, tables_dir, "measurements"))
+    if not saved_model_exists(spark, path):
+        _, train, _ = _split_tables(spark, tables_dir, new_work_dir(spark, "species_forest"))
         fit_species_model(train, FOREST).save(path)
         train.unpersist()
-        _saved_forests[key] = path
-    return _saved_forests[key]
+    return path
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -189,7 +185,6 @@ def species_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work}/{FOREST}"
     fit_species_model(train, FOREST).save(path)
     train.unpersist()
-    _saved_forests[(spark.sparkContext.applicationId, tables_dir)] = path
     return materialize(_predictions(PipelineModel.load(path), test), f"{work}/predictions")
 
 
@@ -202,6 +197,15 @@ def species_prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return top.select("label", F.col("rank").cast("int").alias("rank"), "prediction", "n")
 
 
+def measurement_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measurements written as CSV and read back with declared types; lines that don't fit are set aside."""
+    work, measurements = new_work_dir(spark, "measurement_csv"), read_table(spark, tables_dir, "measurements")
+    write_csv(measurements, f"{work}/measurements")
+    rows, others = read_csv_declared(spark, f"{work}/measurements", measurements.schema, f"{work}/parsed")
+    others.write.parquet(f"{work}/set_aside")
+    return rows
+
+
 # ---------------------------------------------------------------- messages
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.messages import delimited_message, delimiter_problem, parse_delimited
 from quarry.operators.cleaning import TICKET_FEATURES, TICKET_KEY, TICKET_TARGET, prepare_ticket_training_table
 from quarry.operators.models import PREDICTED
+from quarry.operators.profile import column_value_counts
 from quarry.plans.tickets import ticket_model_path
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -61,6 +62,34 @@ def parse_ticket_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("partition", "offset", *FIELDS, "valid")
 
 
+def field_drift(messages: DataFrame, tickets: DataFrame) -> DataFrame:
+    """How far the values of each field in ``messages`` have moved from those in ``tickets``.
+
+    One row per field: ``unseen_values`` (distinct values that no ticket has), ``unseen_messages`` (messages
+    with such a value) and ``distance``, half the sum of the absolute differences between the shares of
+    all values (null when either side has no rows). Values are counted in each task first.
+    """
+
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return column_value_counts(rows, FIELDS).withColumnRenamed("n", name)
+
+    both = counts(messages, "m").join(counts(tickets, "t"), ["column", "value"], "full").na.fill(0, ["m", "t"])
+    n_messages, n_tickets = messages.count(), tickets.count()
+    gap = F.abs(F.try_divide("m", F.lit(n_messages)) - F.try_divide("t", F.lit(n_tickets)))
+    found = both.groupBy(F.col("column").alias("field")).agg(
+        F.count_if(F.col("t") == 0).alias("unseen_values"), F.sum(F.when(F.col("t") == 0, F.col("m")).otherwise(0)).alias("unseen_messages"),
+        (F.sum(gap) / 2).alias("distance"),
+    )
+    fields = messages.sparkSession.createDataFrame([(f,) for f in FIELDS], "field string")
+    return fields.join(found, "field", "left").na.fill(0, ["unseen_values", "unseen_messages"])
+
+
+def ticket_message_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift of the incoming ticket messages from the tickets that the precinct model learns from, field by field."""
+    valid = decode_tickets(read_table(spark, tables_dir, "ticket_messages")).where("valid")
+    return field_drift(valid, prepare_ticket_training_table(read_table(spark, tables_dir, "tickets")))
+
+
 def ticket_replay_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish prepared tickets, read the topic back as a stream and recover the fields."""
     work = new_work_dir(spark, "ticket_replay")

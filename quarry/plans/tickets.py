@@ -8,6 +8,8 @@ categorical features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -21,6 +23,7 @@ from quarry.operators.cleaning import (
     TICKET_KEY,
     TICKET_TARGET,
     clean_tickets,
+    fill_text_nulls,
     prepare_ticket_training_table as prepare,
     repeatable_sample,
 )
@@ -30,15 +33,16 @@ from quarry.operators.models import PREDICTED, categorical_features, fit_classif
 from quarry.operators.profile import (
     approx_distinct_counts,
     column_value_counts,
-    is_missing,
     distinct_counts,
+    is_missing,
     null_profile,
     profile_from_value_counts,
 )
 from quarry.operators.ranking import ordered_positions, top_n_per_group
-from quarry.operators.split import assign_parts, split_sql
-from quarry.session import materialize, new_work_dir, saved_model_exists
-from quarry.sources.files import scan_csv_text
+from quarry.operators.split import assign_parts, hash_bucket, split_sql
+from quarry.session import materialize, new_work_dir, saved_model_exists, saved_model_path
+from quarry.sources.files import read_csv_text, scan_csv_text
+from quarry.sources.sinks import write_csv
 from quarry.sources.tables import read_table
 
 # Shares of the repeatable ticket split: 1% train, 0.1% validation, the rest unused.
@@ -210,9 +214,6 @@ def ticket_publish_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the precinct classifier
 
-_saved_ticket_models: dict[tuple[str, str], str] = {}
-
-
 def _split_tables(spark: SparkSession, tables_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
     """Train and validation rows, written once to shared storage and cached for the fit."""
     parts = ticket_split_of(_prepared(spark, tables_dir)).where(F.col("part") != "rest")
@@ -229,21 +230,22 @@ def _evaluate(model: PipelineModel, rows: DataFrame, split: str) -> DataFrame:
     return m.select(F.lit(split).alias("split"), "rows", "accuracy", F.col("f1_by_true").alias("weighted_f1"))
 
 
-def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str) -> tuple[str, DataFrame]:
+def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str, model_path: str | None = None) -> tuple[str, DataFrame]:
     """Fit, save and reload the precinct model; return its path and train/validation metrics.
 
+    The model is saved at ``model_path``, or in ``work``.
+
     Feature vocabularies and the label index are fitted on the 1% training split only. Rows whose
     target was not seen in training are left out of the evaluation.
     """
     train, validation = _split_tables(spark, tables_dir, work)
     model = fit_classifier(train, TICKET_TARGET, categorical_features(TICKET_FEATURES), LogisticRegression())
-    path = f"{work}/model"
+    path = model_path or f"{work}/model"
     model.save(path)
     reloaded = PipelineModel.load(path)
     metrics = _evaluate(reloaded, train, "train").unionByName(_evaluate(reloaded, validation, "validation"))
     metrics = materialize(metrics, f"{work}/metrics")
     train.unpersist()
-    _saved_ticket_models[(spark.sparkContext.applicationId, tables_dir)] = path
     return path, metrics
 
 
@@ -253,11 +255,71 @@ def train_ticket_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ticket_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """The saved precinct model for these tables, trained once per application."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _saved_ticket_models or not saved_model_exists(spark, _saved_ticket_models[key]):
-        train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"))
-    return _saved_ticket_models[key]
+    """The saved precinct model for these tickets; trained only if no application has saved it yet."""
+    path = saved_model_path(spark, "precincts", read_table(spark, tables_dir, "tickets"))
+    if not saved_model_exists(spark, path):
+        train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"), path)
+    return path
+
+
+def predict_missing_precincts(tickets: DataFrame, model_path: str) -> DataFrame:
+    """``summons_number`` and ``predicted_precinct`` of every ticket without a precinct, by a saved model."""
+    lacking = tickets.where(F.col(TICKET_TARGET).isNull()).select(TICKET_KEY, *TICKET_FEATURES)
+    scored = PipelineModel.load(model_path).transform(fill_text_nulls(lacking))
+    return scored.select(TICKET_KEY, F.col(PREDICTED).alias("predicted_precinct"))
+
+
+def fill_missing_precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A precinct for every ticket that lacks one, predicted by the saved precinct model."""
+    return predict_missing_precincts(read_table(spark, tables_dir, "tickets"), ticket_model_path(spark, tables_dir))
+
+
+REGULARIZATIONS = (0.0, 0.001, 0.01, 0.1)
+
+
+def tune_ticket_model_job(spark: SparkSession, tables_dir: str, work: str, folds: int = 3, parallelism: int = 4) -> DataFrame:
+    """Cross-validate the precinct model's L2 regularization; save the best one at ``<work>/model``.
+
+    Each fold is predicted by models fitted, vocabularies included, on the other folds. Up to
+    ``parallelism`` fits run as concurrent Spark jobs on the cached training rows.
+    """
+    train, _ = _split_tables(spark, tables_dir, work)
+    folded = train.withColumn("fold", hash_bucket(F.col(TICKET_KEY), seed=7) % folds).persist()
+
+    def fit(rows: DataFrame, strength: float) -> PipelineModel:
+        features = categorical_features(TICKET_FEATURES)
+        return fit_classifier(rows, TICKET_TARGET, features, LogisticRegression(regParam=strength))
+
+    def hits(setting: tuple[float, int]) -> int:
+        strength, fold = setting
+        others, own = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        if others.isEmpty() or own.isEmpty():
+            return 0
+        return fit(others, strength).transform(own).where(F.col(TICKET_TARGET) == F.col(PREDICTED)).count()
+
+    settings = [(strength, fold) for strength in REGULARIZATIONS for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        right = list(pool.map(hits, settings))
+    n = max(folded.count(), 1)
+    accuracy = {s: sum(h for (own, _), h in zip(settings, right) if own == s) / n for s in REGULARIZATIONS}
+    best = max(REGULARIZATIONS, key=lambda s: (accuracy[s], s))
+    fit(train, best).save(f"{work}/model")
+    folded.unpersist()
+    train.unpersist()
+    rows = [(s, accuracy[s], s == best) for s in REGULARIZATIONS]
+    return spark.createDataFrame(rows, "regularization double, accuracy double, chosen boolean")
+
+
+def tune_ticket_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated accuracy of the precinct model for four strengths of regularization."""
+    return tune_ticket_model_job(spark, tables_dir, new_work_dir(spark, "tuned_ticket_model"))
+
+
+def ticket_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tickets written as CSV files with headers and read back through one pattern, all as text."""
+    folder = f"{new_work_dir(spark, 'ticket_csv')}/tickets"
+    write_csv(read_table(spark, tables_dir, "tickets"), folder)
+    return read_csv_text(spark, f"{folder}/part-*.csv")
 
 
 def ticket_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

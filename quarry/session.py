@@ -8,10 +8,12 @@ setting gets a fresh private folder, so that tests and single-machine runs work
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -95,6 +97,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_model_path(spark: SparkSession, name: str, table: DataFrame) -> str:
+    """Where the model ``name`` of a stored table is kept, the same for every application.
+
+    The place is below ``spark.checkpoint.dir`` and depends on the names, sizes and times of the
+    table's files, so another application finds the model, and a changed table never gets an old one.
+    """
+    root = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark)
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"{root.rstrip('/')}/models/{name}-{hashlib.md5(str(tuple(state)).encode()).hexdigest()}"
+
+
 def saved_model_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Spark ML model saved at ``path`` is still there (its metadata can be read)."""
     from pyspark.errors import AnalysisException

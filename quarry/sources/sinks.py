@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.files import CSV_FORMAT
+
 
 def write_text(df: DataFrame, path: str, value: Column | str | None = None) -> None:
     """Write one value per line as text, one shard per task (like a sharded text sink)."""
@@ -32,3 +34,12 @@ def write_by_label(df: DataFrame, path: str, label_col: str) -> None:
     Readers that filter on the label only list the matching folders (partition pruning).
     """
     df.write.partitionBy(label_col).parquet(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write rows as CSV files with a header each, so that ``sources.files`` reads back the same values.
+
+    Nulls are left empty and empty texts quoted; quotes are doubled, and white space is kept.
+    Times are written with microseconds and their offset from UTC.
+    """
+    df.write.options(**CSV_FORMAT, quoteAll="false", emptyValue='""').csv(path)

@@ -208,3 +208,11 @@ def test_palette_and_grey_png():
     assert image.tolist() == [[[10, 20, 30], [200, 100, 50]], [[200, 100, 50], [10, 20, 30]]]
     assert image_size(png(3, [[0, 2]], palette)) == (-1, -1, False)
     assert decode_png(png(0, [[7, 9]])).tolist() == [[[7, 7, 7], [9, 9, 9]]]
+
+
+def test_test_images_seen_in_training(spark, sf001):
+    sql = """
+    SELECT t.image_id, count(*) AS copies, count_if(r.label <> t.label) AS other_label
+    FROM image_shards t JOIN image_shards r ON t.data = r.data WHERE t.shard = 6 AND r.shard BETWEEN 1 AND 5 GROUP BY t.image_id
+    """
+    assert_matches_sql(images.test_images_seen_in_training(spark, sf001), sql, sf001)

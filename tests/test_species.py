@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.messages import parse_reading, reading_from_json, reading_json
 from quarry.plans import species
+from quarry.sources.files import read_csv_declared
 from tests.oracle import assert_matches_sql
 
 SQL_BACKED = [
@@ -175,13 +176,30 @@ def test_prediction_counts_equal_counting_the_forest_predictions(spark, sf001):
     assert got == expected
 
 
-def test_forest_is_refitted_when_its_saved_copy_is_gone(spark, sf001, tmp_path):
+def test_forest_is_found_by_its_place_until_the_table_changes(spark, sf001, tmp_path):
     from quarry.session import saved_model_exists
 
     path = species.species_forest_path(spark, sf001)
     assert saved_model_exists(spark, path)
-    assert not saved_model_exists(spark, str(tmp_path / "nothing-here"))
-    key = (spark.sparkContext.applicationId, sf001)
-    species._saved_forests[key] = str(tmp_path / "nothing-here")
-    again = species.species_forest_path(spark, sf001)
-    assert again != str(tmp_path / "nothing-here") and saved_model_exists(spark, again)
+    assert species.species_forest_path(spark, sf001) == path
+    table = str(tmp_path / "measurements.parquet")
+    spark.read.parquet(f"{sf001}/measurements.parquet").limit(500).write.parquet(table)
+    other = species.species_forest_path(spark, str(tmp_path))
+    spark.read.parquet(f"{sf001}/measurements.parquet").limit(100).write.mode("append").parquet(table)
+    assert len({path, other, species.species_forest_path(spark, str(tmp_path))}) == 3
+
+
+def test_measurement_csv_import(spark, sf001, tmp_path):
+    source = spark.read.parquet(f"{sf001}/measurements.parquet")
+    back = species.measurement_csv_import(spark, sf001)
+    assert back.dtypes == source.dtypes
+    assert back.exceptAll(source).count() == 0 == source.exceptAll(back).count()
+    header = ",".join(source.columns)
+    good = "1,5.1,NaN,,0.2, x ,2026-01-02T03:04:05.000006Z"
+    # Made-up lines that don't fit the types or have a wrong number of fields.
+    bad = ["2,5.1,3,1,0.2", "x,5.1,3,1,0.2,a,2026-01-02T03:04:05.000006Z", good + ",more", '3,"",3,1,0.2,a,2026-01-02T03:04:05.000006Z']
+    (tmp_path / "m.csv").write_text("\n".join([header, good, *bad]) + "\n")
+    rows, others = read_csv_declared(spark, str(tmp_path / "m.csv"), source.schema, str(tmp_path / "parsed"))
+    row = rows.collect()
+    assert len(row) == 1 and row[0]["class"] == " x " and row[0]["petal_length"] is None and row[0]["sepal_width"] != row[0]["sepal_width"]
+    assert sorted(r["line"].strip() for r in others.collect()) == sorted(bad)

@@ -12,6 +12,8 @@ from quarry.operators.ranking import ordered_positions, positions_within, top_n_
 from quarry.operators.split import assign_parts
 from quarry.plans import tickets
 from quarry.session import new_work_dir
+from quarry.sources.files import read_csv_text
+from quarry.sources.sinks import write_csv
 from tests.oracle import assert_matches_sql, duckdb_rows
 
 SQL_BACKED = [
@@ -171,3 +173,35 @@ def test_split_shares_within_four_standard_deviations(spark, sf01):
         assert abs(shares[part] - p) <= 4 * math.sqrt(p * (1 - p) / n), (part, shares[part])
     # Equal numbers always share a part.
     assert tickets.ticket_split(spark, sf01).groupBy("summons_number").agg(F.countDistinct("part").alias("k")).where("k > 1").count() == 0
+
+
+def test_ticket_csv_import(spark, sf001, tmp_path):
+    source = spark.read.parquet(f"{sf001}/tickets.parquet")
+    as_text = source.select(*[F.col(c).cast("string") for c in source.columns])
+    back = tickets.ticket_csv_import(spark, sf001)
+    assert back.columns == source.columns
+    assert back.exceptAll(as_text).count() == 0 == as_text.exceptAll(back).count()
+
+
+def test_csv_keeps_every_text(spark, tmp_path):
+    # Made-up values that CSV readers tend to change.
+    odd = [None, "", "NULL", " a ", "007", 'say "hi", you', "back\\slash", "\\", '"', "two\nlines", "cr\rlf\r\n", "né", ",", "\t", "#x"]
+    rows = spark.createDataFrame([(a, b) for a in odd for b in odd], "a string, b string")
+    write_csv(rows.repartition(3), str(tmp_path / "csv"))
+    back = read_csv_text(spark, str(tmp_path / "csv" / "part-*.csv"))
+    assert back.exceptAll(rows).collect() == [] == rows.exceptAll(back).collect()
+
+
+def test_missing_precincts_are_predicted_by_the_saved_model(spark, sf001):
+    source = spark.read.parquet(f"{sf001}/tickets.parquet")
+    filled = tickets.fill_missing_precincts(spark, sf001)
+    assert filled.count() == source.where("violation_precinct is null").count()
+    known = {r[0] for r in source.select("violation_precinct").distinct().collect()} - {None}
+    assert {r["predicted_precinct"] for r in filled.collect()} <= known
+
+
+def test_tuning_chooses_one_setting(spark, sf001):
+    rows = tickets.tune_ticket_model(spark, sf001).collect()
+    chosen = [r for r in rows if r["chosen"]]
+    assert [r["regularization"] for r in rows] == list(tickets.REGULARIZATIONS) and len(chosen) == 1
+    assert chosen[0]["accuracy"] == max(r["accuracy"] for r in rows)
