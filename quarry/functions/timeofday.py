@@ -2,8 +2,8 @@
 
 A log line is ``<client> <HH>:<MM>:<SS> ...``. The hour is the second white-space separated
 token, cut at its first colon, and must be an optional sign followed by ASCII digits. Buckets are
-half-open six-hour ranges; the last bucket also takes every other integer (24, -1, 99), which
-keeps the catch-all behaviour of the original job. A line without an hour has a null bucket.
+half-open six-hour ranges; the last bucket also takes every other integer (24, -1, 99). A line
+without an hour has a null bucket.
 """
 
 from __future__ import annotations

@@ -47,14 +47,13 @@ def where_all_present(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def sql_over_view(df: DataFrame, view: str, query: str) -> DataFrame:
-    """Register ``df`` as the temporary view ``view`` and run ``query`` (Spark SQL) over it.
+def sql_over_view(df: DataFrame, query: str) -> DataFrame:
+    """Run ``query`` (Spark SQL) over ``df``, which it calls ``{rows}``.
 
-    The query is planned together with the view's source, so its filters and column choices
-    still reach the scan.
+    Spark gives the view a name of its own, so no view of the session is replaced. The query is
+    planned together with the view's source, so its filters and column choices still reach the scan.
     """
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(query)
+    return df.sparkSession.sql(query, rows=df)
 
 
 def repeatable_sample(df: DataFrame, n: int, columns: Sequence[str] | None = None) -> DataFrame:

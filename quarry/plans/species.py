@@ -38,16 +38,10 @@ SPLIT_SEED = 42
 FOREST = "random_forest"
 
 
-def measurements_not_null_of(spark: SparkSession, tables_dir: str, view: str = "measurements") -> DataFrame:
-    """Measurement rows with all five fields present, selected in SQL from a named view."""
-    present = " AND ".join(f"`{c}` IS NOT NULL" for c in FIVE)
-    source = spark.read.parquet(table_path(tables_dir, "measurements"))
-    return sql_over_view(source, view, f"SELECT * FROM {view} WHERE {present}")
-
-
 def measurements_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with all five fields present (NaN counts as present), through a SQL view."""
-    return measurements_not_null_of(spark, tables_dir)
+    present = " AND ".join(f"`{c}` IS NOT NULL" for c in FIVE)
+    return sql_over_view(read_table(spark, tables_dir, "measurements"), f"SELECT * FROM {{rows}} WHERE {present}")
 
 
 def filtered_species_count(spark: SparkSession, tables_dir: str) -> DataFrame:
