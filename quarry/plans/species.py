@@ -60,12 +60,12 @@ def filtered_species_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each class text with its rows and label index, commonest first."""
-    return class_index(measurements_not_null_of(spark, tables_dir), SPECIES)
+    return class_index(measurements_not_null(spark, tables_dir), SPECIES)
 
 
 def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows with all five fields present and no NaN measurement."""
-    rows = measurements_not_null_of(spark, tables_dir)
+    rows = measurements_not_null(spark, tables_dir)
     for m in MEASUREMENTS:
         rows = rows.where(~F.isnan(m))
     return rows
