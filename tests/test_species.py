@@ -203,3 +203,17 @@ def test_measurement_csv_import(spark, sf001, tmp_path):
     row = rows.collect()
     assert len(row) == 1 and row[0]["class"] == " x " and row[0]["petal_length"] is None and row[0]["sepal_width"] != row[0]["sepal_width"]
     assert sorted(r["line"].strip() for r in others.collect()) == sorted(bad)
+
+
+def test_class_index_and_filtered_count_by_hand(spark, tmp_path):
+    nan = float("nan")
+    rows = [
+        (1, 5.0, 3.5, 1.0, 0.2, "Flora-caspica"), (2, 5.0, 3.0, 1.0, 0.2, "Flora-caspica"), (3, 5.0, nan, 1.0, 0.2, "Flora-caspica"),
+        (4, 5.0, 3.1, 1.9, None, "Flora-caspica"), (5, 5.0, 3.5, 2.0, 0.2, "Flora-caspica"), (6, 5.0, 3.5, 1.0, 0.2, "Flora-alpina"),
+        (7, 5.0, 3.5, 1.0, 0.2, "Flora-alpina"), (8, 5.0, 3.5, 1.0, 0.2, None), (9, 5.0, 3.5, 1.0, 0.2, "B"),
+    ]
+    schema = "specimen_id long, sepal_length float, sepal_width float, petal_length float, petal_width float, `class` string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/measurements.parquet")
+    assert species.filtered_species_count(spark, str(tmp_path)).first()["n"] == 2
+    index = {r["class"]: (r["label_index"], r["n"]) for r in species.species_index(spark, str(tmp_path)).collect()}
+    assert index == {"Flora-caspica": (0, 4), "Flora-alpina": (1, 2), "B": (2, 1)}

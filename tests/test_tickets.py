@@ -205,3 +205,41 @@ def test_tuning_chooses_one_setting(spark, sf001):
     chosen = [r for r in rows if r["chosen"]]
     assert [r["regularization"] for r in rows] == list(tickets.REGULARIZATIONS) and len(chosen) == 1
     assert chosen[0]["accuracy"] == max(r["accuracy"] for r in rows)
+
+
+@pytest.fixture(scope="module")
+def few_tickets(spark, tmp_path_factory):
+    """A folder with a ticket table of five rows; columns that are not named are null."""
+    named = ["summons_number", "plate_id", "violation_location", "violation_precinct", "feet_from_curb", "bin"]
+    rows = [
+        (1, "A", "14", "14", "0", "x"), (2, None, "14", "14", None, None), (3, "NULL", None, "14", "0", None),
+        (4, " b ", "2", "010", "0", None), (5, "c", "2", None, "0", None),
+    ]
+    others = [F.lit(None).cast("string").alias(c) for c in tickets.TICKET_COLUMNS if c not in named]
+    table = spark.createDataFrame(rows, ", ".join(["summons_number long", *(f"{c} string" for c in named[1:])]))
+    folder = str(tmp_path_factory.mktemp("tickets"))
+    table.select("*", *others).write.parquet(f"{folder}/tickets.parquet")
+    return folder
+
+
+def test_cleaned_columns_by_hand(spark, few_tickets):
+    cleaned = tickets.clean_ticket_columns(spark, few_tickets)
+    assert len(cleaned.columns) == 29 and "bin" not in cleaned.columns
+    rows = cleaned.orderBy("summons_number").select("plate_id", "feet_from_curb", "issuer_squad", "violation_precinct").collect()
+    assert [tuple(r) for r in rows] == [
+        ("A", "0", "NULL", "14"), ("NULL", "NULL", "NULL", "14"), ("NULL", "0", "NULL", "14"), (" b ", "0", "NULL", "010"),
+        ("c", "0", "NULL", "NULL"),
+    ]
+
+
+def test_training_table_by_hand(spark, few_tickets):
+    prepared = tickets.prepare_ticket_training_table(spark, few_tickets).orderBy("summons_number")
+    assert [(r["summons_number"], r["feet_from_curb"], r["violation_code"], r["violation_precinct"]) for r in prepared.collect()] == [
+        (1, "0", "NULL", "14"), (2, "NULL", "NULL", "14"), (3, "0", "NULL", "14"), (4, "0", "NULL", "010"),
+    ]
+
+
+def test_location_counts_by_hand(spark, few_tickets):
+    counts = tickets.location_precinct_counts(spark, few_tickets)
+    assert {r["n"] for r in counts.collect()} == {1, 2}
+    assert sum(r["n"] for r in counts.where("violation_location = '14' and violation_precinct = '14'").collect()) == 2
