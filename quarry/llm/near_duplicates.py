@@ -34,6 +34,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _IDF_BITS = 18
 _TABLE_BITS = 16
+_SLOTS = 512
 
 
 class _WordHashes(dict):
@@ -139,19 +140,23 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 
 
 def slot_sketch(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One byte for each of 256 slots: a random shingle of the slot, drawn by weight (0: none).
+    """For each of 512 slots one byte of a random shingle in it, drawn by weight (0: none), then one of its weight.
 
-    Where two texts weigh their common shingles alike, the share of equal bytes estimates their
-    similarity with a standard error of 0.02 at 0.8.
+    The share of slots with equal shingles, counted by weight, estimates the similarity of two texts
+    with a standard error of at most 0.018 at 0.8.
     """
-    sketch = np.zeros(256, "uint8")
+    sketch = np.zeros((2, _SLOTS), "uint8")
     if len(found):
-        slots, starts, counts = np.unique(found >> np.uint64(56), return_index=True, return_counts=True)
+        slots, starts = np.unique(found // np.uint64((1 << 64) // _SLOTS), return_index=True)
+        sizes = np.diff(np.append(starts, len(found)))
         mixed = (found ^ (found >> np.uint64(31))) * _MULTIPLIER
         clock = -np.log(((mixed >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / weights
-        first = np.flatnonzero(clock == np.repeat(np.minimum.reduceat(clock, starts), counts))
-        drawn = (mixed[first] * _FINISH) >> np.uint64(40)
-        sketch[(found[first] >> np.uint64(56)).astype("int64")] = drawn % np.uint64(255) + np.uint64(1)
+        first = np.minimum.reduceat(clock, starts)
+        drawn = np.zeros(len(found), "uint64")
+        drawn[clock == np.repeat(first, sizes)] = 1
+        drawn *= (mixed * _FINISH >> np.uint64(40)) % np.uint64(255) + np.uint64(1)
+        sketch[0, slots.astype("int64")] = np.maximum.reduceat(drawn, starts)
+        sketch[1, slots.astype("int64")] = np.clip(8 * np.add.reduceat(weights, starts), 1, 255)
     return sketch
 
 
@@ -227,27 +232,30 @@ def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: i
     )
 
 
-def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float = 0.08, block: int = 512) -> DataFrame:
+def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float = 0.1, block: int = 512) -> DataFrame:
     """Pairs ``a``, ``b`` of a band that may be linked although the band's pivot doesn't link them.
 
     ``known`` has a row per ``band`` and ``doc`` with its ``similarity`` to the pivot, its ``signature``, and the
     number ``n`` of documents in the band. Bands are cut into blocks of about ``block`` documents, and
     every block of unlinked documents meets every block of the band. Pairs whose sketches agree
-    less than ``similarity - margin``, four standard errors, are left out.
+    less than ``similarity - margin``, over five standard errors, are left out.
     """
 
+    def unpack(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.frombuffer(b"".join(signed), "uint8").reshape(len(signed), -1)
+        keys = np.ascontiguousarray(rows[:, : 8 * bands]).view("int64")
+        return keys, rows[:, 8 * bands : 8 * bands + _SLOTS], rows[:, 8 * bands + _SLOTS :]
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 a, b = (np.asarray(docs, "int64") for docs in (row.a_docs, row.b_docs))
                 to_a, to_b = np.asarray(row.a_similarities), np.asarray(row.b_similarities)
-                signed = [np.frombuffer(b"".join(own), "uint8").reshape(len(own), -1) for own in (row.a_signatures, row.b_signatures)]
-                a_keys, b_keys = (np.ascontiguousarray(own[:, : 8 * bands]).view("int64") for own in signed)
-                a_slots, b_slots = (own[:, 8 * bands :] for own in signed)
+                (a_keys, a_drawn, a_weights), (b_keys, b_drawn, b_weights) = unpack(row.a_signatures), unpack(row.b_signatures)
                 for i in range(len(a)):
-                    same = ((a_slots[i] == b_slots) & (b_slots > 0)).sum(axis=1)
-                    used = ((a_slots[i] > 0) | (b_slots > 0)).sum(axis=1)
-                    fits = (same >= (similarity - margin) * used) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
+                    weights = np.maximum(a_weights[i], b_weights).astype("float32")
+                    same = (weights * ((a_drawn[i] == b_drawn) & (b_drawn > 0))).sum(axis=1)
+                    fits = (same >= (similarity - margin) * weights.sum(axis=1)) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
                     at = np.flatnonzero(fits & (b != a[i]) & ((to_b >= similarity) | (a[i] < b)))
                     shared = a_keys[i] == b_keys[at]
                     at = at[a_keys[i][shared.argmax(axis=1)] == row.band]  # only in the first band they share
@@ -324,8 +332,10 @@ def near_duplicate_classes(
     compared = materialize(pair_similarities(first, own, idf, shingle_words), f"{work}/pivot-pairs")
 
     signed = materialize(signatures(own, sketches, idf, shingle_words), f"{work}/signatures")
-    known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b"))).join(signed, "doc")
-    second = likely_pairs(known.select("band", "doc", "similarity", "signature", "n"), similarity, bands)
+    known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b")))
+    unsettled = known.where(F.col("similarity") < similarity).select("band").distinct()
+    known = known.join(unsettled, "band").join(signed, "doc").select("band", "doc", "similarity", "signature", "n")
+    second = likely_pairs(known, similarity, bands)
     rest = materialize(pair_similarities(second, own, idf, shingle_words), f"{work}/other-pairs")
 
     links = compared.union(rest).where(F.col("similarity") >= similarity).select("a", "b")
