@@ -95,7 +95,7 @@ def _matrix(vectors: pd.Series, dimension: int) -> np.ndarray:
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, is_query: Column, k: int = 20, centroids: int = 32, searched_share: float = 0.5,
+    embeddings: DataFrame, is_query: Column, k: int = 20, centroids: int = 32, searched_share: float = 0.6,
     sample_size: int = 16_384, query_block: int = 4096,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every query row of ``embeddings`` (``vec_id``, ``embedding``).
@@ -106,7 +106,7 @@ def nearest_neighbours(
     commonest. With fewer than ``k`` other rows a query gets all of them. ``vec_id`` has to be unique.
 
     The codebooks are fitted on ``sample_size`` vectors; every vector is indexed. ``searched_share`` is the
-    part of the index whose vectors are ranked. Vectors without any structure need about half for a
+    part of the index whose vectors are ranked. Vectors without any structure need over half for a
     recall of 0.9; clustered ones need far less.
     """
     spark = embeddings.sparkSession
