@@ -2,8 +2,8 @@
 
 Words and runs of punctuation are tokens; single tokens and pairs of neighbours are hashed into a
 fixed number of features. A pair of equal words is one feature, whatever the word, so that texts
-that repeat rare words are recognised too. A logistic regression over them is trained with follow-the-regularised-
-leader updates, and a text's score is one sparse dot product.
+that repeat rare words are recognised too. A logistic regression over the features is trained with
+follow-the-regularised-leader updates, and a text's score is one sparse dot product.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import text_slices
@@ -112,8 +112,6 @@ def sample_labels(labels: DataFrame, max_examples: int = 8_000) -> DataFrame:
 
 def quality_score(text: Column | str, weights: np.ndarray) -> Column:
     """Probability (0 to 1) that a text is good; a null or empty text gets the intercept's."""
-    from pyspark.sql import SparkSession
-
     bits = (len(weights) - 1).bit_length() - 1
     sent = SparkSession.active().sparkContext.broadcast(weights)
 

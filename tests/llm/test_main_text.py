@@ -4,14 +4,13 @@ import os
 import re
 from html import unescape
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.main_text import Node, PageNodes, choose_nodes, extract_main_text, train_node_model
 from quarry.sources.tables import read_table
 
-import numpy as np
-
 PARAGRAPH = "The council met on Tuesday to discuss the new bridge, its costs and the traffic it will bring to the old town."
 
 
