@@ -5,6 +5,9 @@ least ``m + 1 - q * (k + 1)`` runs of ``q`` characters, and their shifts against
 by ``k`` at most. So shared runs are counted per item in bands of shifts that overlap by half; only
 regions of a document that reach the bound are verified, by an alignment within the band.
 
+The search runs twice: over characters, for slips scattered over many words, and over words, for
+copies with some words exchanged, however long these are.
+
 Texts are compared in lower case, with every run of other characters than letters, digits and
 underscores as one space.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -35,7 +39,7 @@ def _codes(text: str) -> np.ndarray:
 
 
 def qgram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
-    """A hash of each run of ``q`` characters, ``q`` a power of two."""
+    """A hash of each run of ``q`` codes, ``q`` a power of two."""
     if len(codes) < q:
         return np.empty(0, "uint64")
     mixed, width = codes.astype("uint64"), 1
@@ -59,12 +63,11 @@ def fewest_edits(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int
 
 
 class ItemIndex:
-    """The q-grams of a block of benchmark items."""
+    """The q-grams of a block of benchmark items, each given as the codes of its characters or words."""
 
-    def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float):
+    def __init__(self, items: list[np.ndarray], q: int, edit_share: float):
         self.q = q
-        self.ids = [item_id for item_id, _ in items]
-        self.codes = [_codes(text) for _, text in items]
+        self.codes = items
         lengths = np.array([len(codes) for codes in self.codes])
         self.budgets = np.floor(lengths * edit_share).astype("int64")
         # A short item can't afford its share of edits: it is allowed as many as leave a shared q-gram.
@@ -107,16 +110,62 @@ class ItemIndex:
             start = own * width - longest
             yield i, start - budget, start + 2 * width + len(self.codes[i]) + budget
 
+    def regions_by_text(self, codes: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int, int]]]:
+        """The regions within each of several texts of these ``lengths``, joined in ``codes`` with gaps of ``q``."""
+        starts = np.cumsum([0, *(length + self.q for length in lengths)])
+        found: dict[int, list[tuple[int, int, int]]] = {}
+        for i, start, end in self.regions(codes):
+            first, last = np.searchsorted(starts, [start, end], "right") - 1
+            for k in range(max(first, 0), min(last, len(lengths) - 1) + 1):
+                found.setdefault(k, []).append((i, max(start - int(starts[k]), 0), max(end - int(starts[k]), 0)))
+        return found
+
 
-def _matches(text: str, index: ItemIndex, regions: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Per item, the fewest edits of a copy in ``text`` and where it ends, if the budget allows them."""
-    codes, best = _codes(text), {}
-    for i, start, end in regions:
-        start = max(start, 0)
-        if best.get(i, (1,))[0] > 0 and (found := fewest_edits(index.codes[i], codes[start : max(end, 0)], index.budgets[i])):
-            best[i] = min(best.get(i, (np.inf, 0)), (found[0], start + found[1]))
-    for i, (edits, end) in best.items():
-        yield i, edits, end
+class ItemSearch:
+    """Seeks a block of benchmark items in plain texts, by their characters and by their words."""
+
+    def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float, word_share: float):
+        self.ids = [item_id for item_id, _ in items]
+        self.by_char = ItemIndex([_codes(text) for _, text in items], q, edit_share)
+        self.numbers = {word: n for n, word in enumerate(sorted({word for _, text in items for word in text.split()}), 1)}
+        self.by_word = ItemIndex([self._word_codes(text.split()) for _, text in items], 2, word_share)
+
+    def _word_codes(self, words: list[str]) -> np.ndarray:
+        """The number of each word; 0 for those in no item."""
+        return np.fromiter(map(self.numbers.get, words, repeat(0)), "uint32", len(words))
+
+    def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """The text's place in ``texts``, the item's id, the fewest edits of a copy and where it ends."""
+        joined = _codes(("\n" * self.by_char.q).join(texts))
+        char_regions = self.by_char.regions_by_text(joined, [len(text) for text in texts])
+        words = [text.split() for text in texts]
+        joined = self._word_codes([word for own in words for word in (*own, *[""] * self.by_word.q)])
+        word_regions = self.by_word.regions_by_text(joined, [len(own) for own in words])
+        for k in sorted(char_regions.keys() | word_regions.keys()):
+            best = self._edited(texts[k], char_regions.get(k, []))
+            best |= self._reworded(words[k], [region for region in word_regions.get(k, []) if region[0] not in best])
+            for i, (edits, end) in best.items():
+                yield k, self.ids[i], edits, end
+
+    def _edited(self, text: str, regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
+        """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""
+        codes, best = _codes(text), {}
+        for i, start, end in regions:
+            if best.get(i, (1,))[0] > 0 and (
+                found := fewest_edits(self.by_char.codes[i], codes[start:end], self.by_char.budgets[i])
+            ):
+                best[i] = min(best.get(i, (np.inf, 0)), (found[0], start + found[1]))
+        return best
+
+    def _reworded(self, words: list[str], regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
+        """The same for copies whose changed words are within the budget of words."""
+        codes, best = self._word_codes(words) if regions else None, {}
+        for i, start, end in regions:
+            if fewest_edits(self.by_word.codes[i], codes[start:end], self.by_word.budgets[i]):
+                item, before = self.by_char.codes[i], sum(map(len, words[:start])) + start
+                edits, at = fewest_edits(item, _codes(" ".join(words[start:end])), len(item))
+                best[i] = min(best.get(i, (np.inf, 0)), (edits, before + at))
+        return best
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -136,9 +185,12 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
 
 def find_benchmark_leaks(
     documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.08, q: int = 8, min_chars: int = 40,
-    block_chars: int = 4_000_000,
+    block_chars: int = 4_000_000, word_share: float = 0.2,
 ) -> DataFrame:
-    """Every benchmark item that a document holds with edits to at most ``edit_share`` of its characters.
+    """Every benchmark item that a document holds with few edits.
+
+    These are edits to at most ``edit_share`` of its characters, or any number of them within at most
+    ``word_share`` of its words, added and missing words included.
 
     Returns ``doc_id``, ``item_id``, ``edits`` and ``end_char``, where the copy ends in the document's
     plain text; one row per document and item. The benchmark is a stated set of queries: its items go
@@ -152,7 +204,7 @@ def find_benchmark_leaks(
     for items in _item_blocks(benchmark, block_chars):
         usable = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
         if usable:
-            sent = spark.sparkContext.broadcast((usable, q, edit_share))
+            sent = spark.sparkContext.broadcast((usable, q, edit_share, word_share))
             leaks = leaks.union(documents.select("doc_id", "text").mapInPandas(_seeker(sent), schema))
     return leaks
 
@@ -161,21 +213,12 @@ def _seeker(sent):
     """A function for ``mapInPandas`` that seeks the broadcast items in texts."""
 
     def seek(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = ItemIndex(*sent.value)
-        gap = "\n" * index.q
+        search = ItemSearch(*sent.value)
         for batch in batches:
             doc_ids = batch["doc_id"].astype("Int64")
             rows, done = [], 0
             for texts in text_slices(batch["text"], 1_000_000):
-                texts = [plain(text) for text in texts]
-                starts = np.cumsum([0, *(len(text) + len(gap) for text in texts)])
-                regions: dict[int, list[tuple[int, int, int]]] = {}
-                for i, start, end in index.regions(_codes(gap.join(texts))):
-                    first, last = np.searchsorted(starts, [start, end], "right") - 1
-                    for k in range(first, min(last, len(texts) - 1) + 1):
-                        regions.setdefault(k, []).append((i, start - int(starts[k]), end - int(starts[k])))
-                for k, own in regions.items():
-                    rows += [(done + k, index.ids[i], edits, at) for i, edits, at in _matches(texts[k], index, own)]
+                rows += [(done + k, *found) for k, *found in search([plain(text) for text in texts])]
                 done += len(texts)
             found = pd.DataFrame(rows, columns=["row", "item_id", "edits", "end_char"])
             found.insert(0, "doc_id", doc_ids.iloc[found["row"].astype("int64")].array)

@@ -7,7 +7,7 @@ import numpy as np
 from quarry.llm.decontamination import _codes, drop_contaminated, fewest_edits, find_benchmark_leaks, plain, qgram_hashes
 
 
-def plain_edits(item: str, text: str) -> int:
+def plain_edits(item: str | list[str], text: str | list[str]) -> int:
     """Fewest edits of ``item`` to any part of ``text``, by the textbook table."""
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
@@ -17,6 +17,11 @@ def plain_edits(item: str, text: str) -> int:
     return min(row)
 
 
+def changed_words(item: str, text: str) -> int:
+    """The same for whole words."""
+    return plain_edits(item.split(), text.split())
+
+
 def test_alignment_is_the_textbook_one():
     draw = random.Random(3)
     for _ in range(60):
@@ -57,6 +62,8 @@ def test_finds_every_copy_within_the_edit_budget(spark):
             budget = min(int(len(own) * 0.08), len(own) // 8 - 1)
             if len(own) >= 40 and (found := fewest_edits(_codes(own), _codes(plain(text or "")), budget)):
                 expected.append((doc_id, item_id, found[0]))
+            elif len(own) >= 40 and changed_words(own, plain(text or "")) <= len(own.split()) // 5:
+                expected.append((doc_id, item_id, plain_edits(own, plain(text or ""))))
     found = [(r.doc_id, r.item_id, r.edits) for r in find_benchmark_leaks(documents, benchmark).collect()]
     assert sorted(r for r in found if r[0] != 902) == sorted(expected)
     assert (902, 3, 0) in found
@@ -69,6 +76,23 @@ def test_finds_every_copy_within_the_edit_budget(spark):
     assert {r.doc_id for r in clean.collect()} == {d for d, *_ in rows} - {d for d, *_ in found}
 
 
+def test_finds_copies_with_one_word_in_ten_exchanged(spark):
+    draw = random.Random(11)
+    vocabulary = ["".join(draw.choices("abcdefghiklmnoprstuw", k=draw.randrange(1, 12))) for _ in range(2000)]
+    items = [(i, " ".join(draw.choices(vocabulary, k=draw.randrange(12, 70)))) for i in range(80)]
+    rows = []
+    for i, item in items:
+        words = item.split()
+        for at in draw.sample(range(len(words)), -(-len(words) // 10)):
+            words[at] = draw.choice(vocabulary)
+        rows.append((i, " ".join([*draw.choices(vocabulary, k=50), *words, *draw.choices(vocabulary, k=50)])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+    texts = dict(rows)
+    assert all(r.edits == plain_edits(items[r.item_id][1], texts[r.doc_id]) for r in found)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "x" * 50)], "item_id long, text string")
