@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import text_slices
+from quarry.session import materialize, new_work_dir, with_row_keys
 
 _WORDS = re.compile(r"\w+")
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -230,7 +231,14 @@ def _seeker(sent):
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
-    ``options`` are those of ``find_benchmark_leaks``.
+    Rows with one ``doc_id`` are one document and go together; a row without ``doc_id`` is judged
+    alone. ``options`` are those of ``find_benchmark_leaks``.
     """
-    leaked = find_benchmark_leaks(documents, benchmark, **options).select(F.col("doc_id").alias("_doc")).distinct()
-    return documents.join(leaked, documents["doc_id"] == F.col("_doc"), "left_anti")
+    keyed = with_row_keys(documents, "decontamination")
+    leaks = find_benchmark_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark, **options)
+    leaked = keyed.select("row_key", F.col("doc_id").alias("_doc")).join(
+        leaks.select(F.col("doc_id").alias("_row")).distinct(), F.col("row_key") == F.col("_row")
+    )
+    leaked = materialize(leaked.select("_row", "_doc"), f"{new_work_dir(documents.sparkSession, 'decontamination')}/leaked")
+    clean = keyed.join(leaked.select("_row"), F.col("row_key") == F.col("_row"), "left_anti")
+    return clean.join(leaked.select("_doc").distinct(), F.col("doc_id") == F.col("_doc"), "left_anti").drop("row_key")

@@ -55,15 +55,16 @@ def mix_sources(
 
     Returns ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (both of its source),
     ``taken`` (words taken, repeats counted) and ``passes`` (how often the document is passed
-    over). A seeded hash of ``doc_id`` deals each source's documents into ``sample_groups``
+    over), and ``row_key`` if ``documents`` has it. A seeded hash of ``doc_id`` deals each source's documents into ``sample_groups``
     groups. Groups are taken whole until the target is met; from the documents of the last one
     the mix takes equal leading shares. So the words taken meet the target but for rounding,
     without sorting a source. Documents without words take none. Repeated rows each count.
     """
     group = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(sample_groups)).cast("int")
+    key = [name for name in documents.columns if name == "row_key"]
     work = new_work_dir(documents.sparkSession, "mix")
     sized = materialize(
-        documents.select("doc_id", "source", word_count("text").alias("size"), group.alias("_group")), f"{work}/sizes"
+        documents.select(*key, "doc_id", "source", word_count("text").alias("size"), group.alias("_group")), f"{work}/sizes"
     )
     groups = sized.groupBy("source", "_group").agg(F.sum("size").alias("_group_size"))
     totals = groups.groupBy("source").agg(F.sum("_group_size").alias("source_size"))
@@ -86,26 +87,28 @@ def mix_sources(
     )
     mixed = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_of")))
     taken = F.round(F.col("size") * F.col("passes")).cast("long").alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "passes")
+    return mixed.select(*key, "doc_id", "size", "source_size", "target", taken, "passes")
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of a mix: each as often as the mix passes over it, the last time perhaps in part.
 
     A part is the document's leading words with their white space; its ``n_chars`` is its own.
-    ``doc_id`` has to be unique.
+    Rows are matched by ``row_key`` if ``documents`` has it, and otherwise by ``doc_id``, which has to
+    be unique then.
     """
+    key = "row_key" if "row_key" in documents.columns else "doc_id"
     full = F.when(F.col("_size") > 0, F.floor(F.col("_taken") / F.col("_size"))).otherwise(F.ceil("_passes")).cast("int")
     rest = (F.col("_taken") - full * F.col("_size")).cast("int")
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)), 1, rest), "")
     chosen = mix.select(
-        F.col("doc_id").alias("_doc"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
+        F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
         F.col("passes").alias("_passes"),
     )
     texts = F.when(
         (F.col("_size") > 0) & (rest > 0), F.concat(F.array_repeat("text", full), F.array(part))
     ).otherwise(F.array_repeat("text", full))
-    copies = documents.join(chosen, documents["doc_id"].eqNullSafe(F.col("_doc"))).withColumn("text", F.explode(texts))
+    copies = documents.join(chosen, documents[key].eqNullSafe(F.col("_key"))).withColumn("text", F.explode(texts))
     if "n_chars" in documents.columns:
         copies = copies.withColumn("n_chars", F.char_length("text").cast("long"))
     return copies.select(*documents.columns)

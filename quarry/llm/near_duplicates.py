@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import text_slices
-from quarry.session import materialize, new_work_dir
+from quarry.session import materialize, new_work_dir, with_row_keys
 
 _WORDS = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -347,10 +347,22 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One document of each class, the one with the smallest ``doc_id``; all columns are kept.
+    """One row of each class, the one with the smallest ``doc_id``; all columns are kept.
 
-    Only the ids to be removed are joined. ``options`` are those of ``near_duplicate_classes``.
+    Rows are told apart by a key of their own, so repeated rows and rows without ``doc_id`` are
+    compared like all others. Only the keys to be removed are joined. ``options`` are those of
+    ``near_duplicate_classes``.
     """
-    classes = near_duplicate_classes(documents, **options)
-    removed = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_doc")).distinct()
-    return documents.join(removed, documents["doc_id"] == F.col("_doc"), "left_anti")
+    keyed = with_row_keys(documents, "single-documents")
+    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"), **options)
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id")
+    shared = classes.where("_row <> class_id")
+    members = shared.union(shared.select(F.col("class_id").alias("_row"), "class_id").distinct())
+    members = materialize(
+        keyed.select("row_key", "doc_id").join(members, F.col("row_key") == F.col("_row"))
+        .select("class_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place")),
+        f"{new_work_dir(documents.sparkSession, 'single-documents')}/members",
+    )
+    kept = members.groupBy("class_id").agg(F.min("place").alias("place")).select(F.col("place.row_key").alias("_kept"))
+    removed = members.select(F.col("place.row_key").alias("_row")).join(kept, F.col("_row") == F.col("_kept"), "left_anti")
+    return keyed.join(removed, F.col("row_key") == F.col("_row"), "left_anti").drop("row_key")
