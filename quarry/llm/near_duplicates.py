@@ -35,6 +35,9 @@ _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _IDF_BITS = 18
 _TABLE_BITS = 16
 _SLOTS = 512
+#: Slot weights are kept to within 4%, from 0.5 to 10 ** 8: a text can repeat a passage any number of times.
+_WEIGHT_STEP = np.log(1.08)
+_SLOT_WEIGHTS = np.append(0, 0.5 * np.exp(_WEIGHT_STEP * np.arange(255))).astype("float32")
 
 
 class _WordHashes(dict):
@@ -140,7 +143,8 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 
 
 def slot_sketch(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each of 512 slots one byte of a random shingle in it, drawn by weight (0: none), then one of its weight.
+    """For each of 512 slots one byte of a random shingle in it, drawn by weight (0: none), then one of its weight,
+    a place in ``_SLOT_WEIGHTS``.
 
     The share of slots with equal shingles, counted by weight, estimates the similarity of two texts
     with a standard error of at most 0.018 at 0.8.
@@ -156,7 +160,9 @@ def slot_sketch(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         drawn[clock == np.repeat(first, sizes)] = 1
         drawn *= (mixed * _FINISH >> np.uint64(40)) % np.uint64(255) + np.uint64(1)
         sketch[0, slots.astype("int64")] = np.maximum.reduceat(drawn, starts)
-        sketch[1, slots.astype("int64")] = np.clip(8 * np.add.reduceat(weights, starts), 1, 255)
+        sketch[1, slots.astype("int64")] = np.clip(
+            np.rint(np.log(2 * np.add.reduceat(weights, starts, dtype="float64")) / _WEIGHT_STEP) + 1, 1, 255
+        )
     return sketch
 
 
@@ -244,7 +250,7 @@ def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float
     def unpack(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = np.frombuffer(b"".join(signed), "uint8").reshape(len(signed), -1)
         keys = np.ascontiguousarray(rows[:, : 8 * bands]).view("int64")
-        return keys, rows[:, 8 * bands : 8 * bands + _SLOTS], rows[:, 8 * bands + _SLOTS :]
+        return keys, rows[:, 8 * bands : 8 * bands + _SLOTS], _SLOT_WEIGHTS[rows[:, 8 * bands + _SLOTS :]]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,7 +259,7 @@ def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float
                 to_a, to_b = np.asarray(row.a_similarities), np.asarray(row.b_similarities)
                 (a_keys, a_drawn, a_weights), (b_keys, b_drawn, b_weights) = unpack(row.a_signatures), unpack(row.b_signatures)
                 for i in range(len(a)):
-                    weights = np.maximum(a_weights[i], b_weights).astype("float32")
+                    weights = np.maximum(a_weights[i], b_weights)
                     same = (weights * ((a_drawn[i] == b_drawn) & (b_drawn > 0))).sum(axis=1)
                     fits = (same >= (similarity - margin) * weights.sum(axis=1)) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
                     at = np.flatnonzero(fits & (b != a[i]) & ((to_b >= similarity) | (a[i] < b)))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from quarry.llm.near_duplicates import (
-    WeightedSampler, _weigh, drop_near_duplicates, inverse_frequencies, near_duplicate_classes, shingles,
-    smallest_connected, weighted_jaccard, word_hashes,
+    WeightedSampler, _weigh, drop_near_duplicates, inverse_frequencies, likely_pairs, near_duplicate_classes, shingles,
+    slot_sketch, smallest_connected, weighted_jaccard, word_hashes,
 )
 from quarry.session import new_work_dir
 
@@ -79,6 +79,22 @@ def test_samples_agree_as_often_as_sets_are_similar():
     assert agree == pytest.approx(weighted_jaccard(a, b), abs=0.04)
 
 
+def test_sketches_keep_pairs_that_repeat_a_passage(spark):
+    draw = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(12))
+    idf = np.full(1 << 22, 6.0, "float32")
+    sets = []
+    for times in (300, 320, 345, 1000, 1080, 3000, 3200):  # the rest of each text is its own
+        own = " ".join(f"w{draw.randrange(10**6)}" for _ in range(300))
+        sets.append(_weigh(next(word_hashes([f"{passage} " * times + own])), 5, idf))
+    band = np.array([9], "int64").tobytes()
+    rows = [(9, i, 0.7, bytearray(band + slot_sketch(*own).tobytes()), len(sets)) for i, own in enumerate(sets)]
+    known = spark.createDataFrame(rows, "band long, doc long, similarity double, signature binary, n long")
+    similar = {(i, j) for i in range(7) for j in range(i + 1, 7) if weighted_jaccard(sets[i], sets[j]) >= 0.8}
+    assert len(similar) >= 4
+    assert similar <= {(r.a, r.b) for r in likely_pairs(known, 0.8, 1).collect()}
+
+
 def test_shingles_of_short_texts():
     words = next(word_hashes(["one two three"]))
     assert len(shingles(words, 5)[0]) == 1
