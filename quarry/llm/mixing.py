@@ -3,7 +3,7 @@
 The weights share out a budget of words by capped water-filling: a source whose share exceeds
 the permitted number of passes over it is clamped there, and what it can't use goes to the others
 by weight, until every target is feasible. Each source is then repeated whole as often as its
-target allows; the rest comes from a seeded sample of its documents.
+target allows; the rest comes from a seeded sample of its documents. Documents are never cut.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Window
 from quarry.session import materialize, new_work_dir
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column | str) -> Column:
@@ -55,16 +54,20 @@ def mix_sources(
 
     Returns ``doc_id``, ``size`` (its words), ``source_size``, ``target`` (both of its source),
     ``taken`` (words taken, repeats counted) and ``passes`` (how often the document is passed
-    over), and ``row_key`` if ``documents`` has it. A seeded hash of ``doc_id`` deals each source's documents into ``sample_groups``
-    groups. Groups are taken whole until the target is met; from the documents of the last one
-    the mix takes equal leading shares. So the words taken meet the target but for rounding,
-    without sorting a source. Documents without words take none. Repeated rows each count.
+    over), and ``row_key`` if ``documents`` has it. A seeded hash deals each source's documents into
+    ``sample_groups`` groups. Groups are taken whole while the target allows; from the next one come
+    whole documents in the order of their hashes while they fit, and last the one document of the
+    source that brings its words nearest to the target. So no source is sorted. Documents without
+    words take none. Repeated rows each count.
     """
-    group = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(sample_groups)).cast("int")
+    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     key = [name for name in documents.columns if name == "row_key"]
     work = new_work_dir(documents.sparkSession, "mix")
     sized = materialize(
-        documents.select(*key, "doc_id", "source", word_count("text").alias("size"), group.alias("_group")), f"{work}/sizes"
+        documents.select(*key, "doc_id", "source", word_count("text").alias("size"), order.alias("_order"))
+        .withColumn("_group", F.pmod("_order", F.lit(sample_groups)).cast("int"))
+        .withColumn("_row", F.monotonically_increasing_id()),
+        f"{work}/sizes",
     )
     groups = sized.groupBy("source", "_group").agg(F.sum("size").alias("_group_size"))
     totals = groups.groupBy("source").agg(F.sum("_group_size").alias("source_size"))
@@ -80,35 +83,44 @@ def mix_sources(
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("target") - whole * F.col("source_size") - F.coalesce(F.sum("_group_size").over(before), F.lit(0))
-    share = F.when(F.col("_group_size") > 0, F.least(F.greatest(left / F.col("_group_size"), F.lit(0.0)), F.lit(1.0)))
     plan = groups.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "_source", F.col("_group").alias("_of"), "source_size", "target",
-        (whole + F.coalesce(share, F.lit(0.0))).alias("passes"),
+        "_source", F.col("_group").alias("_of"), "_group_size", "source_size", "target", whole.cast("int").alias("_whole"),
+        left.alias("_left"),
+    )
+    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_of")))
+
+    in_order = Window.partitionBy("source").orderBy("_order", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    last = materialize(
+        planned.where("_left > 0 and _left < _group_size")
+        .select("source", "_row", "size", "_left", (F.sum("size").over(in_order) <= F.col("_left")).alias("_fits")),
+        f"{work}/last-groups",
+    )
+    fitting = last.where("_fits").select(F.col("_row").alias("_chosen"))
+    gaps = last.groupBy(F.col("source").alias("_short")).agg(
+        (F.first("_left") - F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0))).alias("_gap")
+    )
+    nearest = (
+        planned.where("_left < _group_size and size > 0").join(fitting, F.col("_row") == F.col("_chosen"), "left_anti")
+        .join(gaps, F.col("source").eqNullSafe(F.col("_short"))).withColumn("_miss", F.abs(F.col("size") - F.col("_gap")))
+        .where("_miss < _gap").groupBy("source").agg(F.min(F.struct("_miss", "_order", "_row")).alias("_best"))
+        .select(F.col("_best._row").alias("_chosen"))
+    )
+    chosen = materialize(fitting.union(nearest), f"{work}/chosen")
+    again = F.col("_chosen").isNotNull() | ((F.col("_left") > 0) & (F.col("_left") >= F.col("_group_size")))
+    return (
+        planned.join(chosen, F.col("_row") == F.col("_chosen"), "left")
+        .withColumn("passes", F.col("_whole") + again.cast("int"))
+        .select(*key, "doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "passes")
     )
-    mixed = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_group") == F.col("_of")))
-    taken = F.round(F.col("size") * F.col("passes")).cast("long").alias("taken")
-    return mixed.select(*key, "doc_id", "size", "source_size", "target", taken, "passes")
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of a mix: each as often as the mix passes over it, the last time perhaps in part.
+    """The documents of a mix, each as often as the mix passes over it.
 
-    A part is the document's leading words with their white space; its ``n_chars`` is its own.
     Rows are matched by ``row_key`` if ``documents`` has it, and otherwise by ``doc_id``, which has to
     be unique then.
     """
     key = "row_key" if "row_key" in documents.columns else "doc_id"
-    full = F.when(F.col("_size") > 0, F.floor(F.col("_taken") / F.col("_size"))).otherwise(F.ceil("_passes")).cast("int")
-    rest = (F.col("_taken") - full * F.col("_size")).cast("int")
-    part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)), 1, rest), "")
-    chosen = mix.select(
-        F.col(key).alias("_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
-        F.col("passes").alias("_passes"),
-    )
-    texts = F.when(
-        (F.col("_size") > 0) & (rest > 0), F.concat(F.array_repeat("text", full), F.array(part))
-    ).otherwise(F.array_repeat("text", full))
-    copies = documents.join(chosen, documents[key].eqNullSafe(F.col("_key"))).withColumn("text", F.explode(texts))
-    if "n_chars" in documents.columns:
-        copies = copies.withColumn("n_chars", F.char_length("text").cast("long"))
-    return copies.select(*documents.columns)
+    chosen = mix.where("passes > 0").select(F.col(key).alias("_key"), F.col("passes").alias("_passes"))
+    copies = documents.join(chosen, documents[key].eqNullSafe(F.col("_key")))
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_passes"))).select(*documents.columns)
