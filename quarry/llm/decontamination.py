@@ -50,6 +50,14 @@ def qgram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(31))) * _SEED
 
 
+def phrase_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    mixed = np.zeros(max(len(codes) - length + 1, 0), "uint64")
+    for i in range(length):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _SEED + codes[i : i + len(mixed)]
+    return mixed
+
+
 def fewest_edits(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int] | None:
     """Fewest edits that turn ``item`` into a part of ``region``, and where that part ends; None beyond ``budget``."""
     places = np.arange(len(region) + 1)
@@ -69,7 +77,7 @@ class ItemIndex:
     def __init__(self, items: list[np.ndarray], q: int, edit_share: float):
         self.q = q
         self.codes = items
-        lengths = np.array([len(codes) for codes in self.codes])
+        lengths = np.array([len(codes) for codes in self.codes], "int64")
         self.budgets = np.floor(lengths * edit_share).astype("int64")
         # A short item can't afford its share of edits: it is allowed as many as leave a shared q-gram.
         self.budgets = np.maximum(np.minimum(self.budgets, lengths // q - 1), 0)
@@ -123,12 +131,22 @@ class ItemIndex:
 
 
 class ItemSearch:
-    """Seeks a block of benchmark items in plain texts, by their characters and by their words."""
+    """Seeks a block of benchmark items in plain texts, by their characters and by their words.
+
+    Items with fewer than ``min_chars`` characters are sought unchanged, as whole words.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float, word_share: float):
+    def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float, word_share: float, min_chars: int):
+        self.numbers = {word: n for n, word in enumerate(sorted({word for _, text in items for word in text.split()}), 1)}
+        self.phrases: dict[int, dict[int, list[int]]] = {}  # ids by number of words and hash
+        for item_id, text in items:
+            if len(text) < min_chars:
+                codes = self._word_codes(text.split())
+                same_length = self.phrases.setdefault(len(codes), {})
+                same_length.setdefault(int(phrase_hashes(codes, len(codes))[0]), []).append(item_id)
+        items = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
         self.ids = [item_id for item_id, _ in items]
         self.by_char = ItemIndex([_codes(text) for _, text in items], q, edit_share)
-        self.numbers = {word: n for n, word in enumerate(sorted({word for _, text in items for word in text.split()}), 1)}
         self.by_word = ItemIndex([self._word_codes(text.split()) for _, text in items], 2, word_share)
 
     def _word_codes(self, words: list[str]) -> np.ndarray:
@@ -147,6 +165,20 @@ class ItemSearch:
             best |= self._reworded(words[k], [region for region in word_regions.get(k, []) if region[0] not in best])
             for i, (edits, end) in best.items():
                 yield k, self.ids[i], edits, end
+        yield from self._unchanged(words, joined)
+
+    def _unchanged(self, words: list[list[str]], joined: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The first place of each short item in each text."""
+        starts = np.cumsum([0, *(len(own) + self.by_word.q for own in words)])
+        for length, ids in self.phrases.items():
+            hashes = phrase_hashes(joined, length)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(ids), "uint64")))
+            texts = np.searchsorted(starts, at, "right") - 1
+            _, first = np.unique(np.stack([texts.astype("uint64"), hashes[at]]), axis=1, return_index=True)
+            for place, k in zip(at[first].tolist(), texts[first].tolist()):
+                end = place - int(starts[k]) + length
+                for item_id in ids[int(hashes[place])]:
+                    yield k, item_id, 0, sum(map(len, words[k][:end])) + end - 1
 
     def _edited(self, text: str, regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
         """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""
@@ -196,17 +228,15 @@ def find_benchmark_leaks(
     Returns ``doc_id``, ``item_id``, ``edits`` and ``end_char``, where the copy ends in the document's
     plain text; one row per document and item. The benchmark is a stated set of queries: its items go
     to the executors in blocks of ``block_chars`` characters, and each block is sought in all
-    documents. Items with fewer than ``min_chars`` characters say too little and are left out, as are
-    null ones; documents without text match nothing. Repeated rows each give their rows.
+    documents. Items with fewer than ``min_chars`` characters say too little to allow edits: they count
+    where they stand unchanged, as whole words. Null items are left out; documents without text match nothing. Repeated rows each give their rows.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, edits int, end_char int"
     leaks = spark.createDataFrame([], schema)
     for items in _item_blocks(benchmark, block_chars):
-        usable = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
-        if usable:
-            sent = spark.sparkContext.broadcast((usable, q, edit_share, word_share))
-            leaks = leaks.union(documents.select("doc_id", "text").mapInPandas(_seeker(sent), schema))
+        sent = spark.sparkContext.broadcast((items, q, edit_share, word_share, min_chars))
+        leaks = leaks.union(documents.select("doc_id", "text").mapInPandas(_seeker(sent), schema))
     return leaks
 
 

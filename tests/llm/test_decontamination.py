@@ -93,6 +93,14 @@ def test_finds_copies_with_one_word_in_ten_exchanged(spark):
     assert all(r.edits == plain_edits(items[r.item_id][1], texts[r.doc_id]) for r in found)
 
 
+def test_short_items_count_as_whole_words_only(spark):
+    items = spark.createDataFrame([(1, "What is pi?"), (2, "Pi"), (3, "what is  PI"), (4, "...")], "item_id long, text string")
+    texts = ["So: what is pi? What is pi?", "what is pie", "a pi", "what is", "somewhat is pi", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted(map(tuple, find_benchmark_leaks(documents, items).collect()))
+    assert found == [(0, 1, 0, 13), (0, 2, 0, 13), (0, 3, 0, 13), (2, 2, 0, 4), (4, 2, 0, 14)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([(1, "x" * 50)], "item_id long, text string")
