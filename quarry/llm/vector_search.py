@@ -163,6 +163,17 @@ def nearest_neighbours(
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
+def best_places(scores: np.ndarray, entries: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` largest scores of each row are, in any order; of equal ones, those of the smallest entries."""
+    keep = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    cut = np.take_along_axis(scores, keep, axis=1).min(axis=1)
+    tied = np.isfinite(cut) & ((scores >= cut[:, None]).sum(axis=1) > k)
+    for row in np.flatnonzero(tied):
+        at = np.flatnonzero(scores[row] >= cut[row])
+        keep[row] = at[np.lexsort((entries[row, at], -scores[row, at]))[:k]]
+    return keep
+
+
 def _search(entries: DataFrame, queries: pd.DataFrame, index: MultiIndex, wanted: int, k: int, dimension: int) -> DataFrame:
     """The ``k`` best entries of each task for a block of queries, among the cells that each query visits."""
     vectors = _matrix(queries["vector"], dimension)
@@ -183,10 +194,10 @@ def _search(entries: DataFrame, queries: pd.DataFrame, index: MultiIndex, wanted
                 for cell in np.unique(cells):
                     rows, columns = np.flatnonzero(visits[:, cell]), np.flatnonzero(cells == cell)
                     scores[np.ix_(rows, k + columns)] = own[rows] @ points[columns].T
-                keep = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-                best = np.take_along_axis(scores, keep, axis=1)
                 part_ids = np.broadcast_to(part["entry"].to_numpy("int64"), (len(ids), len(part)))
-                entry = np.take_along_axis(np.concatenate([entry, part_ids], axis=1), keep, axis=1)
+                entries_met = np.concatenate([entry, part_ids], axis=1)
+                keep = best_places(scores, entries_met, k)
+                best, entry = np.take_along_axis(scores, keep, axis=1), np.take_along_axis(entries_met, keep, axis=1)
         found = np.isfinite(best)
         rows = np.nonzero(found)[0]
         yield pd.DataFrame({"query": ids[rows], "entry": entry[found], "score": best[found]})

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_search import cells_by_nearness, nearest_neighbours
+from quarry.llm.vector_search import best_places, cells_by_nearness, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
 
@@ -29,6 +29,17 @@ def test_cells_come_in_the_order_of_their_sums():
         assert sums == sorted(sums, reverse=True)
 
 
+def test_equal_scores_at_the_cut_go_to_the_smallest_entries():
+    draw = np.random.default_rng(6)
+    scores = draw.integers(0, 4, (50, 40)).astype("float64")
+    scores[:5, 3:] = -np.inf
+    entries = np.stack([draw.permutation(1000)[:40] for _ in scores])
+    keep = best_places(scores, entries, 7)
+    for score, entry, own in zip(scores, entries, keep):
+        expected = [i for i in np.lexsort((entry, -score))[:7] if np.isfinite(score[i])]
+        assert {i for i in own if np.isfinite(score[i])} == set(expected)
+
+
 def test_recall_on_vectors_without_structure(spark):
     draw = np.random.default_rng(8)
     points = draw.normal(size=(6000, 32)).astype("float32")
