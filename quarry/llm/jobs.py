@@ -18,10 +18,13 @@ from quarry.llm.main_text import extract_main_text, train_node_model
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.quality import score_documents, train_on_labels
+from quarry.llm.simhash import simhash_components
+from quarry.llm.source_audit import audit_sources
 from quarry.llm.token_counts import token_counts
 from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.url_rules import judge_urls
 from quarry.llm.vector_search import nearest_neighbours
+from quarry.llm.whitening import whiten
 from quarry.operators.ranking import ordered_positions
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -102,3 +105,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     documents = read_table(spark, tables_dir, "documents")
     return score_documents(documents, train_on_labels(documents, read_table(spark, tables_dir, "labels")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of equal variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and its most typical terms."""
+    return audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of documents that it is linked to."""
+    return simhash_components(read_table(spark, tables_dir, "documents"))
