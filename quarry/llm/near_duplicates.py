@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.pieces import text_slices
+from quarry.llm.pieces import Remembered, text_slices
 from quarry.session import materialize, new_work_dir, with_row_keys
 
 _WORDS = re.compile(r"\w+")
@@ -40,22 +40,20 @@ _WEIGHT_STEP = np.log(1.08)
 _SLOT_WEIGHTS = np.append(0, 0.5 * np.exp(_WEIGHT_STEP * np.arange(255))).astype("float32")
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        data = word.encode("utf-8", "surrogatepass")
-        value = self[word] = zlib.crc32(data) << 32 | zlib.crc32(data, 0x5BD1E995)
-        return value
-
+def _hash_word(word: str) -> int:
+    data = word.encode("utf-8", "surrogatepass")
+    return zlib.crc32(data) << 32 | zlib.crc32(data, 0x5BD1E995)
 
-_HASHES = _WordHashes()
 
+def word_hashes(texts: list[str], known: Remembered | None = None) -> Iterator[np.ndarray]:
+    """The hashed words of each text, in lower case and without punctuation.
 
-def word_hashes(texts: list[str]) -> Iterator[np.ndarray]:
-    """The hashed words of each text, in lower case and without punctuation."""
-    if len(_HASHES) > 500_000:
-        _HASHES.clear()
+    Tasks that hash many texts pass the same ``known``, a ``Remembered(_hash_word)``, each time.
+    """
+    known = Remembered(_hash_word) if known is None else known
+    known.trim()
     words = [_WORDS.findall(text.lower()) for text in texts]
-    flat = np.fromiter(map(_HASHES.__getitem__, chain.from_iterable(words)), "uint64", sum(map(len, words)))
+    flat = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), "uint64", sum(map(len, words)))
     return iter(np.split(flat, np.cumsum([len(own) for own in words])[:-1]))
 
 
@@ -81,10 +79,10 @@ def inverse_frequencies(documents: DataFrame, length: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, n = np.zeros(1 << _IDF_BITS, "int64"), 0
+        seen, n, known = np.zeros(1 << _IDF_BITS, "int64"), 0, Remembered(_hash_word)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                slots = [_idf_slot(shingles(words, length)[0]) for words in word_hashes(texts)]
+                slots = [_idf_slot(shingles(words, length)[0]) for words in word_hashes(texts, known)]
                 seen += np.bincount(np.concatenate(slots), minlength=len(seen))
                 n += len(texts)
         used = np.flatnonzero(seen)
@@ -183,12 +181,12 @@ def sketch_documents(documents: DataFrame, idf: np.ndarray, length: int, bands:
     sent = documents.sparkSession.sparkContext.broadcast(idf)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sampler = WeightedSampler(bands * rows)
+        sampler, known = WeightedSampler(bands * rows), Remembered(_hash_word)
         for batch in batches:
             ids, words, keys = [], [], []
             doc_ids = iter(batch["doc_id"])
             for texts in text_slices(batch["text"]):
-                for own in word_hashes(texts):
+                for own in word_hashes(texts, known):
                     doc_id = next(doc_ids)
                     if len(own):
                         ids.append(doc_id)
@@ -205,13 +203,13 @@ def pair_similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, lengt
     sent = pairs.sparkSession.sparkContext.broadcast(idf)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, first = None, None
+        last, first, known = None, None, Remembered(_hash_word)
         for batch in batches:
             similarities = []
             for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
                 if a != last:
-                    last, first = a, _weigh(next(word_hashes([text_a])), length, sent.value)
-                similarities.append(weighted_jaccard(first, _weigh(next(word_hashes([text_b])), length, sent.value)))
+                    last, first = a, _weigh(next(word_hashes([text_a], known)), length, sent.value)
+                similarities.append(weighted_jaccard(first, _weigh(next(word_hashes([text_b], known)), length, sent.value)))
             yield batch[["a", "b"]].assign(similarity=np.array(similarities, "float64"))
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -227,8 +225,9 @@ def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: i
 
     @F.pandas_udf("binary")
     def sign(texts: pd.Series, bands: pd.Series) -> pd.Series:
+        known = Remembered(_hash_word)
         signed = [
-            np.asarray(keys, "int64").tobytes() + slot_sketch(*_weigh(next(word_hashes([text])), length, sent.value)).tobytes()
+            np.asarray(keys, "int64").tobytes() + slot_sketch(*_weigh(next(word_hashes([text], known)), length, sent.value)).tobytes()
             for text, keys in zip(texts, bands)
         ]
         return pd.Series(signed, dtype="object")

@@ -38,24 +38,53 @@ def text_slices(texts: Iterable[str | None], max_chars: int = 2_000_000) -> Iter
         yield part
 
 
+class Remembered(dict):
+    """What ``value`` gives for short texts, kept for one task.
+
+    Make one in each task and ``trim`` it between batches: it holds at most ``max_entries`` texts of
+    up to ``max_chars``, and leaves with the task, so reused Python workers don't grow.
+    """
+
+    def __init__(self, value: Callable[[str], Any], max_entries: int = 200_000, max_chars: int = 48):
+        self.value, self.max_entries, self.max_chars = value, max_entries, max_chars
+
+    def __missing__(self, text: str) -> Any:
+        value = self.value(text)
+        if len(text) <= self.max_chars:
+            self[text] = value
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.max_entries:
+            self.clear()
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Any:
+    """The tokenizer of a file, without truncation and padding; kept by the Python worker, as its size is fixed."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class PieceTokenizer:
     """A tokenizer file of the ``tokenizers`` library, with a bounded dictionary of the pieces met so far.
 
-    ``value`` turns the ids of a piece into what is kept for it; ``join`` puts the kept values of
+    Make one in each task. Only pieces of up to ``max_chars`` characters are kept, ``max_pieces`` at
+    most after a batch, so the dictionary has a fixed bound in bytes and leaves with the task. ``value`` turns the ids of a piece into what is kept for it; ``join`` puts the kept values of
     a text's pieces together. A text with white space outside ASCII is tokenized whole.
     """
 
     def __init__(
         self, path: str, value: Callable[[Sequence[int]], Any], join: Callable[[Iterable[Any]], Any],
-        max_pieces: int = 1_000_000,
+        max_pieces: int = 400_000, max_chars: int = 48,
     ):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.value, self.join, self.max_pieces = value, join, max_pieces
+        self.tokenizer = load_tokenizer(path)
+        self.value, self.join, self.max_pieces, self.max_chars = value, join, max_pieces, max_chars
         self.known: dict[str, Any] = {}
         self.rare_space = False
 
@@ -77,6 +106,9 @@ class PieceTokenizer:
             whole = [i for i, text in enumerate(texts) if _RARE_SPACE.search(text)]
             for i, value in zip(whole, self._encode([texts[i] for i in whole])):
                 out[i] = value
+        for piece in new:
+            if len(piece) > self.max_chars:
+                del self.known[piece]
         return out
 
 
@@ -85,13 +117,11 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-@lru_cache(maxsize=2)
 def piece_counter(path: str) -> PieceTokenizer:
-    """Texts to their numbers of tokens; one per Python worker, shared by its tasks."""
+    """Texts to their numbers of tokens, for one task."""
     return PieceTokenizer(path, len, sum)
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceTokenizer:
-    """Texts to their ids as bytes; one per Python worker, shared by its tasks."""
+    """Texts to their ids as bytes, for one task."""
     return PieceTokenizer(path, id_bytes, b"".join)

@@ -18,31 +18,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.pieces import text_slices
+from quarry.llm.pieces import Remembered, text_slices
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _TokenHashes(dict):
-    def __missing__(self, token: str) -> int:
-        value = self[token] = zlib.crc32(token.encode("utf-8", "surrogatepass")) + 1
-        return value
+def token_hashes() -> Remembered:
+    """Hashes of tokens, for one task."""
+    return Remembered(lambda token: zlib.crc32(token.encode("utf-8", "surrogatepass")) + 1)
 
 
-_HASHES = _TokenHashes()
-
-
-def ngram_features(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngram_features(texts: list[str], bits: int, hashes: Remembered | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text, its features (below ``2 ** bits``) and their values, a vector of length 1.
 
     A value is the square root of the feature's share in the text's n-grams, so neither long texts
-    nor frequent words outweigh the rest.
+    nor frequent words outweigh the rest. ``hashes`` come from ``token_hashes``.
     """
-    if len(_HASHES) > 500_000:
-        _HASHES.clear()
+    known = token_hashes() if hashes is None else hashes
+    known.trim()
     tokens = [_TOKENS.findall(text) for text in texts]
-    hashes = np.fromiter(map(_HASHES.__getitem__, chain.from_iterable(tokens)), "uint64", sum(map(len, tokens)))
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(tokens)), "uint64", sum(map(len, tokens)))
     shift = np.uint64(64 - bits)
     single = (hashes * _MIX) >> shift
     first, second = hashes[:-1], hashes[1:]
@@ -117,9 +113,9 @@ def quality_score(text: Column | str, weights: np.ndarray) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = sent.value
+        own, hashes = sent.value, token_hashes()
         for texts in batches:
-            sums = [own[f] @ v for part in text_slices(texts) for f, v in ngram_features(part, bits)]
+            sums = [own[f] @ v for part in text_slices(texts) for f, v in ngram_features(part, bits, hashes)]
             yield pd.Series(_probability(np.array(sums, "float64") + own[-1]))
 
     return score(text)
