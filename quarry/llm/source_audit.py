@@ -35,7 +35,7 @@ def source_terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-def count_terms(documents: DataFrame, held_bytes: int = 8 << 20) -> DataFrame:
+def count_terms(documents: DataFrame, held_bytes: int = 16 << 20) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` and the number of documents with it, ``docs``.
 
     Nulls count as empty texts. Every source also has a row with a null ``term``, which counts its
@@ -71,8 +71,9 @@ def count_terms(documents: DataFrame, held_bytes: int = 8 << 20) -> DataFrame:
         F.coalesce("text", empty).cast("binary").alias("text"),
     )
     counts = texts.mapInPandas(count, "lang string, source string, term binary, n long, docs long")
-    summed = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    return summed.withColumn("term", F.col("term").cast("string"))
+    counts = counts.withColumn("term", F.col("term").cast("string"))
+    # One shuffle by term serves these sums, whose parts the tasks have added up, and later ones per language.
+    return counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -160,13 +161,16 @@ def audit_sources(documents: DataFrame, min_documents: int = 3, most_terms: int
     An empty table gives an empty result, and other columns are ignored.
     """
     work = new_work_dir(documents.sparkSession, "source-audit")
-    counts = materialize(count_terms(documents), f"{work}/counts")
-    terms = counts.where(F.col("term").isNotNull())
-    in_lang = terms.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-    in_lang = in_lang.where(F.col("docs") >= min_documents).drop("docs")
-    kept = materialize(terms.drop("docs").join(in_lang, ["lang", "term"]), f"{work}/kept")
+    of_term = Window.partitionBy("lang", "term")
+    counts = count_terms(documents).select(
+        "lang", "source", "term", "n", F.sum("n").over(of_term).alias("lang_n"), F.sum("docs").over(of_term).alias("lang_docs"),
+        (F.col("source") == F.min("source").over(of_term)).cast("int").alias("leads"),  # 1 in one row of each term
+    )
+    counts = counts.where(F.col("term").isNull() | (F.col("lang_docs") >= min_documents)).drop("lang_docs")
+    counts = materialize(counts, f"{work}/counts")
+    kept = counts.where(F.col("term").isNotNull())
 
-    langs = in_lang.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
+    langs = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.sum("leads").alias("terms"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = counts.where(F.col("term").isNull()).select("lang", "source").join(totals, _GROUP, "left").join(langs, "lang", "left")
     groups = materialize(groups.na.fill(0, ["total", "lang_total", "terms"]), f"{work}/groups")
