@@ -20,14 +20,15 @@ from quarry.functions.messages import MEASUREMENTS, SPECIES, parse_reading, read
 from quarry.functions.messages import match_flag
 from quarry.operators.cleaning import sql_over_view, where_all_present
 from quarry.operators.features import class_index, min_max_scaled
-from quarry.operators.models import PREDICTED, fit_classifier, numeric_features, species_classifiers
+from quarry.operators.models import PREDICTED, accuracy, fit_classifier, numeric_features, species_classifiers
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.split import assign_parts
-from quarry.session import materialize, new_work_dir, saved_model_exists, saved_model_path
+from quarry.session import materialize, new_work_dir, save_model, saved_model, saved_model_path
 from quarry.sources.files import read_csv_declared
 from quarry.sources.sinks import write_csv
 from quarry.sources.tables import read_table, table_path
 from quarry.sources.topic import message_keys, publish, subscribe
+from quarry.streaming.alarms import alarm_summary, miss_alarm_stream
 from quarry.streaming.runner import run_until_done, table_stream
 from quarry.streaming.scoring import scoring_stream, set_aside_stream
 
@@ -104,8 +105,8 @@ def _predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(KEY, F.col(SPECIES).alias("label"), F.col(PREDICTED).alias("prediction"))
 
 
-def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work: str, parallelism: int = 4) -> DataFrame:
-    """Train the four classifiers on one split; report train and test accuracy; save the forest.
+def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work: str, place: str, parallelism: int = 4) -> DataFrame:
+    """Train the four classifiers on one split; report train and test accuracy; save the forest below ``place``.
 
     The fits are independent, so up to ``parallelism`` of them run as concurrent Spark jobs on
     the cached training rows. Each model scores the whole split once; one aggregate yields both
@@ -115,8 +116,6 @@ def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work:
     names = list(species_classifiers())
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = dict(zip(names, pool.map(lambda name: fit_species_model(train, name), names)))
-    path = f"{work}/{FOREST}"
-    models[FOREST].save(path)
     hit = F.when(F.col(SPECIES) == F.col(PREDICTED), 1.0).otherwise(0.0)
     results = [
         models[name].transform(split).agg(
@@ -129,23 +128,47 @@ def compare_species_classifiers_job(spark: SparkSession, tables_dir: str, work:
     for r in results[1:]:
         combined = combined.unionByName(r)
     out = materialize(combined, f"{work}/accuracy")
+    _save_forest(spark, models[FOREST], place, out.where(F.col("model") == FOREST).first()["test_accuracy"])
     train.unpersist()
     return out
 
 
+def _save_forest(spark: SparkSession, model: PipelineModel, place: str, test_accuracy: float | None) -> str:
+    figures = {} if test_accuracy is None else {"test_accuracy": test_accuracy}
+    return save_model(spark, model, place, **figures)
+
+
+def _forest_place(spark: SparkSession, tables_dir: str) -> str:
+    return saved_model_path(spark, "species-forest", read_table(spark, tables_dir, "measurements"))
+
+
 def compare_species_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test accuracy of four species classifiers on a shared split."""
-    return compare_species_classifiers_job(spark, tables_dir, new_work_dir(spark, "species_classifiers"))
+    """Train and test accuracy of four species classifiers on a shared split.
+
+    The forest is saved where the scoring jobs look for it.
+    """
+    work = new_work_dir(spark, "species_classifiers")
+    return compare_species_classifiers_job(spark, tables_dir, work, _forest_place(spark, tables_dir))
 
 
-def species_forest_path(spark: SparkSession, tables_dir: str) -> str:
-    """The saved species forest (with its class names) for these measurements; trained only if no application has saved it yet."""
-    path = saved_model_path(spark, "species-forest", read_table(spark, tables_dir, "measurements"))
-    if not saved_model_exists(spark, path):
-        _, train, _ = _split_tables(spark, tables_dir, new_work_dir(spark, "species_forest"))
-        fit_species_model(train, FOREST).save(path)
+def species_forest(spark: SparkSession, tables_dir: str) -> tuple[str, float | None]:
+    """Path and test accuracy of the saved species forest for these measurements.
+
+    It is trained only if no application has saved it yet. Without test rows the accuracy is None.
+    """
+    place = _forest_place(spark, tables_dir)
+    saved = saved_model(spark, place)
+    if saved is None:
+        _, train, test = _split_tables(spark, tables_dir, new_work_dir(spark, "species_forest"))
+        model = fit_species_model(train, FOREST)
+        _save_forest(spark, model, place, accuracy(model.transform(test), SPECIES).first()["accuracy"])
         train.unpersist()
-    return path
+        saved = saved_model(spark, place)
+    return saved[0], saved[1].get("test_accuracy")
+
+
+def species_forest_path(spark: SparkSession, tables_dir: str) -> str:
+    return species_forest(spark, tables_dir)[0]
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -200,6 +223,44 @@ def measurement_csv_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+# ---------------------------------------------------------------- quantiles
+
+QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+#: Size of the sketches; their ranks are off by less than 0.5% of the values, also after merging.
+SKETCH_SIZE = 800
+
+
+def utc_month(moment: F.Column) -> F.Column:
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int")
+    return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
+
+
+def monthly_summaries(measurements: DataFrame) -> DataFrame:
+    """Count, extremes and quantile sketch of each measurement in each month; nulls and NaN are left out."""
+    long = measurements.select(utc_month(F.col("recorded_at")).alias("month"), *MEASUREMENTS).unpivot(
+        "month", MEASUREMENTS, "measurement", "value"
+    )
+    return long.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy("month", "measurement").agg(
+        F.count("value").alias("n"), F.min("value").alias("minimum"), F.max("value").alias("maximum"),
+        F.kll_sketch_agg_float("value", SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def measurement_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of each measurement by month and overall; the overall ones come from the stored monthly summaries."""
+    summaries = materialize(
+        monthly_summaries(read_table(spark, tables_dir, "measurements")), f"{new_work_dir(spark, 'monthly_summaries')}/table"
+    )
+    overall = summaries.groupBy("measurement").agg(
+        F.sum("n").alias("n"), F.min("minimum").alias("minimum"), F.max("maximum").alias("maximum"),
+        F.kll_merge_agg_float("sketch", SKETCH_SIZE).alias("sketch"),
+    )
+    every = summaries.unionByName(overall.withColumn("month", F.lit("all")))
+    at = {f"q{round(q * 100):02}": F.kll_sketch_get_quantile_float("sketch", F.lit(q)).alias(f"q{round(q * 100):02}") for q in QUANTILES}
+    return every.select("month", "measurement", "n", "minimum", *at.values(), "maximum")
+
+
 # ---------------------------------------------------------------- messages
 
 
@@ -279,6 +340,17 @@ def stream_score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/scored").drop("batch_id")
 
 
+def stream_accuracy_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms per topic partition, raised when the saved forest misses more messages than it did in its test."""
+    path, tested = species_forest(spark, tables_dir)
+    work = new_work_dir(spark, "accuracy_alarm")
+    miss_alarm_stream(
+        table_stream(spark, tables_dir, "reading_messages"), decode_readings, score_readings(PipelineModel.load(path)),
+        1 - (1.0 if tested is None else tested), f"{work}/out", f"{work}/checkpoint",
+    )
+    return alarm_summary(spark, f"{work}/out")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _PRESENT = " AND ".join(f'"{c}" IS NOT NULL' for c in FIVE)

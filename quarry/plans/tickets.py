@@ -27,6 +27,7 @@ from quarry.operators.cleaning import (
     prepare_ticket_training_table as prepare,
     repeatable_sample,
 )
+from quarry.operators.dependencies import column_dependencies, value_combinations
 from quarry.operators.features import fit_indexers, one_hot_positions, vocabulary
 from quarry.operators.metrics import METRICS_FROM_PAIRS_SQL, confusion_counts, metrics_from_confusion
 from quarry.operators.models import PREDICTED, categorical_features, fit_classifier
@@ -40,7 +41,7 @@ from quarry.operators.profile import (
 )
 from quarry.operators.ranking import ordered_positions, top_n_per_group
 from quarry.operators.split import assign_parts, hash_bucket, split_sql
-from quarry.session import materialize, new_work_dir, saved_model_exists, saved_model_path
+from quarry.session import materialize, new_work_dir, save_model, saved_model, saved_model_path
 from quarry.sources.files import read_csv_text, scan_csv_text
 from quarry.sources.sinks import write_csv
 from quarry.sources.tables import read_table
@@ -230,18 +231,15 @@ def _evaluate(model: PipelineModel, rows: DataFrame, split: str) -> DataFrame:
     return m.select(F.lit(split).alias("split"), "rows", "accuracy", F.col("f1_by_true").alias("weighted_f1"))
 
 
-def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str, model_path: str | None = None) -> tuple[str, DataFrame]:
-    """Fit, save and reload the precinct model; return its path and train/validation metrics.
-
-    The model is saved at ``model_path``, or in ``work``.
+def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str, place: str) -> tuple[str, DataFrame]:
+    """Fit the precinct model, save it below ``place`` and reload it; return its path and train/validation metrics.
 
     Feature vocabularies and the label index are fitted on the 1% training split only. Rows whose
     target was not seen in training are left out of the evaluation.
     """
     train, validation = _split_tables(spark, tables_dir, work)
     model = fit_classifier(train, TICKET_TARGET, categorical_features(TICKET_FEATURES), LogisticRegression())
-    path = model_path or f"{work}/model"
-    model.save(path)
+    path = save_model(spark, model, place)
     reloaded = PipelineModel.load(path)
     metrics = _evaluate(reloaded, train, "train").unionByName(_evaluate(reloaded, validation, "validation"))
     metrics = materialize(metrics, f"{work}/metrics")
@@ -250,16 +248,19 @@ def train_ticket_model_job(spark: SparkSession, tables_dir: str, work: str, mode
 
 
 def train_ticket_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the precinct classifier on 1% of prepared tickets and report train/validation quality."""
-    return train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"))[1]
+    """Train the precinct classifier on 1% of prepared tickets and report train/validation quality.
+
+    The model is saved where the scoring jobs look for it.
+    """
+    place = saved_model_path(spark, "precincts", _tickets(spark, tables_dir))
+    return train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"), place)[1]
 
 
 def ticket_model_path(spark: SparkSession, tables_dir: str) -> str:
     """The saved precinct model for these tickets; trained only if no application has saved it yet."""
-    path = saved_model_path(spark, "precincts", read_table(spark, tables_dir, "tickets"))
-    if not saved_model_exists(spark, path):
-        train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"), path)
-    return path
+    place = saved_model_path(spark, "precincts", _tickets(spark, tables_dir))
+    saved = saved_model(spark, place)
+    return saved[0] if saved else train_ticket_model_job(spark, tables_dir, new_work_dir(spark, "ticket_model"), place)[0]
 
 
 def predict_missing_precincts(tickets: DataFrame, model_path: str) -> DataFrame:
@@ -331,6 +332,50 @@ def ticket_confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confusion_counts(scored, TICKET_TARGET, PREDICTED).withColumnRenamed(PREDICTED, "prediction")
 
 
+# ---------------------------------------------------------------- what the columns say about each other
+
+
+def ticket_column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each text column of the cleaned tickets determines each other one."""
+    cleaned = clean_ticket_columns(spark, tables_dir)
+    return column_dependencies(cleaned, [c for c in cleaned.columns if c != TICKET_KEY])
+
+
+def ticket_value_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of features and precinct that occur together in at least 5% of the prepared tickets."""
+    return value_combinations(_prepared(spark, tables_dir), [*TICKET_FEATURES, TICKET_TARGET])
+
+
+def feature_importance(rows: DataFrame, model: PipelineModel, features: list[str], target: str) -> DataFrame:
+    """How the accuracy of a saved model falls when it can't see one of its features.
+
+    The feature gets a value that training never saw. Equal rows are counted first and scored once. Returns ``feature,
+    rows, accuracy, accuracy_without, accuracy_drop``; without rows the last three are null.
+    """
+    unseen = F.lit("\x00 unseen")
+    distinct = rows.groupBy(*features, target).agg(F.count(F.lit(1)).alias("n"))
+    hidden = distinct.withColumn("hidden", F.explode(F.array(*map(F.lit, ["", *features]))))
+    hidden = hidden.withColumns({c: F.when(F.col("hidden") == c, unseen).otherwise(F.col(c)) for c in features})
+    right = F.when(F.col(target) == F.col(PREDICTED), F.col("n")).otherwise(0)
+    scored = model.transform(hidden).groupBy("hidden").agg(F.sum(right).alias("right"), F.sum("n").alias("n"))
+    figures = scored.agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("rows"),
+        F.map_from_entries(F.collect_list(F.struct("hidden", F.col("right") / F.col("n")))).alias("shares"),
+    )
+    whole, without = F.try_element_at("shares", F.lit("")), F.try_element_at("shares", F.col("feature"))
+    return figures.withColumn("feature", F.explode(F.array(*map(F.lit, features)))).select(
+        "feature", "rows", whole.alias("accuracy"), without.alias("accuracy_without"), (whole - without).alias("accuracy_drop")
+    )
+
+
+def ticket_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the saved precinct model relies on each feature, over the tickets that it wasn't trained on."""
+    model = PipelineModel.load(ticket_model_path(spark, tables_dir))
+    rest = ticket_split_of(_prepared(spark, tables_dir)).where(F.col("part") != "train")
+    known = rest.where(F.col(TICKET_TARGET).isin(model.stages[-1].getLabels()))
+    return feature_importance(known, model, TICKET_FEATURES, TICKET_TARGET)
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 # Columns of the tickets table, in table order.

@@ -109,14 +109,29 @@ def saved_model_path(spark: SparkSession, name: str, table: DataFrame) -> str:
     return f"{root.rstrip('/')}/models/{name}-{hashlib.md5(str(tuple(state)).encode()).hexdigest()}"
 
 
-def saved_model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark ML model saved at ``path`` is still there (its metadata can be read)."""
+def save_model(spark: SparkSession, model, place: str, **figures: float) -> str:
+    """Save a fitted Spark ML model below ``place`` and return its path.
+
+    Each save has a folder of its own, and a note of it, with ``figures`` such as test accuracies, is written
+    last. So a save that was interrupted is never loaded, and training again replaces nothing.
+    """
+    path = f"{place}/model-{uuid.uuid4().hex[:12]}"
+    model.save(path)
+    noted = F.create_map(*[F.lit(x) for pair in figures.items() for x in pair]).cast("map<string,double>")
+    note = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"), noted.alias("figures"))
+    note.coalesce(1).write.mode("append").parquet(f"{place}/saved")
+    return path
+
+
+def saved_model(spark: SparkSession, place: str) -> tuple[str, dict[str, float]] | None:
+    """Path and figures of the model saved last below ``place``; None if no save was completed."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.text(f"{path}/metadata").limit(1).count() == 1
+        last = spark.read.parquet(f"{place}/saved").orderBy(F.col("saved_at").desc(), "path").first()
     except AnalysisException:
-        return False
+        return None
+    return (last["path"], dict(last["figures"])) if last else None
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
