@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.images import IMAGENET_MEAN, IMAGENET_STD, decode_png, image_size, preprocess
+from quarry.operators.image_copies import altered_copies, centred
 from quarry.operators.images import batch_inference, image_catalog, image_tensors, label_below_root
 from quarry.plans import images
 from quarry.sources.files import scan_binary_files
@@ -216,3 +217,34 @@ def test_test_images_seen_in_training(spark, sf001):
     FROM image_shards t JOIN image_shards r ON t.data = r.data WHERE t.shard = 6 AND r.shard BETWEEN 1 AND 5 GROUP BY t.image_id
     """
     assert_matches_sql(images.test_images_seen_in_training(spark, sf001), sql, sf001)
+
+
+def test_altered_copies_equal_all_pairs(spark, sf01):
+    shards = spark.read.parquet(f"{sf01}/image_shards.parquet").select("image_id", "data")
+    rows = [(r["image_id"], bytes(r["data"])) for r in shards.collect()]
+    draw = np.random.default_rng(3)
+    for i, (_, data) in enumerate(rows[:40]):  # the same pictures with other brightness, contrast and some noise
+        if len(data) == 3072:
+            pixels = np.frombuffer(data, "uint8") * 0.5 + 40 + draw.normal(0, i / 10, 3072)
+            rows.append((10**6 + i, pixels.clip(0, 255).astype("uint8").tobytes()))
+    rows += [(-1, bytes(3072)), (-2, b"\x07" * 3072), (-3, b"short"), (-4, None)]
+    whole = [(i, centred(data)) for i, data in rows if data and len(data) == 3072]
+    vectors = np.stack([v for _, v in whole])
+    alike = vectors @ vectors.T
+    expected = {
+        tuple(sorted((whole[a][0], whole[b][0]))): alike[a, b] for a, b in zip(*np.nonzero(np.triu(alike >= 0.95, 1)))
+    }
+    found = {(r[0], r[1]): r[2] for r in altered_copies(spark.createDataFrame(rows, "image_id long, data binary").repartition(4)).collect()}
+    assert len(expected) >= 35
+    assert set(found) <= set(expected) and len(found) >= 0.98 * len(expected)
+    assert {pair for pair, s in expected.items() if s >= 0.99} <= set(found)
+    assert all(found[pair] == pytest.approx(expected[pair]) for pair in found)
+
+
+def test_image_model_knows_most_test_images(spark, sf01):
+    rows = images.train_image_model(spark, sf01).collect()
+    seen = images.test_images_seen_in_training(spark, sf01).count()
+    tested = spark.read.parquet(f"{sf01}/image_shards.parquet").where("shard = 6 and length(data) = 3072").count()
+    assert sum(r["images"] for r in rows) in range(tested - seen, tested + 1)
+    assert sum(r["correct"] for r in rows) >= 0.9 * sum(r["images"] for r in rows)
+    assert all((r["commonest_error"] is None) == (r["correct"] == r["images"]) for r in rows)

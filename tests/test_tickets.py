@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from quarry.operators.dependencies import column_dependencies, value_combinations
 from quarry.operators.features import fit_indexers, vocabulary
 from quarry.operators.metrics import classification_metrics
 from quarry.operators.profile import approx_distinct_counts, distinct_counts, null_profile
@@ -243,3 +249,65 @@ def test_location_counts_by_hand(spark, few_tickets):
     counts = tickets.location_precinct_counts(spark, few_tickets)
     assert {r["n"] for r in counts.collect()} == {1, 2}
     assert sum(r["n"] for r in counts.where("violation_location = '14' and violation_precinct = '14'").collect()) == 2
+
+
+@pytest.fixture(scope="module")
+def small_columns():
+    draw = random.Random(6)
+    rows = [(a := draw.choice("abc"), a * 2 if draw.random() < 0.9 else "x", str(draw.randrange(150)), "same", draw.choice("pq")) for _ in range(200)]
+    return list("vwxyz"), [*rows, ("once", "1", "2", "same", "NULL")]
+
+
+def test_column_dependencies_by_brute_force(spark, small_columns):
+    names, rows = small_columns
+
+    def told(groups, values):
+        hits = 0
+        for i, value in enumerate(values):
+            others = Counter(v for j, v in enumerate(values) if j != i and groups[j] == groups[i])
+            own = others.pop(value, 0)
+            hits += own > max(others.values(), default=0)
+        return hits / len(values)
+
+    columns = dict(zip(names, zip(*rows)))
+    expected = {
+        (a, b): (told(columns[a], columns[b]), told([0] * len(rows), columns[b])) for a in names for b in names if a != b
+    }
+    found = column_dependencies(spark.createDataFrame(rows, names), names)
+    assert {(r[0], r[1]): pytest.approx(tuple(r)[2:]) for r in found.collect()} == expected
+    empty = column_dependencies(spark.createDataFrame([], "a string, b string"), ["a", "b"])
+    assert sorted(map(tuple, empty.collect())) == [("a", "b", None, None), ("b", "a", None, None)]
+
+
+def test_value_combinations_by_brute_force(spark, small_columns):
+    names, rows = small_columns
+    rows = rows[:-1]  # a twentieth of 200 rows is a whole number
+    expected = {}
+    for size in range(2, 6):
+        for places in combinations(range(5), size):
+            for values, n in Counter(tuple(row[i] for i in places) for row in rows).items():
+                if n * 20 >= len(rows):
+                    chance = len(rows)
+                    for i, value in zip(places, values):
+                        chance *= sum(row[i] == value for row in rows) / len(rows)
+                    held = dict(zip(places, values))
+                    expected[tuple(held.get(i) for i in range(5))] = (n, pytest.approx(n / chance))
+    found = value_combinations(spark.createDataFrame(rows, names), names).collect()
+    assert len(found) == len(expected) > 20
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in found} == expected
+    assert value_combinations(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect() == []
+
+
+def test_importance_of_ticket_features(spark, sf001):
+    tickets.train_ticket_model(spark, sf001)
+    model = PipelineModel.load(tickets.ticket_model_path(spark, sf001))
+    split = tickets.ticket_split_of(tickets.prepare(spark.read.parquet(f"{sf001}/tickets.parquet")))
+    rows = split.where("part <> 'train'").where(F.col("violation_precinct").isin(model.stages[-1].getLabels()))
+    hit = F.avg((F.col("violation_precinct") == F.col("predicted_label")).cast("int"))
+    found = {r["feature"]: r for r in tickets.ticket_feature_importance(spark, sf001).collect()}
+    assert list(sorted(found)) == sorted(tickets.TICKET_FEATURES)
+    for name in ("violation_county", "plate_type"):
+        without = model.transform(rows.withColumn(name, F.lit("never seen"))).agg(hit).first()[0]
+        assert found[name]["accuracy_without"] == pytest.approx(without)
+        assert found[name]["accuracy"] == pytest.approx(model.transform(rows).agg(hit).first()[0])
+        assert found[name]["rows"] == rows.count()
