@@ -43,9 +43,33 @@ def fill_to_capacity(sources: DataFrame, budget: float) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("capacity").cast("double"), F.col("weight") * F.lit(level)))
 
 
+def _fill_gaps(sized: DataFrame, gaps: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows (``_chosen``) behind each source's group ``_cut`` that fit into its ``_gap``, and the gaps that they leave.
+
+    Only the first groups that hold enough fitting documents are put in order.
+    """
+    same = F.col("source").eqNullSafe(F.col("_short"))
+    fits = sized.join(gaps, same).where("_group > _cut and size > 0 and size <= _gap")
+    before = Window.partitionBy("source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    sums = fits.groupBy("source", "_group", "_gap").agg(F.sum("size").alias("_sum"))
+    first = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))).where("_before < _gap")
+    first = first.select(F.col("source").alias("_from"), F.col("_group").alias("_in"))
+    in_order = Window.partitionBy("source").orderBy("_group", "_order", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = fits.join(first, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_group") == F.col("_in")))
+    rows = rows.select("source", "_group", "_row", "size", (F.sum("size").over(in_order) <= F.col("_gap")).alias("_fits"))
+    rows = materialize(rows, f"{path}/rows")
+    filled = rows.groupBy("source").agg(
+        F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0)).alias("_filled"), F.max("_group").alias("_last")
+    )
+    left = gaps.join(filled, same, "left").select(
+        "_short", (F.col("_gap") - F.coalesce("_filled", F.lit(0))).alias("_gap"), F.coalesce("_last", "_cut").alias("_cut")
+    )
+    return rows.where("_fits").select(F.col("_row").alias("_chosen")), materialize(left, f"{path}/gaps")
+
+
 def mix_sources(
     documents: DataFrame, weights: DataFrame, budget_share: float = 1.5, max_passes: float = 2.0, seed: int = 17,
-    sample_groups: int = 1024,
+    sample_groups: int = 1024, fillings: int = 6,
 ) -> DataFrame:
     """How much of every document the mix takes.
 
@@ -56,8 +80,9 @@ def mix_sources(
     ``taken`` (words taken, repeats counted) and ``passes`` (how often the document is passed
     over), and ``row_key`` if ``documents`` has it. A seeded hash deals each source's documents into
     ``sample_groups`` groups. Groups are taken whole while the target allows; from the next one come
-    whole documents in the order of their hashes while they fit, and last the one document of the
-    source that brings its words nearest to the target. So no source is sorted. Documents without
+    whole documents in the order of their hashes while they fit. A long document can leave a gap there. It is
+    closed by the one document that brings the source's words nearest to the target. If none comes near, documents that fit
+    into the gap are taken from the groups behind first, up to ``fillings`` times. So no source is sorted. Documents without
     words take none. Repeated rows each count.
     """
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
@@ -99,13 +124,27 @@ def mix_sources(
     gaps = last.groupBy(F.col("source").alias("_short")).agg(
         (F.first("_left") - F.sum(F.when(F.col("_fits"), F.col("size")).otherwise(0))).alias("_gap")
     )
-    nearest = (
-        planned.where("_left < _group_size and size > 0").join(fitting, F.col("_row") == F.col("_chosen"), "left_anti")
-        .join(gaps, F.col("source").eqNullSafe(F.col("_short"))).withColumn("_miss", F.abs(F.col("size") - F.col("_gap")))
-        .where("_miss < _gap").groupBy("source").agg(F.min(F.struct("_miss", "_order", "_row")).alias("_best"))
-        .select(F.col("_best._row").alias("_chosen"))
-    )
-    chosen = materialize(fitting.union(nearest), f"{work}/chosen")
+    cuts = planned.where("_left > 0 and _left < _group_size").groupBy(F.col("source").alias("_short")).agg(F.max("_group").alias("_cut"))
+    gaps = gaps.withColumnRenamed("_short", "_of").join(cuts, F.col("_of").eqNullSafe(F.col("_short"))).drop("_of")
+    gaps = materialize(gaps, f"{work}/gaps-0")
+    behind = planned.where("_left < _group_size and size > 0").select("source", "_row", "_order", "size")
+    for number in range(fillings + 1):
+        missed = F.abs(F.col("size") - F.col("_gap"))
+        nearest = (
+            behind.join(fitting, F.col("_row") == F.col("_chosen"), "left_anti")
+            .join(gaps, F.col("source").eqNullSafe(F.col("_short"))).withColumn("_miss", missed).where("_miss < _gap")
+            .groupBy("_short", "_gap").agg(F.min(F.struct("_miss", "_order", "_row")).alias("_best"))
+        )
+        # A document that nearly closes a gap ends the search for its source; so does the last round.
+        closing = nearest.where(F.lit(number == fillings) | (F.col("_best._miss") * 20 <= F.col("_gap")))
+        closing = materialize(closing.select("_short", F.col("_best._row").alias("_chosen")), f"{work}/closing-{number}")
+        fitting = fitting.union(closing.select("_chosen"))
+        gaps = gaps.join(closing.select(F.col("_short").alias("_done")), F.col("_short").eqNullSafe(F.col("_done")), "left_anti")
+        if number == fillings or gaps.where("_gap > 0").isEmpty():
+            break
+        more, gaps = _fill_gaps(sized, gaps, f"{work}/filling-{number}")
+        fitting = fitting.union(more)
+    chosen = materialize(fitting, f"{work}/chosen")
     again = F.col("_chosen").isNotNull() | ((F.col("_left") > 0) & (F.col("_left") >= F.col("_group_size")))
     return (
         planned.join(chosen, F.col("_row") == F.col("_chosen"), "left")
