@@ -15,7 +15,8 @@ from quarry.llm.jobs import source_weights, token_file_digest
 from quarry.llm.mixing import mix_sources, repeat_documents
 from quarry.llm.near_duplicates import drop_near_duplicates
 from quarry.llm.quality import keep_good_documents, train_on_labels
-from quarry.session import materialize, new_work_dir, with_row_keys
+from quarry.llm.rows import packed_rows
+from quarry.session import materialize, new_work_dir
 from quarry.sources.tables import read_table
 
 
@@ -36,8 +37,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them."""
-    keyed = with_row_keys(docs, "mixed-sources")
-    return repeat_documents(keyed, mix_sources(keyed, source_weights(keyed))).drop("row_key")
+    packed = packed_rows(docs, "mixed-sources")
+    own = packed.select("row_key", "row.doc_id", "row.source", "row.text")
+    return repeat_documents(packed, mix_sources(own, source_weights(own))).select("row.*")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import text_slices
-from quarry.session import materialize, new_work_dir, with_row_keys
+from quarry.llm.rows import packed_rows
+from quarry.session import materialize, new_work_dir
 
 _WORDS = re.compile(r"\w+")
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -264,11 +265,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     Rows with one ``doc_id`` are one document and go together; a row without ``doc_id`` is judged
     alone. ``options`` are those of ``find_benchmark_leaks``.
     """
-    keyed = with_row_keys(documents, "decontamination")
-    leaks = find_benchmark_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark, **options)
-    leaked = keyed.select("row_key", F.col("doc_id").alias("_doc")).join(
-        leaks.select(F.col("doc_id").alias("_row")).distinct(), F.col("row_key") == F.col("_row")
+    keyed = packed_rows(documents, "decontamination")
+    leaks = find_benchmark_leaks(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), benchmark, **options)
+    leaked = keyed.select("row_key", F.col("row.doc_id").alias("leaked_id")).join(
+        leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key"
     )
-    leaked = materialize(leaked.select("_row", "_doc"), f"{new_work_dir(documents.sparkSession, 'decontamination')}/leaked")
-    clean = keyed.join(leaked.select("_row"), F.col("row_key") == F.col("_row"), "left_anti")
-    return clean.join(leaked.select("_doc").distinct(), F.col("doc_id") == F.col("_doc"), "left_anti").drop("row_key")
+    leaked = materialize(leaked, f"{new_work_dir(documents.sparkSession, 'decontamination')}/leaked")
+    clean = keyed.join(leaked.select("row_key"), "row_key", "left_anti")
+    ids = leaked.select("leaked_id").distinct()
+    return clean.join(ids, F.col("row.doc_id") == F.col("leaked_id"), "left_anti").select("row.*")

@@ -160,6 +160,7 @@ def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     be unique then.
     """
     key = "row_key" if "row_key" in documents.columns else "doc_id"
-    chosen = mix.where("passes > 0").select(F.col(key).alias("_key"), F.col("passes").alias("_passes"))
-    copies = documents.join(chosen, documents[key].eqNullSafe(F.col("_key")))
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_passes"))).select(*documents.columns)
+    chosen = mix.where("passes > 0").select(F.col(key).alias("key"), "passes")
+    packed = documents.select(F.col(key).alias("own"), F.struct("*").alias("row"))
+    copies = packed.join(chosen, F.col("own").eqNullSafe(F.col("key")))
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "passes"))).select("row.*")

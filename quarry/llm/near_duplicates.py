@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import Remembered, text_slices
-from quarry.session import materialize, new_work_dir, with_row_keys
+from quarry.llm.rows import packed_rows
+from quarry.session import materialize, new_work_dir
 
 _WORDS = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -358,16 +359,16 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     compared like all others. Only the keys to be removed are joined. ``options`` are those of
     ``near_duplicate_classes``.
     """
-    keyed = with_row_keys(documents, "single-documents")
-    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"), **options)
+    keyed = packed_rows(documents, "single-documents")
+    classes = near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "row.text"), **options)
     classes = classes.select(F.col("doc_id").alias("_row"), "class_id")
     shared = classes.where("_row <> class_id")
     members = shared.union(shared.select(F.col("class_id").alias("_row"), "class_id").distinct())
     members = materialize(
-        keyed.select("row_key", "doc_id").join(members, F.col("row_key") == F.col("_row"))
+        keyed.select("row_key", "row.doc_id").join(members, F.col("row_key") == F.col("_row"))
         .select("class_id", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place")),
         f"{new_work_dir(documents.sparkSession, 'single-documents')}/members",
     )
     kept = members.groupBy("class_id").agg(F.min("place").alias("place")).select(F.col("place.row_key").alias("_kept"))
     removed = members.select(F.col("place.row_key").alias("_row")).join(kept, F.col("_row") == F.col("_kept"), "left_anti")
-    return keyed.join(removed, F.col("row_key") == F.col("_row"), "left_anti").drop("row_key")
+    return keyed.join(removed, F.col("row_key") == F.col("_row"), "left_anti").select("row.*")

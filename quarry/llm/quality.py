@@ -149,5 +149,9 @@ def score_documents(documents: DataFrame, weights: np.ndarray, threshold: float
 
 
 def keep_good_documents(documents: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
-    """The documents whose score is ``threshold`` or more, with all their columns."""
+    """The documents whose score is ``threshold`` or more, with all their columns.
+
+    A null or empty text is judged by the intercept alone. Repeated rows are judged alike, and an empty table stays
+    empty.
+    """
     return documents.where(quality_score("text", weights) >= threshold)
