@@ -142,9 +142,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` with a ``row_key`` that no two rows share, stored so that every later read sees the same keys."""
-    keyed = df.withColumn("row_key", F.monotonically_increasing_id())
-    return materialize(keyed, f"{new_work_dir(df.sparkSession, purpose)}/keyed")
