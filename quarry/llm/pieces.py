@@ -16,6 +16,7 @@ from itertools import chain, islice
 from typing import Any
 
 import numpy as np
+from pyspark import TaskContext
 
 _PIECES = re.compile(r"\s*[^ \t\n\r\f\v]+|\s+")
 #: White space outside ASCII, on which Python and the tokenizers may split differently.
@@ -38,6 +39,27 @@ def text_slices(texts: Iterable[str | None], max_chars: int = 2_000_000) -> Iter
         yield part
 
 
+#: The piece tokenizer of the stage whose task ran last in this Python worker; see ``_of_stage``.
+_STAGE: dict[Any, Any] = {}
+
+
+def _of_stage(key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, shared by the tasks of a stage that run in this worker, one after the other."""
+    forget_other_stages()
+    if key not in _STAGE:
+        _STAGE[key] = make()
+    return _STAGE[key]
+
+
+def forget_other_stages() -> None:
+    """Drop what an earlier stage has left in this worker."""
+    context = TaskContext.get()
+    stage = context.stageId() if context else None
+    if _STAGE.get("stage") != stage or stage is None:
+        _STAGE.clear()
+        _STAGE["stage"] = stage
+
+
 class Remembered(dict):
     """What ``value`` gives for short texts, kept for one task.
 
@@ -46,6 +68,7 @@ class Remembered(dict):
     """
 
     def __init__(self, value: Callable[[str], Any], max_entries: int = 200_000, max_chars: int = 48):
+        forget_other_stages()
         self.value, self.max_entries, self.max_chars = value, max_entries, max_chars
 
     def __missing__(self, text: str) -> Any:
@@ -74,14 +97,14 @@ def load_tokenizer(path: str) -> Any:
 class PieceTokenizer:
     """A tokenizer file of the ``tokenizers`` library, with a bounded dictionary of the pieces met so far.
 
-    Make one in each task. Only pieces of up to ``max_chars`` characters are kept, ``max_pieces`` at
-    most after a batch, so the dictionary has a fixed bound in bytes and leaves with the task. ``value`` turns the ids of a piece into what is kept for it; ``join`` puts the kept values of
+    Only pieces of up to ``max_chars`` characters are kept, ``max_pieces`` of them at most between
+    batches, so the dictionary has a fixed bound in bytes. ``value`` turns the ids of a piece into what is kept for it; ``join`` puts the kept values of
     a text's pieces together. A text with white space outside ASCII is tokenized whole.
     """
 
     def __init__(
         self, path: str, value: Callable[[Sequence[int]], Any], join: Callable[[Iterable[Any]], Any],
-        max_pieces: int = 400_000, max_chars: int = 48,
+        max_pieces: int = 800_000, max_chars: int = 48,
     ):
         self.tokenizer = load_tokenizer(path)
         self.value, self.join, self.max_pieces, self.max_chars = value, join, max_pieces, max_chars
@@ -118,10 +141,10 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 def piece_counter(path: str) -> PieceTokenizer:
-    """Texts to their numbers of tokens, for one task."""
-    return PieceTokenizer(path, len, sum)
+    """Texts to their numbers of tokens, for the tasks of one stage."""
+    return _of_stage(("count", path), lambda: PieceTokenizer(path, len, sum))
 
 
 def piece_encoder(path: str) -> PieceTokenizer:
-    """Texts to their ids as bytes, for one task."""
-    return PieceTokenizer(path, id_bytes, b"".join)
+    """Texts to their ids as bytes, for the tasks of one stage."""
+    return _of_stage(("encode", path), lambda: PieceTokenizer(path, id_bytes, b"".join))
