@@ -29,6 +29,7 @@ from quarry.session import materialize, new_work_dir
 
 _WORDS = re.compile(r"\w+")
 _SEED = np.uint64(0x9E3779B97F4A7C15)
+_OUTSIDE = 2**32 - 1  # stands before and after a text, unlike any character or word
 
 
 def plain(text: str) -> str:
@@ -59,17 +60,25 @@ def phrase_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return mixed
 
 
-def fewest_edits(item: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int] | None:
-    """Fewest edits that turn ``item`` into a part of ``region``, and where that part ends; None beyond ``budget``."""
-    places = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, "int64")
-    for i, code in enumerate(item, 1):
-        changed = np.minimum(row[1:] + 1, row[:-1] + (region != code))
-        row = np.minimum.accumulate(np.concatenate([[i], changed]) - places) + places
-        if i % 16 == 0 and row.min() > budget:
+def fewest_edits(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int] | None:
+    """Fewest edits that turn ``item`` into a part of ``text``, and where that part ends; None beyond ``budget``.
+
+    Only shifts of the text against the item from ``low`` to ``high`` are tried, so the work for each code of
+    the item is the width of this band.
+    """
+    around = np.full(len(item) + high - low, _OUTSIDE, "uint32")
+    inside = text[max(low, 0) : max(low + len(around), 0)]
+    around[max(-low, 0) : max(-low, 0) + len(inside)] = inside
+    shifts = np.arange(high - low + 1)
+    row = np.zeros(len(shifts), "int64")
+    for i, code in enumerate(item):
+        changed = row + (around[i : i + len(row)] != code)
+        changed[:-1] = np.minimum(changed[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(changed - shifts) + shifts
+        if i % 16 == 15 and row.min() > budget:
             return None
-    end = int(row.argmin())
-    return (int(row[end]), end) if row[end] <= budget else None
+    best = int(row.argmin())
+    return (int(row[best]), min(max(low + len(item) + best, 0), len(text))) if row[best] <= budget else None
 
 
 class ItemIndex:
@@ -95,7 +104,7 @@ class ItemIndex:
         self.present[self.grams >> self.bits] = True
 
     def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items with enough shared q-grams in a band of shifts: the item and the region that may hold it."""
+        """Items with enough shared q-grams in a band of shifts: the item, the lowest and the highest shift of a copy."""
         hashes = qgram_hashes(codes, self.q)
         at = np.flatnonzero(self.present[hashes >> self.bits])
         found = np.searchsorted(self.grams, hashes[at]).clip(max=max(len(self.grams) - 1, 0))
@@ -118,16 +127,16 @@ class ItemIndex:
         for i, own in zip(item[enough].tolist(), band[enough].tolist()):
             width, budget = int(self.widths[i]), int(self.budgets[i])
             start = own * width - longest
-            yield i, start - budget, start + 2 * width + len(self.codes[i]) + budget
+            yield i, start - budget, start + 2 * width + budget
 
     def regions_by_text(self, codes: np.ndarray, lengths: list[int]) -> dict[int, list[tuple[int, int, int]]]:
-        """The regions within each of several texts of these ``lengths``, joined in ``codes`` with gaps of ``q``."""
+        """The same for each of several texts of these ``lengths``, joined in ``codes`` with gaps of ``q``."""
         starts = np.cumsum([0, *(length + self.q for length in lengths)])
         found: dict[int, list[tuple[int, int, int]]] = {}
-        for i, start, end in self.regions(codes):
-            first, last = np.searchsorted(starts, [start, end], "right") - 1
+        for i, low, high in self.regions(codes):
+            first, last = np.searchsorted(starts, [low, high + len(self.codes[i])], "right") - 1
             for k in range(max(first, 0), min(last, len(lengths) - 1) + 1):
-                found.setdefault(k, []).append((i, max(start - int(starts[k]), 0), max(end - int(starts[k]), 0)))
+                found.setdefault(k, []).append((i, low - int(starts[k]), high - int(starts[k])))
         return found
 
 
@@ -184,23 +193,35 @@ class ItemSearch:
     def _edited(self, text: str, regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
         """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""
         codes, best = _codes(text), {}
-        for i, start, end in regions:
+        for i, low, high in regions:
             if best.get(i, (1,))[0] > 0 and (
-                found := fewest_edits(self.by_char.codes[i], codes[start:end], self.by_char.budgets[i])
+                found := fewest_edits(self.by_char.codes[i], codes, low, high, int(self.by_char.budgets[i]))
             ):
-                best[i] = min(best.get(i, (np.inf, 0)), (found[0], start + found[1]))
+                best[i] = min(best.get(i, (np.inf, 0)), found)
         return best
 
     def _reworded(self, words: list[str], regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
         """The same for copies whose changed words are within the budget of words."""
         codes, best = self._word_codes(words) if regions else None, {}
-        for i, start, end in regions:
-            if fewest_edits(self.by_word.codes[i], codes[start:end], self.by_word.budgets[i]):
-                item, before = self.by_char.codes[i], sum(map(len, words[:start])) + start
-                edits, at = fewest_edits(item, _codes(" ".join(words[start:end])), len(item))
-                best[i] = min(best.get(i, (np.inf, 0)), (edits, before + at))
+        for i, low, high in regions:
+            item, budget = self.by_word.codes[i], int(self.by_word.budgets[i])
+            if found := fewest_edits(item, codes, low, high, budget):
+                end = found[1]
+                # Read backwards from its end, the copy ends where it starts.
+                _, length = fewest_edits(item[::-1], codes[:end][::-1], -budget, budget, len(item))
+                start, first = end - length, max(end - length - budget, 0)
+                around, at = _codes(" ".join(words[first : end + budget])), sum(map(len, words[first:start])) + start - first
+                edits, end = self._edits_of_copy(self.by_char.codes[i], around, at)
+                best[i] = min(best.get(i, (np.inf, 0)), (edits, sum(map(len, words[:first])) + first + end))
         return best
 
+    def _edits_of_copy(self, item: np.ndarray, text: np.ndarray, start: int) -> tuple[int, int]:
+        """Edits between ``item`` and its copy near ``start``, in a band that doubles until it holds them."""
+        width = 32
+        while not (found := fewest_edits(item, text, start - width, start + width, width)):
+            width *= 2
+        return found
+
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items as plain text, in lists of about ``block_chars`` characters."""

@@ -22,15 +22,27 @@ def changed_words(item: str, text: str) -> int:
     return plain_edits(item.split(), text.split())
 
 
+def fewest_edits_anywhere(item, text, budget):
+    return fewest_edits(_codes(item), _codes(text), -len(item), len(text), budget)
+
+
 def test_alignment_is_the_textbook_one():
     draw = random.Random(3)
     for _ in range(60):
         item = "".join(draw.choices("abcd", k=draw.randrange(1, 30)))
         text = "".join(draw.choices("abcd", k=draw.randrange(0, 50)))
         expected = plain_edits(item, text)
-        found = fewest_edits(_codes(item), _codes(text), 30)
+        found = fewest_edits_anywhere(item, text, 30)
         assert found and found[0] == expected
-        assert (fewest_edits(_codes(item), _codes(text), expected - 1) is None) or expected == 0
+        assert (fewest_edits_anywhere(item, text, expected - 1) is None) or expected == 0
+
+
+def test_narrow_bands_find_copies_at_their_shift():
+    item = _codes("abcdefghij" * 20)
+    text = np.concatenate([_codes("x" * 70), item[:90], _codes("??"), item[95:], _codes("yy")])
+    assert fewest_edits(item, text, 65, 75, 10) == (5, 70 + 197)
+    assert fewest_edits(item, text, 20, 30, 10) is None
+    assert fewest_edits(item, item[40:], -45, -35, 40) == (40, 160)
 
 
 def test_finds_every_copy_within_the_edit_budget(spark):
@@ -60,7 +72,7 @@ def test_finds_every_copy_within_the_edit_budget(spark):
         for item_id, item in items:
             own = plain(item)
             budget = min(int(len(own) * 0.08), len(own) // 8 - 1)
-            if len(own) >= 40 and (found := fewest_edits(_codes(own), _codes(plain(text or "")), budget)):
+            if len(own) >= 40 and (found := fewest_edits_anywhere(own, plain(text or ""), budget)):
                 expected.append((doc_id, item_id, found[0]))
             elif len(own) >= 40 and changed_words(own, plain(text or "")) <= len(own.split()) // 5:
                 expected.append((doc_id, item_id, plain_edits(own, plain(text or ""))))
