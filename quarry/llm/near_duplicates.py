@@ -23,7 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import Remembered, text_slices
@@ -200,7 +200,10 @@ def sketch_documents(documents: DataFrame, idf: np.ndarray, length: int, bands:
 
 
 def pair_similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, length: int) -> DataFrame:
-    """Add the weighted Jaccard ``similarity`` of the texts of ``a`` and ``b`` to ``pairs``."""
+    """The weighted Jaccard ``similarity`` of the texts of ``a`` and ``b`` for ``pairs`` (``a``, ``b``, ``part``).
+
+    A text with many partners goes to one task for each ``part`` of them.
+    """
     sent = pairs.sparkSession.sparkContext.broadcast(idf)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,9 +216,9 @@ def pair_similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, lengt
                 similarities.append(weighted_jaccard(first, _weigh(next(word_hashes([text_b], known)), length, sent.value)))
             yield batch[["a", "b"]].assign(similarity=np.array(similarities, "float64"))
 
-    a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    a = pairs.select("a", "part").distinct().join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInPandas(
+    return pairs.join(b, "b").join(a, ["a", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(
         compare, "a long, b long, similarity double"
     )
 
@@ -239,12 +242,12 @@ def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: i
 
 
 def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float = 0.1, block: int = 512) -> DataFrame:
-    """Pairs ``a``, ``b`` of a band that may be linked although the band's pivot doesn't link them.
+    """Pairs ``a``, ``b`` of a band that may be linked although the band's pivot doesn't link them, with the ``part`` of ``b``.
 
     ``known`` has a row per ``band`` and ``doc`` with its ``similarity`` to the pivot, its ``signature``, and the
     number ``n`` of documents in the band. Bands are cut into blocks of about ``block`` documents, and
-    every block of unlinked documents meets every block of the band. Pairs whose sketches agree
-    less than ``similarity - margin``, over five standard errors, are left out.
+    every block of unlinked documents meets every block of the band; four blocks of the former share a
+    task. Pairs whose sketches agree less than ``similarity - margin``, over five standard errors, are left out.
     """
 
     def unpack(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -265,18 +268,26 @@ def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float
                     at = np.flatnonzero(fits & (b != a[i]) & ((to_b >= similarity) | (a[i] < b)))
                     shared = a_keys[i] == b_keys[at]
                     at = at[a_keys[i][shared.argmax(axis=1)] == row.band]  # only in the first band they share
-                    yield pd.DataFrame({"a": np.full(len(at), a[i]), "b": b[at]})
+                    yield pd.DataFrame({"a": np.full(len(at), a[i]), "b": b[at], "part": np.full(len(at), row.b_part)})
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / block))
-        own = rows.groupBy("band", part.alias("part")).agg(F.collect_list(F.struct("doc", "similarity", "signature")).alias("own"))
+        own = rows.groupBy("band", "n", _part("doc", block).alias("part")).agg(
+            F.collect_list(F.struct("doc", "similarity", "signature")).alias("own")
+        )
         return own.select(
-            "band", F.col("own.doc").alias(f"{side}_docs"), F.col("own.similarity").alias(f"{side}_similarities"),
-            F.col("own.signature").alias(f"{side}_signatures"),
+            "band", "n", F.col("part").alias(f"{side}_part"), F.col("own.doc").alias(f"{side}_docs"),
+            F.col("own.similarity").alias(f"{side}_similarities"), F.col("own.signature").alias(f"{side}_signatures"),
         )
 
-    apart = known.where(F.col("similarity") < similarity)
-    return blocks(apart, "a").join(blocks(known, "b"), "band").mapInPandas(compare, "a long, b long")
+    tasks = F.ceil(F.col("n") / (4 * block))
+    apart = blocks(known.where(F.col("similarity") < similarity), "a").withColumn("task", F.pmod("a_part", tasks)).drop("n", "a_part")
+    whole = blocks(known, "b").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("n")
+    return apart.join(whole, ["band", "task"]).mapInPandas(compare, "a long, b long, part long")
+
+
+def _part(doc: str, size: int) -> Column:
+    """The part of a document of a band, for parts of about ``size`` of its ``n`` documents."""
+    return F.pmod(F.xxhash64(doc), F.ceil(F.col("n") / size))
 
 
 def smallest_connected(links: DataFrame, work: str) -> DataFrame:
@@ -323,7 +334,6 @@ def near_duplicate_classes(
 
     # Texts with the same words have the same bands, so any of them stands for all.
     texts = sketches.groupBy("words").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
-    copies = sketches.join(texts.select("words", "first"), "words").where("doc_id <> first")
     banded = texts.select(F.col("first").alias("doc"), F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = materialize(
@@ -334,24 +344,40 @@ def near_duplicate_classes(
     own = documents.select("doc_id", "text").join(involved, F.col("doc_id") == F.col("_doc")).drop("_doc")
     own = materialize(own.dropDuplicates(["doc_id"]), f"{work}/texts")
 
-    first = members.select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
+    first = members.groupBy(F.col("pivot").alias("a"), F.col("doc").alias("b")).agg(F.max(_part("doc", 512)).alias("part"))
     compared = materialize(pair_similarities(first, own, idf, shingle_words), f"{work}/pivot-pairs")
 
     signed = materialize(signatures(own, sketches, idf, shingle_words), f"{work}/signatures")
     known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b")))
     unsettled = known.where(F.col("similarity") < similarity).select("band").distinct()
     known = known.join(unsettled, "band").join(signed, "doc").select("band", "doc", "similarity", "signature", "n")
-    second = likely_pairs(known, similarity, bands)
+    second = materialize(likely_pairs(known, similarity, bands), f"{work}/likely-pairs")
     rest = materialize(pair_similarities(second, own, idf, shingle_words), f"{work}/other-pairs")
 
     links = compared.union(rest).where(F.col("similarity") >= similarity).select("a", "b")
-    links = links.union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    links = links.union(_links_of_repeated_ids(sketches, texts))
     roots = smallest_connected(links, f"{work}/classes")
-    return documents.select("doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("root", "doc_id").alias("class_id")
+    classes = texts.join(roots, F.col("first") == F.col("node"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
+    found = _classes_of_copies(sketches, classes).withColumnRenamed("doc_id", "node")
+    return documents.select("doc_id").join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
 
 
+def _links_of_repeated_ids(sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the texts of an id that has several."""
+    several = sketches.groupBy("doc_id").agg(F.min("words").alias("w"), F.max("words").alias("v")).where("w <> v").select("doc_id")
+    own = sketches.select("doc_id", "words").join(several, "doc_id").join(texts.select("words", "first"), "words")
+    return own.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+
+
+def _classes_of_copies(sketches: DataFrame, classes: DataFrame, parts: int = 64) -> DataFrame:
+    """``doc_id`` and the ``class_id`` of its text; the copies of a text are joined in ``parts`` tasks."""
+    copies = sketches.select("doc_id", "words", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"))
+    spread = copies.select("words", "part").distinct().join(classes, "words")
+    return copies.join(spread, ["words", "part"]).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+
+
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """One row of each class, the one with the smallest ``doc_id``; all columns are kept.
 
