@@ -129,14 +129,14 @@ def mix_sources(
     gaps = materialize(gaps, f"{work}/gaps-0")
     behind = planned.where("_left < _group_size and size > 0").select("source", "_row", "_order", "size")
     for number in range(fillings + 1):
-        missed = F.abs(F.col("size") - F.col("_gap"))
-        nearest = (
-            behind.join(fitting, F.col("_row") == F.col("_chosen"), "left_anti")
-            .join(gaps, F.col("source").eqNullSafe(F.col("_short"))).withColumn("_miss", missed).where("_miss < _gap")
-            .groupBy("_short", "_gap").agg(F.min(F.struct("_miss", "_order", "_row")).alias("_best"))
-        )
         # A document that nearly closes a gap ends the search for its source; so does the last round.
-        closing = nearest.where(F.lit(number == fillings) | (F.col("_best._miss") * 20 <= F.col("_gap")))
+        near = F.col("_miss") < F.col("_gap") if number == fillings else F.col("_miss") * 20 <= F.col("_gap")
+        closing = (
+            behind.join(gaps, F.col("source").eqNullSafe(F.col("_short")))
+            .withColumn("_miss", F.abs(F.col("size") - F.col("_gap"))).where(near)
+            .join(fitting, F.col("_row") == F.col("_chosen"), "left").where(F.col("_chosen").isNull())
+            .groupBy("_short").agg(F.min(F.struct("_miss", "_order", "_row")).alias("_best"))
+        )
         closing = materialize(closing.select("_short", F.col("_best._row").alias("_chosen")), f"{work}/closing-{number}")
         fitting = fitting.union(closing.select("_chosen"))
         gaps = gaps.join(closing.select(F.col("_short").alias("_done")), F.col("_short").eqNullSafe(F.col("_done")), "left_anti")
