@@ -69,6 +69,13 @@ def test_repeated_rows_rows_without_id_and_empty_tables(spark):
     assert near_duplicate_classes(documents.limit(0)).collect() == []
 
 
+def test_many_copies_and_an_id_with_several_texts(spark):
+    rows = [(i, "a b c d e f g") for i in range(10, 400)] + [(500, "h i j k l m"), (399, "H i, j k l m"), (600, "n o p")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    classes = {tuple(r) for r in near_duplicate_classes(documents).collect()}
+    assert classes == {(i, 10) for i in [*range(10, 400), 500]} | {(600, 600)}
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     draw = np.random.default_rng(2)
     found = np.unique(draw.integers(0, 2**63, 600, "uint64"))
