@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from quarry.operators.dependencies import column_dependencies, value_combinations
@@ -298,6 +299,15 @@ def test_value_combinations_by_brute_force(spark, small_columns):
     assert value_combinations(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect() == []
 
 
+def test_only_frequent_values_are_searched_for_combinations(spark, monkeypatch):
+    searched, fit = [], FPGrowth.fit
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, df: searched.append(df) or fit(self, df))
+    rows = [("a", str(i), "q" if i else None) for i in range(100)]
+    found = value_combinations(spark.createDataFrame(rows, "x string, y string, z string"), list("xyz"))
+    assert {tuple(r["items"]) for r in searched[0].collect()} == {(0, 1), (0,)}
+    assert [tuple(r) for r in found.collect()] == [("a", None, "q", 99, pytest.approx(1.0))]
+
+
 def test_importance_of_ticket_features(spark, sf001):
     tickets.train_ticket_model(spark, sf001)
     model = PipelineModel.load(tickets.ticket_model_path(spark, sf001))
