@@ -1,9 +1,10 @@
 """Pictures that are the same apart from brightness and contrast.
 
 Two pictures are compared by the correlation of their pixels, each colour taken from its own mean. A perceptual hash has
-one bit for each of 800 random directions: the side on which the picture lies. The more two pictures correlate, the fewer
-bits differ. Pictures with an equal run of 20 bits are candidates, candidates with too many different bits are dropped, and
-the rest is compared pixel by pixel.
+one bit for each of 3,200 random directions: the side on which the picture lies. The more two pictures correlate, the fewer
+bits differ. Pictures with an equal run of 20 bits among the first 800 are candidates, candidates with too many different bits
+are dropped, and the rest is compared pixel by pixel. The many bits keep pictures that are only similar out of that last step:
+their pairs grow with the square of the pictures.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BANDS, BAND_BITS = 40, 20
-#: At a correlation of 0.95 or more, 81 bits differ on average; five standard errors more are permitted.
-MOST_BITS = 124
+HASH_BITS = 3200
+#: At a correlation of 0.95 or more, 324 bits differ at most on average; five standard errors more are permitted.
+MOST_BITS = 409
 
 
 def centred(data: bytes) -> np.ndarray:
@@ -27,21 +29,35 @@ def centred(data: bytes) -> np.ndarray:
 
 
 def perceptual_hashes(images: DataFrame, data_bytes: int) -> DataFrame:
-    """``image_id`` and ``bands`` (40 runs of 20 bits) of every picture that isn't of even colours."""
+    """``image_id``, ``bands`` (40 runs of 20 bits) and ``hash`` (all bits, 64 in a number) of every picture that isn't of even colours."""
 
-    @F.pandas_udf("array<int>")
-    def hashed(data: pd.Series) -> pd.Series:
-        directions = np.random.default_rng(8).normal(size=(data_bytes, BANDS * BAND_BITS)).astype("float32")
+    @F.pandas_udf("bands array<int>, hash array<long>")
+    def hashed(data: pd.Series) -> pd.DataFrame:
+        draw, banded = np.random.default_rng(8), BANDS * BAND_BITS
+        directions = np.hstack([draw.normal(size=(data_bytes, n)).astype("float32") for n in (banded, HASH_BITS - banded)])
         weights = 1 << np.arange(BAND_BITS)
         out: list = []
         for start in range(0, len(data), 512):
             pixels = np.stack([centred(own) for own in data.iloc[start : start + 512]]).astype("float32")
-            bits = (pixels @ directions > 0).reshape(len(pixels), BANDS, BAND_BITS)
-            out += [own if even else None for own, even in zip((bits @ weights).astype("int32"), pixels.any(axis=1))]
-        return pd.Series(out, dtype="object")
+            bits = pixels @ directions > 0
+            bands = (bits[:, :banded].reshape(len(pixels), BANDS, BAND_BITS) @ weights).astype("int32")
+            hashes = np.packbits(bits, axis=1).view("int64")
+            out += [own if uneven else (None, None) for *own, uneven in zip(bands, hashes, pixels.any(axis=1))]
+        return pd.DataFrame(out, columns=["bands", "hash"], dtype="object")
 
     whole = images.where(F.length("data") == data_bytes)
-    return whole.select("image_id", hashed("data").alias("bands")).where(F.col("bands").isNotNull())
+    return whole.select("image_id", hashed("data").alias("h")).select("image_id", "h.*").where(F.col("bands").isNotNull())
+
+
+def candidate_pairs(hashes: DataFrame) -> DataFrame:
+    """``image_id`` and ``other_id`` (the larger) of all pictures with an equal band and at most ``MOST_BITS`` different bits."""
+    banded = hashes.select("image_id", "hash", F.posexplode("bands").alias("band", "bits"))
+    other = banded.select(F.col("image_id").alias("other_id"), F.col("hash").alias("other_hash"), "band", "bits")
+    different = F.aggregate(
+        F.zip_with("hash", "other_hash", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
+    )
+    near = banded.join(other, ["band", "bits"]).where("image_id < other_id").where(different <= MOST_BITS)
+    return near.select("image_id", "other_id").distinct()
 
 
 def altered_copies(images: DataFrame, similarity: float = 0.95, data_bytes: int = 3072) -> DataFrame:
@@ -50,14 +66,7 @@ def altered_copies(images: DataFrame, similarity: float = 0.95, data_bytes: int
     Of pairs at 0.95, one in a hundred may be missed; from 0.99 on, fewer than one in a billion. Choose no lower
     ``similarity``: the hashes are made for this one. Pictures of other than ``data_bytes`` bytes are left out.
     """
-    hashes = perceptual_hashes(images, data_bytes)
-    banded = hashes.select("image_id", "bands", F.posexplode("bands").alias("band", "bits"))
-    other = banded.select(F.col("image_id").alias("other_id"), F.col("bands").alias("other_bands"), "band", "bits")
-    different = F.aggregate(
-        F.zip_with("bands", "other_bands", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n
-    )
-    candidates = banded.join(other, ["band", "bits"]).where("image_id < other_id").where(different <= MOST_BITS)
-    pairs = candidates.select("image_id", "other_id").distinct()
+    pairs = candidate_pairs(perceptual_hashes(images, data_bytes))
 
     @F.pandas_udf("double")
     def correlation(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.images import IMAGENET_MEAN, IMAGENET_STD, decode_png, image_size, preprocess
-from quarry.operators.image_copies import altered_copies, centred
+from quarry.operators.image_copies import altered_copies, candidate_pairs, centred, perceptual_hashes
 from quarry.operators.images import batch_inference, image_catalog, image_tensors, label_below_root
 from quarry.plans import images
 from quarry.sources.files import scan_binary_files
@@ -241,6 +241,15 @@ def test_altered_copies_equal_all_pairs(spark, sf01):
     assert all(found[pair] == pytest.approx(expected[pair]) for pair in found)
 
 
+def test_pictures_that_are_only_similar_are_not_compared_by_pixels(spark):
+    draw = np.random.default_rng(4)
+    common, own = draw.normal(size=3072), draw.normal(size=(60, 3072))
+    pixels = (common * 0.88**0.5 + own * 0.12**0.5) * 30 + 128  # invented pictures, any two with a correlation of 0.88
+    rows = [(i, x.clip(0, 255).astype("uint8").tobytes()) for i, x in enumerate([*pixels, pixels[7] * 0.8 + 20])]
+    hashes = perceptual_hashes(spark.createDataFrame(rows, "image_id long, data binary"), 3072)
+    assert [tuple(r) for r in candidate_pairs(hashes).collect()] == [(7, 60)]
+
+
 def test_image_model_knows_most_test_images(spark, sf01):
     rows = images.train_image_model(spark, sf01).collect()
     seen = images.test_images_seen_in_training(spark, sf01).count()
