@@ -9,8 +9,10 @@ Texts with the same words are collapsed first and compared once. Within a band,
 compared with one pivot, so a large group of copies costs one comparison per copy. A text that
 isn't linked to the pivot may still be linked to others of the band. One minus the similarity is a
 metric, so that is impossible when the two texts' similarities to the pivot differ by more than the
-permitted distance. Small sketches of the texts, compared block by block, rule out nearly all
-other pairs; what remains is verified like the first pairs.
+permitted distance. Small sketches of the texts, compared block by block, rule out most other
+pairs. The same task verifies what remains, skips pairs that are connected already, and returns only
+links that connect texts, so a large group gives about as many links as it has texts. Only pairs with a
+text too long to travel with its sketch are verified later, like the first pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _IDF_BITS = 18
 _TABLE_BITS = 16
 _SLOTS = 512
+#: Texts of up to so many distinct shingles have all of them in their signature.
+_WHOLE = 2048
 #: Slot weights are kept to within 4%, from 0.5 to 10 ** 8: a text can repeat a passage any number of times.
 _WEIGHT_STEP = np.log(1.08)
 _SLOT_WEIGHTS = np.append(0, 0.5 * np.exp(_WEIGHT_STEP * np.arange(255))).astype("float32")
@@ -224,16 +228,18 @@ def pair_similarities(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, lengt
 
 
 def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: int) -> DataFrame:
-    """``doc`` and ``signature``: the keys of its bands, then its slot sketch, as bytes."""
+    """``doc`` and ``signature``: the keys of its bands, its slot sketch and, unless they are too many, its
+    shingles and their weights, as bytes.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(idf)
 
     @F.pandas_udf("binary")
     def sign(texts: pd.Series, bands: pd.Series) -> pd.Series:
-        known = Remembered(_hash_word)
-        signed = [
-            np.asarray(keys, "int64").tobytes() + slot_sketch(*_weigh(next(word_hashes([text], known)), length, sent.value)).tobytes()
-            for text, keys in zip(texts, bands)
-        ]
+        known, signed = Remembered(_hash_word), []
+        for text, keys in zip(texts, bands):
+            own = _weigh(next(word_hashes([text], known)), length, sent.value)
+            whole = own if len(own[0]) <= _WHOLE else ()
+            signed.append(b"".join(part.tobytes() for part in (np.asarray(keys, "int64"), slot_sketch(*own), *whole)))
         return pd.Series(signed, dtype="object")
 
     return texts.join(sketches.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id").select(
@@ -241,34 +247,63 @@ def signatures(texts: DataFrame, sketches: DataFrame, idf: np.ndarray, length: i
     )
 
 
+def _root(parents: dict, node):
+    """The node that stands for all nodes connected to ``node``."""
+    while (above := parents.get(node, node)) != node:
+        parents[node] = parents.get(above, above)
+        node = above
+    return node
+
+
 def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float = 0.1, block: int = 512) -> DataFrame:
-    """Pairs ``a``, ``b`` of a band that may be linked although the band's pivot doesn't link them, with the ``part`` of ``b``.
+    """Pairs ``a``, ``b`` of a band that connect texts which the band's pivot doesn't link, with the ``part`` of ``b``.
 
     ``known`` has a row per ``band`` and ``doc`` with its ``similarity`` to the pivot, its ``signature``, and the
     number ``n`` of documents in the band. Bands are cut into blocks of about ``block`` documents, and
     every block of unlinked documents meets every block of the band; four blocks of the former share a
     task. Pairs whose sketches agree less than ``similarity - margin``, over five standard errors, are left out.
+
+    If both signatures hold all shingles, the pair is verified at once, and a link has its ``similarity``. Otherwise that is
+    null, and the pair has yet to be verified. Pairs that links of the same task connect already are left out.
     """
+    head = 8 * bands + 2 * _SLOTS
 
-    def unpack(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = np.frombuffer(b"".join(signed), "uint8").reshape(len(signed), -1)
+    def unpack(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+        rows = np.frombuffer(b"".join(own[:head] for own in signed), "uint8").reshape(len(signed), -1)
         keys = np.ascontiguousarray(rows[:, : 8 * bands]).view("int64")
-        return keys, rows[:, 8 * bands : 8 * bands + _SLOTS], _SLOT_WEIGHTS[rows[:, 8 * bands + _SLOTS :]]
+        sets = [np.frombuffer(own, "uint64", offset=head) if len(own) > head else None for own in signed]
+        sets = [None if own is None else (own[: len(own) // 2], own[len(own) // 2 :].view("float64")) for own in sets]
+        return keys, rows[:, 8 * bands : 8 * bands + _SLOTS], _SLOT_WEIGHTS[rows[:, 8 * bands + _SLOTS :]], sets
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents: dict = {}
         for batch in batches:
             for row in batch.itertuples(index=False):
                 a, b = (np.asarray(docs, "int64") for docs in (row.a_docs, row.b_docs))
                 to_a, to_b = np.asarray(row.a_similarities), np.asarray(row.b_similarities)
-                (a_keys, a_drawn, a_weights), (b_keys, b_drawn, b_weights) = unpack(row.a_signatures), unpack(row.b_signatures)
-                for i in range(len(a)):
+                a_keys, a_drawn, a_weights, a_sets = unpack(row.a_signatures)
+                b_keys, b_drawn, b_weights, b_sets = unpack(row.b_signatures)
+                for doc in b[to_b >= similarity].tolist():  # the pivot connects them
+                    parents[_root(parents, doc)] = _root(parents, ("pivot", row.band))
+                found = []
+                for i, doc in enumerate(a.tolist()):
                     weights = np.maximum(a_weights[i], b_weights)
-                    same = (weights * ((a_drawn[i] == b_drawn) & (b_drawn > 0))).sum(axis=1)
-                    fits = (same >= (similarity - margin) * weights.sum(axis=1)) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
-                    at = np.flatnonzero(fits & (b != a[i]) & ((to_b >= similarity) | (a[i] < b)))
+                    same = (weights * ((a_drawn[i] == b_drawn) & (b_drawn > 0))).sum(axis=1) / weights.sum(axis=1)
+                    fits = (same >= similarity - margin) & (np.abs(to_a[i] - to_b) <= 1 - similarity + 1e-9)
+                    at = np.flatnonzero(fits & (b != doc) & ((to_b >= similarity) | (doc < b)))
                     shared = a_keys[i] == b_keys[at]
                     at = at[a_keys[i][shared.argmax(axis=1)] == row.band]  # only in the first band they share
-                    yield pd.DataFrame({"a": np.full(len(at), a[i]), "b": b[at], "part": np.full(len(at), row.b_part)})
+                    for j in at[np.argsort(-same[at])].tolist():
+                        other = int(b[j])
+                        mine, its = _root(parents, doc), _root(parents, other)
+                        if mine == its:
+                            continue
+                        if a_sets[i] is None or b_sets[j] is None:
+                            found.append((doc, other, row.b_part, None))
+                        elif (exact := weighted_jaccard(a_sets[i], b_sets[j])) >= similarity:
+                            parents[mine] = its
+                            found.append((doc, other, row.b_part, exact))
+                yield pd.DataFrame(found, columns=["a", "b", "part", "similarity"]).astype({"similarity": "float64"})
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
         own = rows.groupBy("band", "n", _part("doc", block).alias("part")).agg(
@@ -282,7 +317,7 @@ def likely_pairs(known: DataFrame, similarity: float, bands: int, margin: float
     tasks = F.ceil(F.col("n") / (4 * block))
     apart = blocks(known.where(F.col("similarity") < similarity), "a").withColumn("task", F.pmod("a_part", tasks)).drop("n", "a_part")
     whole = blocks(known, "b").withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("n")
-    return apart.join(whole, ["band", "task"]).mapInPandas(compare, "a long, b long, part long")
+    return apart.join(whole, ["band", "task"]).mapInPandas(compare, "a long, b long, part long, similarity double")
 
 
 def _part(doc: str, size: int) -> Column:
@@ -347,14 +382,18 @@ def near_duplicate_classes(
     first = members.groupBy(F.col("pivot").alias("a"), F.col("doc").alias("b")).agg(F.max(_part("doc", 512)).alias("part"))
     compared = materialize(pair_similarities(first, own, idf, shingle_words), f"{work}/pivot-pairs")
 
-    signed = materialize(signatures(own, sketches, idf, shingle_words), f"{work}/signatures")
-    known = members.join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b")))
+    # A band of two texts is settled by its only pair.
+    known = members.where("n > 2").join(compared, (F.col("pivot") == F.col("a")) & (F.col("doc") == F.col("b")))
     unsettled = known.where(F.col("similarity") < similarity).select("band").distinct()
-    known = known.join(unsettled, "band").join(signed, "doc").select("band", "doc", "similarity", "signature", "n")
-    second = materialize(likely_pairs(known, similarity, bands), f"{work}/likely-pairs")
-    rest = materialize(pair_similarities(second, own, idf, shingle_words), f"{work}/other-pairs")
-
-    links = compared.union(rest).where(F.col("similarity") >= similarity).select("a", "b")
+    known = materialize(known.join(unsettled, "band").select("band", "doc", "similarity", "n"), f"{work}/unsettled")
+    unsigned = own.join(known.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+    signed = materialize(signatures(unsigned, sketches, idf, shingle_words), f"{work}/signatures")
+    second = materialize(likely_pairs(known.join(signed, "doc"), similarity, bands), f"{work}/likely-pairs")
+    unverified = second.where("similarity is null").select("a", "b", "part")
+    rest = materialize(pair_similarities(unverified, own, idf, shingle_words), f"{work}/other-pairs")
+
+    verified = second.where("similarity is not null").select("a", "b", "similarity")
+    links = compared.union(verified).union(rest).where(F.col("similarity") >= similarity).select("a", "b")
     links = links.union(_links_of_repeated_ids(sketches, texts))
     roots = smallest_connected(links, f"{work}/classes")
     classes = texts.join(roots, F.col("first") == F.col("node"), "left").select("words", F.coalesce("root", "first").alias("class_id"))
