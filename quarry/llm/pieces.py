@@ -19,11 +19,32 @@ import numpy as np
 from pyspark import TaskContext
 
 _PIECES = re.compile(r"\s*[^ \t\n\r\f\v]+|\s+")
+_SPACES = " \n\t\r\f\v"
 #: White space outside ASCII, on which Python and the tokenizers may split differently.
 _RARE_SPACE = re.compile(r"[^\S \t\n\r\f\v]")
 
 ID_TYPE = np.dtype("<u4")
 
+#: New pieces that go through the tokenizer as one text.
+_PIECE_GROUP = 32
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text.
+
+    A zero character is put before each white space, unless that follows another one, and the text is split
+    there: a third of the time that a regular expression takes.
+    """
+    if "\0" in text:
+        return _PIECES.findall(text)
+    spaces = [space for space in _SPACES if space in text]
+    for space in spaces:
+        text = text.replace(space, "\0" + space)
+    for space in spaces:
+        text = text.replace(space + "\0", space)
+    pieces = text.split("\0")
+    return pieces if pieces[0] else pieces[1:]
+
 
 def text_slices(texts: Iterable[str | None], max_chars: int = 2_000_000) -> Iterator[list[str]]:
     """Consecutive lists of texts (null: empty) of about ``max_chars`` in all, so that memory stays bounded."""
@@ -94,6 +115,14 @@ def load_tokenizer(path: str) -> Any:
     return tokenizer
 
 
+def _divider(tokenizer: Any) -> tuple[str, int] | None:
+    """A special token, with its id, that the tokenizer cuts out of any text before all else."""
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        if token.special and not (token.normalized or token.single_word or token.lstrip or token.rstrip):
+            return token.content, number
+    return None
+
+
 class PieceTokenizer:
     """A tokenizer file of the ``tokenizers`` library, with a bounded dictionary of the pieces met so far.
 
@@ -107,6 +136,7 @@ class PieceTokenizer:
         max_pieces: int = 800_000, max_chars: int = 48,
     ):
         self.tokenizer = load_tokenizer(path)
+        self.divider = _divider(self.tokenizer)
         self.value, self.join, self.max_pieces, self.max_chars = value, join, max_pieces, max_chars
         self.known: dict[str, Any] = {}
         self.rare_space = False
@@ -116,12 +146,33 @@ class PieceTokenizer:
             for encoding in self.tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
                 yield self.value(encoding.ids)
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[Any]:
+        """As ``_encode``, with a special token between pieces that are encoded together, which takes less time."""
+        if self.divider is None:
+            yield from self._encode(pieces)
+            return
+        text, number = self.divider
+        groups = [pieces[start : start + _PIECE_GROUP] for start in range(0, len(pieces), _PIECE_GROUP)]
+        for start in range(0, len(groups), 300):
+            part = groups[start : start + 300]
+            encodings = self.tokenizer.encode_batch_fast([text.join(group) for group in part], add_special_tokens=False)
+            for group, encoding in zip(part, encodings):
+                ids = np.array(encoding.ids, ID_TYPE)
+                ends = np.flatnonzero(ids == number).tolist()
+                if len(ends) == len(group) - 1:
+                    first = 0
+                    for end in [*ends, len(ids)]:
+                        yield self.value(ids[first:end])
+                        first = end + 1
+                else:  # the special token also stands within a piece
+                    yield from self._encode(group)
+
     def __call__(self, texts: list[str]) -> list[Any]:
-        pieces = [_PIECES.findall(text) for text in texts]
+        pieces = [split_pieces(text) for text in texts]
         if len(self.known) > self.max_pieces:  # the pieces met first are the common ones
             self.known = dict(islice(self.known.items(), self.max_pieces // 2))
         new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        self.known.update(zip(new, self._encode(new)))
+        self.known.update(zip(new, self._encode_pieces(new)))
         known = self.known.__getitem__
         out = [self.join(map(known, own)) for own in pieces]
         self.rare_space = self.rare_space or any(map(_RARE_SPACE.search, new))
@@ -137,7 +188,7 @@ class PieceTokenizer:
 
 def id_bytes(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, ID_TYPE).tobytes()
+    return np.asarray(ids, ID_TYPE).tobytes()
 
 
 def piece_counter(path: str) -> PieceTokenizer:
