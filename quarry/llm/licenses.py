op9_licenses: split texts faster and cut only those with a rare notice word

Symptom: finding license notices took 338 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: both passes over the texts spent most of their time splitting words (a class of character ranges that Java checks one by one, and translate() for lower case), and every text was cut into blocks whose word sets were built twice.
Fix: the word pattern lists its separators, lower() replaces translate() where all notice words are ASCII, and only texts and blocks that hold a word by which a template can be met are cut and compared.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 799 -> 320 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6149 -> 1451 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 70 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 372 -> 243 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,8 @@ that can reach this overlap are compared:
   tokens share one within all but their last ``o - 1`` tokens, so only these prefixes are joined.
 - A block with fewer than ``o`` template words can't meet the template (length filter).
 - The tokens left behind the shared one bound what can still be shared (positional filter).
+- The first shared token lies in a template's prefix, so only texts and blocks that hold one of these
+  rare words are compared at all.
 
 Words that occur in no template can't count, so they are left out of the blocks' token sets.
 """
@@ -23,7 +25,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, as Java looks a character up in a list at once but compares it with one range after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 class Notice(NamedTuple):
@@ -52,9 +56,17 @@ NOTICES = (
 )
 
 
-def words(text: Column | str) -> Column:
-    """Runs of ASCII letters, digits and non-ASCII characters, A-Z in lower case (null: none)."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+def words(text: Column | str, any_lower: bool = False) -> Column:
+    """Runs of ASCII letters, digits and non-ASCII characters, A-Z in lower case (null: none).
+
+    With ``any_lower``, non-ASCII letters may change too, which takes far less time. Words become ASCII words in
+    either case or in neither: the Kelvin sign, which alone has an ASCII lower case, is replaced before.
+    """
+    text = F.coalesce(text, F.lit(""))
+    if any_lower:
+        lowered = F.lower(F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{ANGSTROM SIGN}")))
+    else:
+        lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
 
 
@@ -82,10 +94,11 @@ def find_licenses(
     step = block_words - longest + 1  # every run of `longest` words lies in the block that holds its start
     spark = documents.sparkSession
 
-    template_words = _literal(sorted({w for own in split.values() for w in own}))
-    found = documents.select(F.explode(F.array_intersect(template_words, words("text"))).alias("word"))
+    known = sorted({w for own in split.values() for w in own})
+    text_words = words("text", any_lower=all(map(str.isascii, known)))
+    found = documents.select(F.explode(F.array_intersect(text_words, _literal(known))).alias("word"))
     counts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}  # a row per template word at most
-    order = sorted({w for own in split.values() for w in own}, key=lambda w: (counts.get(w, 0), w))
+    order = sorted(known, key=lambda w: (counts.get(w, 0), w))
 
     index = []
     for notice, own in split.items():
@@ -97,16 +110,19 @@ def find_licenses(
     templates = spark.createDataFrame(
         index, "_token string, _place int, label string, _template array<string>, _needed int, _phrase array<string>"
     )
+    rare = _literal(sorted({row[0] for row in index}))
 
-    texts = documents.select(F.monotonically_increasing_id().alias("_row"), "doc_id", words("text").alias("_words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1, F.lit(0)), F.lit(step))
+    texts = documents.select(F.monotonically_increasing_id().alias("_row"), "doc_id", text_words.alias("_words"))
+    last = F.when(F.arrays_overlap("_words", rare), F.size("_words") - 1).otherwise(0)
+    starts = F.sequence(F.lit(0), last, F.lit(step))
     blocks = texts.select("_row", "doc_id", "_words", F.size("_words").alias("n_words"), F.explode(starts).alias("_start"))
     blocks = blocks.withColumn("_words", F.slice("_words", F.col("_start") + 1, block_words))
+    # The first block of a text stays in any case, so that every document gets its row.
+    blocks = blocks.where(F.arrays_overlap("_words", rare) | (F.col("_start") == 0))
     blocks = blocks.withColumn("_tokens", F.array_intersect(_literal(order), "_words"))
     fewest = min(row[4] for row in index)
     can_match = F.size("_tokens") >= fewest
     prefix = F.when(can_match, F.slice("_tokens", F.lit(1), F.greatest(F.size("_tokens") - fewest + 1, F.lit(0))))
-    # The first block of a text stays in any case, so that every document gets its row.
     tokens = blocks.where(can_match | (F.col("_start") == 0)).select("*", F.posexplode_outer(prefix).alias("_at", "_word"))
 
     shared = F.array_intersect("_tokens", "_template")

@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.licenses import NOTICES, PHRASES, find_licenses
+from quarry.llm.licenses import NOTICES, PHRASES, Notice, find_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -52,3 +52,27 @@ def test_same_as_a_plain_search(spark):
 
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_ascii_letters_match_in_either_case(spark):
+    texts = ["UNDER THE MIT LICENSE", "wor\N{KELVIN SIGN} LICENSE", "WORK LICENSE", "ÜBER LIZENZ", "über LIZENZ", "İn WORK license"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def found(*phrases):
+        rows = find_licenses(documents, [Notice(phrase, phrase) for phrase in phrases], []).collect()
+        return {row["doc_id"]: (row["n_words"], row["base_labels"]) for row in rows}
+
+    sizes = [4, 2, 2, 2, 2, 3]
+    assert found("work license") == {i: (n, "work license" if i in (2, 5) else "") for i, n in enumerate(sizes)}
+    assert found("über lizenz") == {i: (n, "über lizenz" if i == 4 else "") for i, n in enumerate(sizes)}
+
+
+def test_only_texts_with_a_rare_template_word_are_cut_into_blocks(spark):
+    usual = "the use of this software is free " * 40
+    texts = [usual, usual + "all rights reserved", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    licenses = find_licenses(documents, [], [Notice("reserved", "all rights reserved"), Notice("use", "use of this software")], 1.0)
+    assert sorted((r["doc_id"], r["n_words"], r["labels"]) for r in licenses.collect()) == [(0, 280, "use"), (1, 283, "reserved,use"), (2, 0, "")]
+    plan = licenses._jdf.queryExecution().optimizedPlan().toString()
+    cut = next(line for line in plan.splitlines() if "Generate explode(sequence(" in line)
+    assert "arrays_overlap" in cut
