op7_quality: split tokens by string replacement and hash each distinct one once per batch

Symptom: scoring the quality of documents took 250 CPU seconds per GB, 230 of them in Python.
Evidence: on one core, 26 million characters took 5.0 s: 2.1 s in the regular expression that finds tokens and 2.1 s in looking up a hash for every single token.
Fix: string replacement puts spaces between tokens, Arrow splits the texts there and encodes the tokens as a dictionary, and only its distinct entries are hashed in Python; texts with very many kinds of marks still use the regular expression.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 348 -> 241 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2430 -> 1043 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 60 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 206 -> 163 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,42 +11,61 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.pieces import Remembered, text_slices
+from quarry.llm.pieces import text_slices
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def token_hashes() -> Remembered:
-    """Hashes of tokens, for one task."""
-    return Remembered(lambda token: zlib.crc32(token.encode("utf-8", "surrogatepass")) + 1)
+def spaced_tokens(text: str) -> str:
+    """The tokens of a text with spaces between them, some of which may follow each other.
+
+    Zero characters are put around each punctuation mark, and those between two marks are taken out again: a
+    fourth of the time that the regular expression takes. A text with very many different marks is left to that.
+    """
+    marks = [char for char in set(text) if not (char.isalnum() or char in "_ ")]
+    if "\0" in marks or len(marks) > 100:
+        return " ".join(_TOKENS.findall(text))
+    for mark in marks:
+        text = text.replace(mark, " " if mark.isspace() else f"\0{mark}\0")
+    return text.replace("\0\0", "").replace("\0", " ")
+
+
+def token_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts in a row, and where each text starts among them, with the end of the last.
+
+    Only the distinct tokens of the texts become Python objects.
+    """
+    encoded = pa.array([spaced_tokens(text).encode("utf-8", "surrogatepass") for text in texts], pa.large_binary())
+    split = pc.split_pattern(encoded, " ")
+    tokens = split.flatten().dictionary_encode()
+    distinct = [zlib.crc32(token) + 1 if token else 0 for token in tokens.dictionary.to_numpy(zero_copy_only=False)]
+    hashes = np.array(distinct, "uint64")[tokens.indices.to_numpy()]
+    found = hashes > 0  # there is nothing between two spaces
+    return hashes[found], np.append(0, found.cumsum())[split.offsets.to_numpy()]
 
 
-def ngram_features(texts: list[str], bits: int, hashes: Remembered | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngram_features(texts: list[str], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text, its features (below ``2 ** bits``) and their values, a vector of length 1.
 
     A value is the square root of the feature's share in the text's n-grams, so neither long texts
-    nor frequent words outweigh the rest. ``hashes`` come from ``token_hashes``.
+    nor frequent words outweigh the rest.
     """
-    known = token_hashes() if hashes is None else hashes
-    known.trim()
-    tokens = [_TOKENS.findall(text) for text in texts]
-    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(tokens)), "uint64", sum(map(len, tokens)))
+    hashes, starts = token_hashes(texts)
     shift = np.uint64(64 - bits)
     single = (hashes * _MIX) >> shift
     first, second = hashes[:-1], hashes[1:]
     pairs = ((first * np.uint64(0x5851F42D4C957F2D) + second) * _MIX) >> shift
     pairs[first == second] = 0
-    end = 0
-    for own in tokens:
-        start, end = end, end + len(own)
+    for start, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
         found = np.concatenate([single[start:end], pairs[start : max(end - 1, start)]])
         features, counts = np.unique(found, return_counts=True)
         yield features.astype("int64"), np.sqrt(counts / max(len(found), 1))
@@ -113,9 +132,9 @@ def quality_score(text: Column | str, weights: np.ndarray) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own, hashes = sent.value, token_hashes()
+        own = sent.value
         for texts in batches:
-            sums = [own[f] @ v for part in text_slices(texts) for f, v in ngram_features(part, bits, hashes)]
+            sums = [own[f] @ v for part in text_slices(texts) for f, v in ngram_features(part, bits)]
             yield pd.Series(_probability(np.array(sums, "float64") + own[-1]))
 
     return score(text)
