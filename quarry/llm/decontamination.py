op2_benchmark_leaks, pipeline: index benchmark items by runs that don't overlap

Symptom: seeking benchmark items took 259 CPU seconds per GB of documents, 246 of them in Python.
Evidence: on one core, a third of the time went into looking up every place of the texts among all overlapping 8-character runs of the items, and 2,950 of 3,193 alignments over words found no copy.
Fix: the character index keeps only every eighth run of an item, which still leaves one unchanged in any copy within the allowed edits, and a place is aligned only if its text doesn't lack too many of the item's runs.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 328 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2397 -> 1199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 204 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,8 @@ by ``k`` at most. So shared runs are counted per item in bands of shifts that ov
 regions of a document that reach the bound are verified, by an alignment within the band.
 
 The search runs twice: over characters, for slips scattered over many words, and over words, for
-copies with some words exchanged, however long these are.
+copies with some words exchanged, however long these are. Over characters, an item's runs don't
+overlap, so that an edit changes one of them at most, and few places of a text have to be looked up.
 
 Texts are compared in lower case, with every run of other characters than letters, digits and
 underscores as one space.
@@ -82,31 +83,36 @@ def fewest_edits(item: np.ndarray, text: np.ndarray, low: int, high: int, budget
 
 
 class ItemIndex:
-    """The q-grams of a block of benchmark items, each given as the codes of its characters or words."""
+    """Every ``step``-th q-gram of a block of benchmark items, each given as the codes of its characters or words.
 
-    def __init__(self, items: list[np.ndarray], q: int, edit_share: float):
-        self.q = q
+    ``step`` divides ``q``. An edit changes at most ``q / step`` of these q-grams.
+    """
+
+    def __init__(self, items: list[np.ndarray], q: int, edit_share: float, step: int = 1):
+        self.q, self.step = q, step
         self.codes = items
         lengths = np.array([len(codes) for codes in self.codes], "int64")
         self.budgets = np.floor(lengths * edit_share).astype("int64")
         # A short item can't afford its share of edits: it is allowed as many as leave a shared q-gram.
         self.budgets = np.maximum(np.minimum(self.budgets, lengths // q - 1), 0)
-        self.needed = np.maximum(lengths + 1 - q * (self.budgets + 1), 1)
+        self.needed = np.maximum((lengths - q) // step + 1 - self.budgets * (q // step), 1)
         self.widths = np.maximum(self.budgets + 1, 8)  # of the bands of shifts
-        grams = [qgram_hashes(codes, q) for codes in self.codes]
+        grams = [qgram_hashes(codes, q)[::step] for codes in self.codes]
         flat = np.concatenate([*grams, np.empty(0, "uint64")])
         order = np.argsort(flat, kind="stable")
         self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, "int64")]).astype("int64")[order]
+        places = [np.arange(len(g)) * step for g in grams]
+        self.place = np.concatenate([*places, np.empty(0, "int64")]).astype("int64")[order]
         self.grams, self.first, self.times = np.unique(flat[order], return_index=True, return_counts=True)
-        self.bits = np.uint64(64 - 24)
-        self.present = np.zeros(1 << 24, bool)
-        self.present[self.grams >> self.bits] = True
+        bits = min(len(self.grams).bit_length() + 6, 24)  # a small table stays in the processor's cache
+        self.shift = np.uint64(64 - bits)
+        self.present = np.zeros(1 << bits, bool)
+        self.present[self.grams >> self.shift] = True
 
     def regions(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Items with enough shared q-grams in a band of shifts: the item, the lowest and the highest shift of a copy."""
         hashes = qgram_hashes(codes, self.q)
-        at = np.flatnonzero(self.present[hashes >> self.bits])
+        at = np.flatnonzero(self.present[(hashes >> self.shift).view("int64")])
         found = np.searchsorted(self.grams, hashes[at]).clip(max=max(len(self.grams) - 1, 0))
         same = self.grams[found] == hashes[at] if len(self.grams) else np.zeros(0, bool)
         at, found = at[same], found[same]
@@ -139,6 +145,17 @@ class ItemIndex:
                 found.setdefault(k, []).append((i, low - int(starts[k]), high - int(starts[k])))
         return found
 
+    def fewest_edits(self, i: int, codes: np.ndarray, low: int, high: int) -> tuple[int, int] | None:
+        """``fewest_edits`` of an item within its budget, without an alignment if the text there lacks too many q-grams.
+
+        Counts in bands can be too high, as a q-gram that stands several times in the text counts each time.
+        """
+        item, budget = self.codes[i], int(self.budgets[i])
+        around = codes[max(low, 0) : max(high + len(item), 0)]
+        own = qgram_hashes(item, self.q)[:: self.step]
+        missing = set(own.tolist()).difference(qgram_hashes(around, self.q).tolist())
+        return fewest_edits(item, codes, low, high, budget) if len(missing) <= budget * self.q // self.step else None
+
 
 class ItemSearch:
     """Seeks a block of benchmark items in plain texts, by their characters and by their words.
@@ -156,7 +173,7 @@ class ItemSearch:
                 same_length.setdefault(int(phrase_hashes(codes, len(codes))[0]), []).append(item_id)
         items = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
         self.ids = [item_id for item_id, _ in items]
-        self.by_char = ItemIndex([_codes(text) for _, text in items], q, edit_share)
+        self.by_char = ItemIndex([_codes(text) for _, text in items], q, edit_share, step=q)
         self.by_word = ItemIndex([self._word_codes(text.split()) for _, text in items], 2, word_share)
 
     def _word_codes(self, words: list[str]) -> np.ndarray:
@@ -194,9 +211,7 @@ class ItemSearch:
         """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""
         codes, best = _codes(text), {}
         for i, low, high in regions:
-            if best.get(i, (1,))[0] > 0 and (
-                found := fewest_edits(self.by_char.codes[i], codes, low, high, int(self.by_char.budgets[i]))
-            ):
+            if best.get(i, (1,))[0] > 0 and (found := self.by_char.fewest_edits(i, codes, low, high)):
                 best[i] = min(best.get(i, (np.inf, 0)), found)
         return best
 
@@ -204,9 +219,8 @@ class ItemSearch:
         """The same for copies whose changed words are within the budget of words."""
         codes, best = self._word_codes(words) if regions else None, {}
         for i, low, high in regions:
-            item, budget = self.by_word.codes[i], int(self.by_word.budgets[i])
-            if found := fewest_edits(item, codes, low, high, budget):
-                end = found[1]
+            if found := self.by_word.fewest_edits(i, codes, low, high):
+                item, budget, end = self.by_word.codes[i], int(self.by_word.budgets[i]), found[1]
                 # Read backwards from its end, the copy ends where it starts.
                 _, length = fewest_edits(item[::-1], codes[:end][::-1], -budget, budget, len(item))
                 start, first = end - length, max(end - length - budget, 0)

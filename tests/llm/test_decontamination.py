@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from quarry.llm import decontamination
 from quarry.llm.decontamination import _codes, drop_contaminated, fewest_edits, find_benchmark_leaks, plain, qgram_hashes
 
 
@@ -45,6 +46,19 @@ def test_narrow_bands_find_copies_at_their_shift():
     assert fewest_edits(item, item[40:], -45, -35, 40) == (40, 160)
 
 
+def test_texts_that_only_repeat_common_words_are_not_aligned(monkeypatch):
+    item = "old quince behind some crooked fence " + "the " * 6 + "near walnut hedge row under fallen birch timber"
+    search = decontamination.ItemSearch([(7, item)], 8, 0.08, 0.2, 40)
+    assert len(search.by_char.place) == len(item) // 8
+    assert [*search([f"so {item} then"])] == [(0, 7, 0, len(item) + 3)]
+
+    def unexpected(*_):
+        raise AssertionError("aligned")
+
+    monkeypatch.setattr(decontamination, "fewest_edits", unexpected)
+    assert [*search(["the " * 40 + "end", ""])] == []
+
+
 def test_finds_every_copy_within_the_edit_budget(spark):
     draw = random.Random(5)
     vocabulary = "the of and ration enter ble tion over hand süß wörld ing atom re".split()
