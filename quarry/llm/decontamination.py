op2_benchmark_leaks, pipeline: split texts by string replacement and number their words with Arrow

Symptom: seeking benchmark items took 183 CPU seconds per GB of documents, 171 of them in Python.
Evidence: on one core, most of the remaining time went into the regular expression that finds words and into looking up every word in a dictionary of Python objects.
Fix: each kind of punctuation is replaced by spaces at once, and Arrow splits the joined texts and numbers their words without making Python objects of them; texts with very many kinds of marks still use the regular expression.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 328 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2397 -> 1199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 204 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,11 +16,13 @@ underscores as one space.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,28 @@ _OUTSIDE = 2**32 - 1  # stands before and after a text, unlike any character or
 
 
 def plain(text: str) -> str:
-    """Lower-case words separated by single spaces."""
-    return " ".join(_WORDS.findall(text.lower()))
+    """Lower-case words separated by single spaces.
+
+    Each kind of other character is replaced at once, which takes half the time of the regular expression. A text
+    with very many kinds of them is left to that.
+    """
+    text = text.lower()
+    marks = [char for char in set(text) if not (char.isalnum() or char in "_ ")]
+    if len(marks) > 100:
+        return " ".join(_WORDS.findall(text))
+    for mark in marks:
+        text = text.replace(mark, " ")
+    return " ".join(text.split())
 
 
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
+def _binary_array(texts: Iterable[str]) -> pa.Array:
+    return pa.array([text.encode("utf-8", "surrogatepass") for text in texts], pa.large_binary())
+
+
 def qgram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     """A hash of each run of ``q`` codes, ``q`` a power of two."""
     if len(codes) < q:
@@ -165,6 +181,7 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], q: int, edit_share: float, word_share: float, min_chars: int):
         self.numbers = {word: n for n, word in enumerate(sorted({word for _, text in items for word in text.split()}), 1)}
+        self.vocabulary = _binary_array(self.numbers)
         self.phrases: dict[int, dict[int, list[int]]] = {}  # ids by number of words and hash
         for item_id, text in items:
             if len(text) < min_chars:
@@ -180,32 +197,41 @@ class ItemSearch:
         """The number of each word; 0 for those in no item."""
         return np.fromiter(map(self.numbers.get, words, repeat(0)), "uint32", len(words))
 
+    def _joined_word_codes(self, texts: list[str]) -> np.ndarray:
+        """The same for all words of plain texts, with a gap of empty words behind each text."""
+        gap = " " * self.by_word.q
+        joined = "".join(f"{text} {gap}" if text else gap for text in texts)
+        words = pc.split_pattern(_binary_array([joined]), " ").flatten()
+        return (pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy() + 1).astype("uint32")
+
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """The text's place in ``texts``, the item's id, the fewest edits of a copy and where it ends."""
         joined = _codes(("\n" * self.by_char.q).join(texts))
         char_regions = self.by_char.regions_by_text(joined, [len(text) for text in texts])
-        words = [text.split() for text in texts]
-        joined = self._word_codes([word for own in words for word in (*own, *[""] * self.by_word.q)])
-        word_regions = self.by_word.regions_by_text(joined, [len(own) for own in words])
+        joined = self._joined_word_codes(texts)
+        lengths = [text.count(" ") + bool(text) for text in texts]
+        word_regions = self.by_word.regions_by_text(joined, lengths)
         for k in sorted(char_regions.keys() | word_regions.keys()):
             best = self._edited(texts[k], char_regions.get(k, []))
-            best |= self._reworded(words[k], [region for region in word_regions.get(k, []) if region[0] not in best])
+            best |= self._reworded(texts[k].split(), [region for region in word_regions.get(k, []) if region[0] not in best])
             for i, (edits, end) in best.items():
                 yield k, self.ids[i], edits, end
-        yield from self._unchanged(words, joined)
+        yield from self._unchanged(texts, joined, lengths)
 
-    def _unchanged(self, words: list[list[str]], joined: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The first place of each short item in each text."""
-        starts = np.cumsum([0, *(len(own) + self.by_word.q for own in words)])
+    def _unchanged(
+        self, texts: list[str], joined: np.ndarray, lengths: list[int]
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """The first place of each short item in each text; ``lengths`` are the texts' numbers of words."""
+        starts = np.cumsum([0, *(length + self.by_word.q for length in lengths)])
         for length, ids in self.phrases.items():
             hashes = phrase_hashes(joined, length)
             at = np.flatnonzero(np.isin(hashes, np.array(list(ids), "uint64")))
-            texts = np.searchsorted(starts, at, "right") - 1
-            _, first = np.unique(np.stack([texts.astype("uint64"), hashes[at]]), axis=1, return_index=True)
-            for place, k in zip(at[first].tolist(), texts[first].tolist()):
+            own = np.searchsorted(starts, at, "right") - 1
+            _, first = np.unique(np.stack([own.astype("uint64"), hashes[at]]), axis=1, return_index=True)
+            for place, k in zip(at[first].tolist(), own[first].tolist()):
                 end = place - int(starts[k]) + length
                 for item_id in ids[int(hashes[place])]:
-                    yield k, item_id, 0, sum(map(len, words[k][:end])) + end - 1
+                    yield k, item_id, 0, sum(map(len, texts[k].split()[:end])) + end - 1
 
     def _edited(self, text: str, regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
         """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""

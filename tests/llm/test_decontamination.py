@@ -1,6 +1,7 @@
 """Benchmark items in documents against an alignment of every item with every document."""
 
 import random
+import re
 
 import numpy as np
 
@@ -46,6 +47,20 @@ def test_narrow_bands_find_copies_at_their_shift():
     assert fewest_edits(item, item[40:], -45, -35, 40) == (40, 160)
 
 
+def test_plain_text_has_the_words_of_the_regular_expression():
+    many_marks = "".join(f"w{chr(code)}" for code in range(0x2000, 0x2C00))
+    texts = ["", " ", "...", "_", "One\u2028two\x1f\0three", "İstanbul ²½ x_1, «naïve»—日本語。", "a\ud800b", many_marks]
+    assert [plain(text) for text in texts] == [" ".join(re.findall(r"\w+", text.lower())) for text in texts]
+
+
+def test_words_of_joined_texts_keep_their_numbers_and_gaps():
+    search = decontamination.ItemSearch([(1, "süß is the ration " * 4), (2, "pi")], 8, 0.08, 0.2, 40)
+    texts = ["", "the pie is süß", "", "pi", "ration \ud800", ""]
+    expected = [search.numbers.get(word, 0) for text in texts for word in (*text.split(), "", "")]
+    assert search._joined_word_codes(texts)[: len(expected)].tolist() == expected
+    assert [*search(texts)] == [(3, 2, 0, 2)]
+
+
 def test_texts_that_only_repeat_common_words_are_not_aligned(monkeypatch):
     item = "old quince behind some crooked fence " + "the " * 6 + "near walnut hedge row under fallen birch timber"
     search = decontamination.ItemSearch([(7, item)], 8, 0.08, 0.2, 40)
