op2_benchmark_leaks, pipeline: find unchanged copies of benchmark items without an alignment

Symptom: seeking benchmark items took 144 CPU seconds per GB of documents, 132 of them in Python.
Evidence: in a profile of 9,000 documents, taken before texts were split faster, 242 alignments took 1.0 of 9.3 seconds, and all of them only confirmed copies without any edit.
Fix: an item that may stand in a text is first sought there word for word, and aligned only if that fails.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 328 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2397 -> 1199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 204 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -189,7 +189,7 @@ class ItemSearch:
                 same_length = self.phrases.setdefault(len(codes), {})
                 same_length.setdefault(int(phrase_hashes(codes, len(codes))[0]), []).append(item_id)
         items = [(item_id, text) for item_id, text in items if len(text) >= min_chars]
-        self.ids = [item_id for item_id, _ in items]
+        self.ids, self.texts = [item_id for item_id, _ in items], [text for _, text in items]
         self.by_char = ItemIndex([_codes(text) for _, text in items], q, edit_share, step=q)
         self.by_word = ItemIndex([self._word_codes(text.split()) for _, text in items], 2, word_share)
 
@@ -234,8 +234,14 @@ class ItemSearch:
                     yield k, item_id, 0, sum(map(len, texts[k].split()[:end])) + end - 1
 
     def _edited(self, text: str, regions: list[tuple[int, int, int]]) -> dict[int, tuple[int, int]]:
-        """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them."""
+        """Per item, the fewest edits of a copy and where it ends, if the budget of characters allows them.
+
+        Only items that don't stand in the text word for word are aligned.
+        """
         codes, best = _codes(text), {}
+        for i in {i for i, *_ in regions}:
+            if (start := text.find(self.texts[i])) >= 0:
+                best[i] = (0, start + len(self.texts[i]))
         for i, low, high in regions:
             if best.get(i, (1,))[0] > 0 and (found := self.by_char.fewest_edits(i, codes, low, high)):
                 best[i] = min(best.get(i, (np.inf, 0)), found)

@@ -61,7 +61,7 @@ def test_words_of_joined_texts_keep_their_numbers_and_gaps():
     assert [*search(texts)] == [(3, 2, 0, 2)]
 
 
-def test_texts_that_only_repeat_common_words_are_not_aligned(monkeypatch):
+def test_common_words_and_unchanged_copies_need_no_alignment(monkeypatch):
     item = "old quince behind some crooked fence " + "the " * 6 + "near walnut hedge row under fallen birch timber"
     search = decontamination.ItemSearch([(7, item)], 8, 0.08, 0.2, 40)
     assert len(search.by_char.place) == len(item) // 8
@@ -72,6 +72,7 @@ def test_texts_that_only_repeat_common_words_are_not_aligned(monkeypatch):
 
     monkeypatch.setattr(decontamination, "fewest_edits", unexpected)
     assert [*search(["the " * 40 + "end", ""])] == []
+    assert [*search([f"a{item}s {item}", item])] == [(0, 7, 0, len(item) + 1), (1, 7, 0, len(item))]
 
 
 def test_finds_every_copy_within_the_edit_budget(spark):
